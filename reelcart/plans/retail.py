@@ -92,13 +92,13 @@ def typed_clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def _load_keep_condition() -> F.Column:
+def load_keep_condition() -> F.Column:
     return P.bigint_or_null("order_id").isNotNull() & _all_present(DATA_FIELDS[1:])
 
 
 def load_clean(raw: DataFrame) -> DataFrame:
     """Lines for the partitioned dataset: bad numbers and dates become NULL, lines stay."""
-    kept = raw.where(_load_keep_condition())
+    kept = raw.where(load_keep_condition())
     ts = P.parse_retail_time("order_date")
     city, state = P.address_city_state_split("purchase_address")
     return kept.select(
@@ -119,7 +119,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Lines before and after the load's cleaning, counted in one pass."""
     return raw.agg(
         F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(_load_keep_condition()).alias("rows_after"),
+        F.count_if(load_keep_condition()).alias("rows_after"),
     )
 
 

@@ -8,6 +8,7 @@ session; it is only set here when the caller asks for it (tests, local runs).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,8 +62,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = _configured_checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write datasets need a "
-            "shared folder (set it on the cluster or pass checkpoint_dir to build_session)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write datasets need a "
+                "shared folder that every executor can reach"
+            )
+        # Single-machine session without a configured folder: every task runs
+        # on this machine, so a private temporary folder is shared by all.
+        base = tempfile.mkdtemp(prefix="reelcart-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
+        base = _configured_checkpoint_dir(spark) or base
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
