@@ -62,19 +62,16 @@ def parse_loose_retail_time(c, pivot_year: int = 69) -> Column:
     """``M/d/yy H:mm`` with unpadded month, day and hour allowed.
 
     Two-digit years from ``pivot_year`` to 99 are 19yy, the others 20yy.
-    Impossible dates (February 30th, hour 24) are NULL.
+    Impossible dates (February 30th, hour 24) are NULL. One regular
+    expression checks the shape (at most two digits per field); the date
+    formatter then parses, so no field is extracted by hand.
     """
     text = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOOSE_RETAIL_TIME, i).try_cast("int")
-
-    yy = part(3)
-    year = F.when(yy >= pivot_year, yy + 1900).otherwise(yy + 2000)
-    return F.when(
-        text.rlike(LOOSE_RETAIL_TIME),
-        F.try_make_timestamp(year, part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    parsed = F.try_to_timestamp(text, F.lit("M/d/yy H:mm"))
+    pivoted = F.when(
+        F.year(parsed) >= 2000 + pivot_year, parsed - F.make_ym_interval(F.lit(100), F.lit(0))
+    ).otherwise(parsed)
+    return F.when(text.rlike(LOOSE_RETAIL_TIME), pivoted)
 
 
 def address_city_state_regex(c) -> tuple[Column, Column]:

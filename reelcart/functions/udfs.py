@@ -3,7 +3,6 @@ DataFrame API and, once registered, from SQL."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,14 +10,18 @@ from pyspark.sql.types import StringType
 REVERSE_TEXT_SQL_NAME = "reverse_text"
 
 
-def _reverse_each(values: pd.Series) -> pd.Series:
-    # Python strings are sequences of code points, so slicing reverses code
-    # points: a character outside the Basic Multilingual Plane stays whole.
-    return values.map(lambda s: s[::-1] if isinstance(s, str) else None)
+def _make_reverse_text():
+    # Built inside a function so that the body travels with the task and the
+    # Python workers do not need this package installed.
+    def reverse_each(values):
+        # Python strings are sequences of code points, so slicing reverses
+        # code points: a character outside the Basic Multilingual Plane stays whole.
+        return values.map(lambda s: s[::-1] if isinstance(s, str) else None)
 
+    return F.pandas_udf(reverse_each, StringType())
 
-reverse_text = F.pandas_udf(_reverse_each, StringType())
-reverse_text.__doc__ = "Text with its Unicode code points in reverse order; NULL stays NULL."
+
+reverse_text = _make_reverse_text()
 
 
 def register_reverse_text(spark: SparkSession, name: str = REVERSE_TEXT_SQL_NAME) -> str:
@@ -28,4 +31,5 @@ def register_reverse_text(spark: SparkSession, name: str = REVERSE_TEXT_SQL_NAME
 
 
 def reversed_column(c: str | Column) -> Column:
+    """Text with its Unicode code points in reverse order; NULL stays NULL."""
     return reverse_text(F.col(c) if isinstance(c, str) else c)

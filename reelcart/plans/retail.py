@@ -34,7 +34,7 @@ from reelcart.operators.relational import exact_sum_as_double, top_k
 from reelcart.operators.stats import equal_width_histogram, summary_statistics
 from reelcart.session import work_dir
 from reelcart.sources.files import read_partitioned, write_partitioned
-from reelcart.sources.tables import read_table
+from reelcart.sources.tables import read_table, spread_small_scan
 
 DATA_FIELDS = ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
 HEADER_PRODUCT = "Product"
@@ -365,7 +365,7 @@ def calendar_revenue(lines: DataFrame) -> DataFrame:
 # --- jobs over a table folder ------------------------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "order_lines")
+    return spread_small_scan(read_table(spark, base_dir, "order_lines"))
 
 
 def _sales_of_year(spark, base_dir, year: int = 2019) -> DataFrame:
