@@ -98,7 +98,7 @@ def address_city_state_split(c) -> tuple[Column, Column]:
 def spanish_month_name(month: Column) -> Column:
     """Spanish month name of a month number 1-12; NULL otherwise."""
     names = F.array(*[F.lit(n) for n in SPANISH_MONTHS])
-    return F.try_element_at(names, month)
+    return F.when(month.between(1, 12), F.element_at(names, month))
 
 
 def is_missing_text(c, markers=("", "NA", "null")) -> Column:
