@@ -27,22 +27,23 @@ REVENUE_SCHEMA = StructType([
 
 
 def order_line_stream(spark: SparkSession, source_dir: str, glob: str = "order_lines*.parquet",
-                      max_files_per_batch: int = 1) -> DataFrame:
+                      max_files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
     """Raw order-line files as they arrive, with the declared all-text schema."""
     return (
         spark.readStream.schema(schemas.ORDER_LINES)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_batch)
+        .option("recursiveFileLookup", recursive)
         .parquet(source_dir)
     )
 
 
 def run_retail_ingest(
     spark: SparkSession, source_dir: str, dataset_dir: str, checkpoint_dir: str,
-    glob: str = "order_lines*.parquet", max_files_per_batch: int = 1,
+    glob: str = "order_lines*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
 ) -> list[dict]:
     """Append the cleaned lines of every file available now; return per-batch line counts."""
-    raw = order_line_stream(spark, source_dir, glob, max_files_per_batch)
+    raw = order_line_stream(spark, source_dir, glob, max_files_per_batch, recursive)
     counted = raw.observe(
         "cleaning",
         F.count(F.lit(1)).alias("rows_before"),
@@ -78,10 +79,10 @@ def monthly_revenue_updates(raw: DataFrame) -> DataFrame:
 
 def run_monthly_revenue_stream(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-    glob: str = "order_lines*.parquet", max_files_per_batch: int = 1,
+    glob: str = "order_lines*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
 ) -> None:
     prefer_rocksdb_state(spark)
-    updates = monthly_revenue_updates(order_line_stream(spark, source_dir, glob, max_files_per_batch))
+    updates = monthly_revenue_updates(order_line_stream(spark, source_dir, glob, max_files_per_batch, recursive))
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(upsert_log_writer(output_dir))

@@ -31,12 +31,13 @@ VIEW_COUNTS_SCHEMA = StructType([
 
 
 def view_file_stream(spark: SparkSession, source_dir: str, glob: str = "movie_views*.parquet",
-                     max_files_per_batch: int = 1) -> DataFrame:
+                     max_files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
     """Parquet view files as they appear in ``source_dir``, with the declared schema."""
     return (
         spark.readStream.schema(schemas.MOVIE_VIEWS)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_batch)
+        .option("recursiveFileLookup", recursive)
         .parquet(source_dir)
     )
 
@@ -52,11 +53,11 @@ def views_per_user_updates(views: DataFrame) -> DataFrame:
 
 def run_views_per_user_stream(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-    glob: str = "movie_views*.parquet", max_files_per_batch: int = 1,
+    glob: str = "movie_views*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
 ) -> None:
     """Process every view file available now, then stop; rerun to pick up new files."""
     prefer_rocksdb_state(spark)
-    updates = views_per_user_updates(view_file_stream(spark, source_dir, glob, max_files_per_batch))
+    updates = views_per_user_updates(view_file_stream(spark, source_dir, glob, max_files_per_batch, recursive))
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(upsert_log_writer(output_dir))
