@@ -134,3 +134,38 @@ def exact_sum_as_double(c: Column, scale: int = 8) -> Column:
     decimals makes the total independent of partitioning and retries.
     """
     return F.sum(c.cast(f"decimal(28,{scale})")).cast("double")
+
+
+def top_pair_counts(
+    entries: DataFrame,
+    group_keys: Sequence[str],
+    item_col: str,
+    weight_col: str,
+    k: int,
+    seed_items: int = 256,
+) -> DataFrame:
+    """The ``k`` highest :func:`pair_counts`, computed without pairing every item.
+
+    An item's pair count with any partner is at most ``bound(item)``, the sum
+    over its groups of its weight times the group's largest weight. Pairs
+    among the ``seed_items`` items with the largest bounds give a threshold
+    (the k-th best seed count); only items whose bound reaches it can belong
+    to the answer, so only those are paired. The result is exact, ties
+    included.
+    """
+    weight = F.col(weight_col)
+    group_max = entries.groupBy(*group_keys).agg(F.max(weight).alias("_gmax"))
+    bounds = (
+        entries.join(group_max, list(group_keys), "inner")
+        .groupBy(item_col)
+        .agg(F.sum(weight.cast("bigint") * F.col("_gmax").cast("bigint")).alias("_bound"))
+    )
+    seeds = top_k(bounds, [F.desc("_bound"), F.asc(item_col)], seed_items).select(item_col)
+    seed_entries = entries.join(F.broadcast(seeds), item_col, "left_semi")
+    seed_best = top_k(pair_counts(seed_entries, group_keys, item_col, weight_col), [F.desc("count")], k)
+    counts = [r["count"] for r in seed_best.collect()]
+    threshold = counts[-1] if len(counts) == k else 1
+    survivors = bounds.where(F.col("_bound") >= threshold).select(item_col)
+    pruned = entries.join(survivors, item_col, "left_semi")
+    pairs = pair_counts(pruned, group_keys, item_col, weight_col)
+    return top_k(pairs, [F.desc("count"), F.asc("item1"), F.asc("item2")], k)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcart.functions import parsing as P
-from reelcart.operators.relational import first_per_group, pair_counts, top_k
+from reelcart.operators.relational import first_per_group, top_pair_counts
 from reelcart.sources.tables import read_table
 
 FILM = ["title", "year"]
@@ -92,13 +92,12 @@ def top_costar_pairs(report: DataFrame, k: int = 3, normalize: bool = False) ->
     Default: tokens as written, and every pair of entries scores, so repeated
     rows multiply (entries are counted per film and token first, and a pair
     scores the product of the two counts). ``normalize``: trimmed, non-empty,
-    distinct tokens per film, so a pair scores once per shared film.
+    distinct tokens per film, so a pair scores once per shared film. Only
+    actors that can still reach the top ``k`` are paired.
     """
     entries = _entries(report, normalize)
-    pairs = pair_counts(entries, FILM, "token", "weight").select(
-        F.col("item1").alias("actor1"), F.col("item2").alias("actor2"), "count"
-    )
-    return top_k(pairs, [F.desc("count"), F.asc("actor1"), F.asc("actor2")], k)
+    best = top_pair_counts(entries, FILM, "token", "weight", k)
+    return best.select(F.col("item1").alias("actor1"), F.col("item2").alias("actor2"), "count")
 
 
 def film_reports(credits: DataFrame, scores: DataFrame) -> dict[str, list]:

@@ -94,3 +94,24 @@ def test_film_reports_release_the_cache(spark):
     out = films.film_reports(credits, scores)
     assert set(out) == {"best_film_per_year", "best_film_cast", "top_costar_pairs"}
     assert len(out["best_film_per_year"]) == 2
+
+
+def test_pruned_top_pairs_equal_full_pair_counts(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from reelcart.operators.relational import pair_counts, top_pair_counts
+
+    rnd = random.Random(4)
+    rows = []
+    for film in range(60):
+        cast = rnd.sample(range(40), rnd.randint(1, 8))
+        rows += [(film, f"a{a:02d}", rnd.randint(1, 3)) for a in cast]
+    rows += [(f, "hot", 1) for f in range(60)]
+    entries = spark.createDataFrame(rows, "film int, token string, weight long")
+    full = pair_counts(entries, ["film"], "token", "weight")
+    for k, seeds in [(3, 256), (3, 2), (10, 5), (1, 1)]:
+        expected = full.orderBy(F.desc("count"), "item1", "item2").limit(k).collect()
+        got = top_pair_counts(entries, ["film"], "token", "weight", k, seed_items=seeds).collect()
+        assert [tuple(r) for r in got] == [tuple(r) for r in expected]
