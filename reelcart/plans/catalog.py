@@ -119,7 +119,9 @@ def watch_history(views: DataFrame, movies: DataFrame) -> DataFrame:
             F.col("movie_title").alias("title"),
             F.col("movie_director").alias("director"),
         )
-        .orderBy("user_nickname")
+        # Trailing keys let the range partitioner split a very active user
+        # over several sort tasks; the order by user is unchanged.
+        .orderBy("user_nickname", "title", "director")
     )
 
 

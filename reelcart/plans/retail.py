@@ -435,6 +435,10 @@ def retail_statistics_report_job(spark, base_dir):
     return statistics_lines(_raw(spark, base_dir))
 
 
+def retail_statistics_rejects_job(spark, base_dir):
+    return statistics_rejects(_raw(spark, base_dir))
+
+
 def sales_summary_job(spark, base_dir):
     return sales_summary(statistics_lines(_raw(spark, base_dir)), exact=True)
 
@@ -661,3 +665,18 @@ SELECT r.bin, w.lo + (r.bin - 1) * w.width AS lo, w.lo + r.bin * w.width AS hi,
        coalesce(c.n, 0) AS count
 FROM r CROSS JOIN w LEFT JOIN c ON c.bin = r.bin
 """
+
+RETAIL_STATISTICS_REJECTS_SQL = f"""
+WITH f AS (
+  SELECT * FROM order_lines
+  WHERE NOT ({' OR '.join(_MISSING.format(c=c) for c in DATA_FIELDS)}) AND order_id <> 'Order ID'),
+p AS (
+  SELECT source_file, order_id, product, quantity_ordered, price_each, order_date, purchase_address,
+    CASE WHEN regexp_full_match(trim(quantity_ordered), {_DEC_RE}) THEN TRY_CAST(trim(quantity_ordered) AS DOUBLE) END AS q,
+    CASE WHEN regexp_full_match(trim(price_each), {_DEC_RE}) THEN TRY_CAST(trim(price_each) AS DOUBLE) END AS pr,
+    {_LOOSE_TS.replace("{d}", "order_date")} AS ts
+  FROM f)
+SELECT source_file, order_id, product, quantity_ordered, price_each, order_date, purchase_address,
+  CASE WHEN q IS NULL THEN 'bad_quantity' WHEN pr IS NULL THEN 'bad_price' ELSE 'bad_date' END AS reason
+FROM p WHERE q IS NULL OR pr IS NULL OR ts IS NULL
+"""
