@@ -103,45 +103,48 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], n: int) ->
     return out
 
 
+def _moments(df: DataFrame, c: Column, extra=()) -> list:
+    return [
+        F.count(c).alias("count"),
+        (F.sum(c.cast("decimal(28,8)")) / F.count(c).cast("decimal(20,0)")).cast("double").alias("mean"),
+        F.stddev_samp(c).alias("std"),
+        F.min(c).cast("double").alias("min"),
+        F.max(c).cast("double").alias("max"),
+        *extra,
+    ]
+
+
 def summary_statistics(
     df: DataFrame, col: str, probs: Sequence[float] = (0.25, 0.5, 0.75), exact: bool = True,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """One row: count, mean, std, min, p25, p50, p75, max of ``col``.
+    """One row: count, mean, std, min, quartiles (p25, p50, p75 by default), max of ``col``.
 
     The mean is an exact decimal sum divided once; ``std`` is the sample
     deviation (NULL for one value). Quartiles are exact (distributed
-    selection) or, with ``exact=False``, values within ``1/accuracy`` of the
-    rank from one approximate pass.
+    selection over the values, read once into a cached single column) or,
+    with ``exact=False``, values within ``1/accuracy`` of the rank from one
+    approximate pass.
     """
     c = F.col(col)
-    moments = df.agg(
-        F.count(c).alias("count"),
-        (F.sum(c.cast("decimal(28,8)")) / F.count(c).cast("decimal(20,0)")).cast("double").alias("mean"),
-        F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"),
-        F.max(c).alias("max"),
-    )
     names = [f"p{int(round(q * 100))}" for q in probs]
-    if exact:
-        n = df.where(c.isNotNull()).count()
-        qs = exact_quantiles(df, col, probs, n)
-        quant_cols = [F.lit(v).cast("double").alias(nm) for v, nm in zip(qs, names)]
-        base = moments
-    else:
+    if not exact:
         approx = F.approx_percentile(c, list(probs), accuracy).alias("_q")
-        base = df.agg(
-            F.count(c).alias("count"),
-            (F.sum(c.cast("decimal(28,8)")) / F.count(c).cast("decimal(20,0)")).cast("double").alias("mean"),
-            F.stddev_samp(c).alias("std"),
-            F.min(c).alias("min"),
-            F.max(c).alias("max"),
-            approx,
-        )
+        base = df.agg(*_moments(df, c, [approx]))
         quant_cols = [F.col("_q")[i].cast("double").alias(nm) for i, nm in enumerate(names)]
-    return base.select(
-        F.col("count").cast("bigint").alias("count"), "mean", "std", "min", *quant_cols, "max"
-    )
+        return base.select(
+            F.col("count").cast("bigint").alias("count"), "mean", "std", "min", *quant_cols, "max"
+        )
+    values = df.select(c.cast("double").alias(col)).where(c.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = values.agg(*_moments(values, c)).first()
+        qs = exact_quantiles(values, col, probs, m["count"])
+    finally:
+        values.unpersist()
+    row = (m["count"], m["mean"], m["std"], m["min"], *qs, m["max"])
+    fields = ["count bigint", "mean double", "std double", "min double",
+              *[f"{nm} double" for nm in names], "max double"]
+    return df.sparkSession.createDataFrame([row], ", ".join(fields))
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
