@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 
@@ -151,21 +153,32 @@ def top_pair_counts(
     among the ``seed_items`` items with the largest bounds give a threshold
     (the k-th best seed count); only items whose bound reaches it can belong
     to the answer, so only those are paired. The result is exact, ties
-    included.
+    included. ``entries`` is cached while the passes run and the ``k`` rows
+    are returned as a small DataFrame.
     """
-    weight = F.col(weight_col)
-    group_max = entries.groupBy(*group_keys).agg(F.max(weight).alias("_gmax"))
-    bounds = (
-        entries.join(group_max, list(group_keys), "inner")
-        .groupBy(item_col)
-        .agg(F.sum(weight.cast("bigint") * F.col("_gmax").cast("bigint")).alias("_bound"))
-    )
-    seeds = top_k(bounds, [F.desc("_bound"), F.asc(item_col)], seed_items).select(item_col)
-    seed_entries = entries.join(F.broadcast(seeds), item_col, "left_semi")
-    seed_best = top_k(pair_counts(seed_entries, group_keys, item_col, weight_col), [F.desc("count")], k)
-    counts = [r["count"] for r in seed_best.collect()]
-    threshold = counts[-1] if len(counts) == k else 1
-    survivors = bounds.where(F.col("_bound") >= threshold).select(item_col)
-    pruned = entries.join(survivors, item_col, "left_semi")
-    pairs = pair_counts(pruned, group_keys, item_col, weight_col)
-    return top_k(pairs, [F.desc("count"), F.asc("item1"), F.asc("item2")], k)
+    spark = entries.sparkSession
+    item_type = entries.schema[item_col].dataType
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weight = F.col(weight_col)
+        group_max = entries.groupBy(*group_keys).agg(F.max(weight).alias("_gmax"))
+        bounds = (
+            entries.join(group_max, list(group_keys), "inner")
+            .groupBy(item_col)
+            .agg(F.sum(weight.cast("bigint") * F.col("_gmax").cast("bigint")).alias("_bound"))
+        )
+        seeds = top_k(bounds, [F.desc("_bound"), F.asc(item_col)], seed_items).select(item_col)
+        seed_entries = entries.join(F.broadcast(seeds), item_col, "left_semi")
+        seed_best = top_k(pair_counts(seed_entries, group_keys, item_col, weight_col), [F.desc("count")], k)
+        counts = [r["count"] for r in seed_best.collect()]
+        threshold = counts[-1] if len(counts) == k else 1
+        survivors = bounds.where(F.col("_bound") >= threshold).select(item_col)
+        pruned = entries.join(survivors, item_col, "left_semi")
+        pairs = pair_counts(pruned, group_keys, item_col, weight_col)
+        best = top_k(pairs, [F.desc("count"), F.asc("item1"), F.asc("item2")], k).collect()
+    finally:
+        entries.unpersist()
+    schema = StructType([
+        StructField("item1", item_type), StructField("item2", item_type), StructField("count", LongType()),
+    ])
+    return spark.createDataFrame([tuple(r) for r in best], schema)

@@ -157,8 +157,8 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """
     c = F.col(col)
     spark: SparkSession = df.sparkSession
-    lo0 = df.select(F.min(c)).scalar()
-    hi0 = df.select(F.max(c)).scalar()
+    bounds = df.select(F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"))).scalar()
+    lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
     lo = F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))

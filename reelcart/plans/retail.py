@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -34,7 +34,7 @@ from reelcart.operators.relational import exact_sum_as_double, top_k
 from reelcart.operators.stats import equal_width_histogram, summary_statistics
 from reelcart.session import work_dir
 from reelcart.sources.files import read_partitioned, write_partitioned
-from reelcart.sources.tables import read_table, spread_small_scan
+from reelcart.sources.tables import read_table
 
 DATA_FIELDS = ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
 HEADER_PRODUCT = "Product"
@@ -239,10 +239,18 @@ class LoadResult:
 def load_partitioned(raw: DataFrame, path: str) -> LoadResult:
     """Clean all lines and replace the Parquet dataset at ``path``, by year then month.
 
-    Lines whose date does not parse land under the NULL year and month.
+    Lines whose date does not parse land under the NULL year and month. The
+    line counts before and after cleaning are observed during the write, so
+    the raw lines are read once.
     """
-    counts = cleaning_audit(raw).first()
-    write_partitioned(load_clean(raw), path, ["year", "month"])
+    audit = Observation("retail-load")
+    observed = raw.observe(
+        audit,
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(load_keep_condition()).alias("rows_after"),
+    )
+    write_partitioned(load_clean(observed), path, ["year", "month"])
+    counts = audit.get
     return LoadResult(path, counts["rows_before"], counts["rows_after"])
 
 
@@ -365,7 +373,7 @@ def calendar_revenue(lines: DataFrame) -> DataFrame:
 # --- jobs over a table folder ------------------------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, base_dir, "order_lines"))
+    return read_table(spark, base_dir, "order_lines")
 
 
 def _sales_of_year(spark, base_dir, year: int = 2019) -> DataFrame:

@@ -22,16 +22,3 @@ def register_views(tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than there are cores.
-
-    A table stored as one small file is read by a single task; when the rows
-    then go through CPU-heavy parsing, a round-robin repartition lets every
-    core work. Large inputs already come in many splits and pass through
-    untouched, so this never adds a shuffle to a big scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
