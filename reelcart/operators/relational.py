@@ -45,6 +45,16 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def order_bounded(df: DataFrame, *order) -> DataFrame:
+    """Order a result whose size is bounded by a small domain (months, hours, bins).
+
+    The rows are brought into one task and sorted there, which skips the
+    sampling job of a range-partitioned global sort. Only for results whose
+    row count cannot grow with the data.
+    """
+    return df.coalesce(1).orderBy(*order)
+
+
 def first_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]], cols: Sequence[str]
 ) -> DataFrame:

@@ -152,29 +152,33 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
 
     Bins include their lower edge; the last also includes the maximum. A
     constant column is widened by 0.5 on each side. Empty bins are kept with a
-    count of 0; with no values there are no rows. The bounds are scalar
-    subqueries, so no row is ever joined to a statistics table.
+    count of 0; with no values there are no rows.
+
+    Values are first reduced to (value, count) pairs; the bounds (a scalar
+    subquery) and the binning both read those pairs, so the input is scanned
+    once. Empty bins come from a union with the bin domain, not a join.
     """
     c = F.col(col)
     spark: SparkSession = df.sparkSession
-    bounds = df.select(F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"))).scalar()
+    counts = df.where(c.isNotNull()).groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    # The bounds refer to the counts, which keeps the value-count aggregate in
+    # the subquery; its exchange is then shared with the binning below.
+    present = F.when(F.col("_n") > 0, F.col("_v"))
+    bounds = counts.select(F.struct(F.min(present).alias("lo"), F.max(present).alias("hi"))).scalar()
     lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
     lo = F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
-    bin_of = F.least(F.floor((c - lo) / width).cast("int") + F.lit(1), F.lit(bins))
-    counts = df.where(c.isNotNull()).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    domain = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    bin_of = F.least(F.floor((F.col("_v") - lo) / width).cast("int") + F.lit(1), F.lit(bins))
+    filled = counts.select(bin_of.alias("bin"), "_n")
+    domain = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("bigint").alias("_n"))
     b = F.col("bin")
-    return (
-        domain.join(F.broadcast(counts), "bin", "left")
-        .where(lo0.isNotNull())
-        .select(
-            b,
-            (lo + (b - F.lit(1)).cast("double") * width).alias("lo"),
-            (lo + b.cast("double") * width).alias("hi"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        )
+    per_bin = filled.unionByName(domain).groupBy("bin").agg(F.sum("_n").alias("count"))
+    return per_bin.where(lo0.isNotNull()).select(
+        b,
+        (lo + (b - F.lit(1)).cast("double") * width).alias("lo"),
+        (lo + b.cast("double") * width).alias("hi"),
+        F.col("count").cast("bigint").alias("count"),
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 )
 
 from reelcart.functions import parsing as P
-from reelcart.operators.relational import exact_sum_as_double, top_k
+from reelcart.operators.relational import exact_sum_as_double, order_bounded, top_k
 from reelcart.operators.stats import equal_width_histogram, summary_statistics
 from reelcart.session import work_dir
 from reelcart.sources.files import read_partitioned, write_partitioned
@@ -286,11 +286,8 @@ def distinct_states(sales: DataFrame) -> DataFrame:
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per month, quantity times unit price, in month order."""
     line_amount = F.col("quantity_ordered").cast("decimal(10,0)") * F.col("price_each").cast("decimal(20,8)")
-    return (
-        sales.groupBy("month")
-        .agg(F.sum(line_amount).cast("double").alias("total"))
-        .orderBy("month")
-    )
+    totals = sales.groupBy("month").agg(F.sum(line_amount).cast("double").alias("total"))
+    return order_bounded(totals, "month")
 
 
 def top_cities(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -306,11 +303,8 @@ def multi_item_orders_by_hour(sales: DataFrame, min_lines: int = 2) -> DataFrame
         .agg(F.count(F.lit(1)).alias("_lines"))
         .where(F.col("_lines") >= min_lines)
     )
-    return (
-        per_order.groupBy("hour")
-        .agg(F.count(F.lit(1)).alias("num_orders"))
-        .orderBy("hour")
-    )
+    per_hour = per_order.groupBy("hour").agg(F.count(F.lit(1)).alias("num_orders"))
+    return order_bounded(per_hour, "hour")
 
 
 def baskets_in_state(sales: DataFrame, state: str = "NY", min_products: int = 2) -> DataFrame:
@@ -341,11 +335,8 @@ def sales_summary(lines: DataFrame, exact: bool = True) -> DataFrame:
 
 def months_by_revenue(lines: DataFrame) -> DataFrame:
     """Revenue per Spanish month name, all years merged, highest first."""
-    return (
-        lines.groupBy("month_name")
-        .agg(exact_sum_as_double(F.col("amount")).alias("total"))
-        .orderBy(F.desc("total"), "month_name")
-    )
+    totals = lines.groupBy("month_name").agg(exact_sum_as_double(F.col("amount")).alias("total"))
+    return order_bounded(totals, F.desc("total"), "month_name")
 
 
 def top_products(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -358,16 +349,21 @@ def sales_histogram(lines: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def calendar_revenue(lines: DataFrame) -> DataFrame:
-    """Twelve rows, January to December; NULL total for a month without sales."""
+    """Twelve rows, January to December; NULL total for a month without sales.
+
+    The twelve months are added as rows with no amount and everything is
+    summed in one aggregation, so no join is needed: a month without sales
+    only has its NULL row, and its sum stays NULL.
+    """
     spark = lines.sparkSession
-    months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    months = months.select("month", P.spanish_month_name(F.col("month")).alias("month_name"))
-    totals = lines.groupBy("month_name").agg(exact_sum_as_double(F.col("amount")).alias("total"))
-    return (
-        months.join(F.broadcast(totals), "month_name", "left")
-        .select("month", "month_name", "total")
-        .orderBy("month")
+    amount = F.col("amount").cast("decimal(28,8)")
+    sold = lines.select(F.month("order_date").alias("month"), amount.alias("_amount"))
+    months = spark.range(1, 13).select(
+        F.col("id").cast("int").alias("month"), F.lit(None).cast("decimal(28,8)").alias("_amount")
     )
+    totals = sold.unionByName(months).groupBy("month").agg(F.sum("_amount").cast("double").alias("total"))
+    calendar = totals.select("month", P.spanish_month_name(F.col("month")).alias("month_name"), "total")
+    return order_bounded(calendar, "month")
 
 
 # --- jobs over a table folder ------------------------------------------------------------
