@@ -36,7 +36,7 @@ def test_job_matches_sql(spark, module, query, folder):
     assert_same_rows(df, folder, sql)
 
 
-def test_every_job_has_sql_or_a_dedicated_test():
+def test_every_job_has_sql_or_a_test_in_test_queries_without_sql():
     without_sql = {
         name[: -len("_job")]
         for module in MODULES
