@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -194,11 +195,40 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(rejected: DataFrame, path: str) -> DataFrame:
-    """Write rejected lines (partitioned by reason) and return the lines per reason."""
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
-    stored = rejected.sparkSession.read.parquet(path)
-    return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+REJECT_REASONS = ["blank", "header", "missing_field", "bad_quantity", "bad_price", "bad_date"]
+
+REJECTED_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ["source_file", *DATA_FIELDS, "reason"]]
+)
+
+
+@dataclass
+class QuarantineResult:
+    """Where typed cleaning put its output and how many lines went where."""
+
+    clean_path: str
+    rejected_path: str
+    rejected_per_reason: dict[str, int]
+
+
+def typed_clean_with_quarantine(raw: DataFrame, path: str) -> QuarantineResult:
+    """Write the typed clean lines and, beside them, every line they drop or cannot date.
+
+    Rejected lines go to ``<path>/rejected`` partitioned by reason, with their
+    raw texts; the lines per reason are observed while writing.
+    """
+    clean_path, rejected_path = f"{path.rstrip('/')}/clean", f"{path.rstrip('/')}/rejected"
+    typed_clean(raw).write.mode("overwrite").parquet(clean_path)
+    per_reason = Observation("quarantine")
+    rejected = rejected_lines(raw).observe(
+        per_reason, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    )
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(rejected_path)
+    return QuarantineResult(clean_path, rejected_path, dict(per_reason.get))
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REJECTED_SCHEMA).parquet(path)
 
 
 def address_parts(raw: DataFrame, method: str = "regex") -> DataFrame:
@@ -366,6 +396,27 @@ def calendar_revenue(lines: DataFrame) -> DataFrame:
     return order_bounded(calendar, "month")
 
 
+def statistics_reports(raw: DataFrame) -> dict[str, list]:
+    """Run the five statistics reports over one cached set of cleaned lines.
+
+    Returns their rows (all bounded: one summary row, at most twelve months,
+    five products, the bins) and the lines rejected per reason.
+    """
+    lines = statistics_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = statistics_rejects(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+        return {
+            "sales_summary": sales_summary(lines).collect(),
+            "months_by_revenue": months_by_revenue(lines).collect(),
+            "top_products": top_products(lines).collect(),
+            "sales_histogram": sales_histogram(lines).collect(),
+            "calendar_revenue": calendar_revenue(lines).collect(),
+            "rejected_per_reason": {r.reason: r.lines for r in rejects.collect()},
+        }
+    finally:
+        lines.unpersist()
+
+
 # --- jobs over a table folder ------------------------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,7 +463,8 @@ def address_split_job(spark, base_dir):
 
 
 def retail_rejected_lines_job(spark, base_dir):
-    return rejected_lines(_raw(spark, base_dir))
+    result = typed_clean_with_quarantine(_raw(spark, base_dir), work_dir(spark, "retail-quarantine"))
+    return read_rejected(spark, result.rejected_path)
 
 
 def distinct_states_job(spark, base_dir):

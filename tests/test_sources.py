@@ -91,3 +91,24 @@ def test_key_range_predicates_cover_every_key_once():
     assert preds[-1] == "nickname >= 't'"
     assert len(preds) == 4
     assert key_range_predicates("title", ["O'Hara"])[1] == "title >= 'O''Hara'"
+
+
+def test_quarantine_beside_clean_data(spark, sf_small, scratch):
+    raw = spark.read.schema(schemas.ORDER_LINES).parquet(os.path.join(sf_small, "order_lines.parquet"))
+    result = R.typed_clean_with_quarantine(raw, os.path.join(scratch, "typed"))
+    clean = spark.read.parquet(result.clean_path)
+    rejected = R.read_rejected(spark, result.rejected_path)
+    assert rejected.columns[-1] == "reason"
+    per_reason = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert {k: v for k, v in result.rejected_per_reason.items() if v} == per_reason
+    not_dated = sum(v for k, v in per_reason.items() if k != "bad_date")
+    assert not_dated + clean.count() == raw.count()
+    assert "PartitionFilters" in _plan(rejected.where("reason = 'header'"))
+
+
+def test_statistics_reports_share_one_set_of_lines(spark, sf_small):
+    raw = spark.read.schema(schemas.ORDER_LINES).parquet(os.path.join(sf_small, "order_lines.parquet"))
+    out = R.statistics_reports(raw)
+    assert len(out["calendar_revenue"]) == 12 and len(out["sales_histogram"]) == 50
+    assert out["sales_summary"][0]["count"] == sum(r["count"] for r in out["sales_histogram"])
+    assert sum(out["rejected_per_reason"].values()) == R.statistics_rejects(raw).count()
