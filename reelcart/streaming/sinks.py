@@ -60,18 +60,32 @@ def latest_values(
     return log.groupBy(*keys).agg(*latest).select(*[f.name for f in schema.fields])
 
 
-def merge_insert_new(source: DataFrame, target_path: str, keys: Sequence[str]) -> int:
+def merge_insert_new(
+    source: DataFrame, target_path: str, keys: Sequence[str], partition_col: str | None = None
+) -> int:
     """Insert into the Parquet table at ``target_path`` the rows whose key it lacks.
 
     Repeated keys in ``source`` collapse to one row; keys already present are
     left alone, so running the same merge again inserts nothing. Returns the
     number of inserted rows.
+
+    With ``partition_col`` (a column of ``source`` derived from the key, such
+    as the month of a date) the table is partitioned by it and only the
+    partitions that the new rows touch are read for the comparison; the set
+    of touched partition values is small and bounded by the time span.
     """
     spark = source.sparkSession
+    key_cols = list(keys) + ([partition_col] if partition_col else [])
     candidates = source.dropDuplicates(list(keys))
-    existing = read_parquet_or_empty(spark, target_path, source.schema).select(*keys)
-    new_rows = candidates.join(existing, list(keys), "left_anti")
+    existing = read_parquet_or_empty(spark, target_path, source.schema).select(*key_cols)
+    if partition_col:
+        touched = [r[0] for r in candidates.select(partition_col).distinct().collect()]
+        existing = existing.where(F.col(partition_col).isin(touched))
+    new_rows = candidates.join(existing, key_cols, "left_anti")
     observation = Observation("merge")
     new_rows = new_rows.observe(observation, F.count(F.lit(1)).alias("inserted"))
-    new_rows.write.mode("append").parquet(target_path)
+    writer = new_rows.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(target_path)
     return int(observation.get.get("inserted", 0))

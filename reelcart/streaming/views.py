@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from reelcart import schemas
 from reelcart.session import work_dir
@@ -73,13 +73,23 @@ def current_views_per_user(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_values(spark, output_dir, ["user_nickname"], ["num_views"], VIEW_COUNTS_SCHEMA)
 
 
+VIEW_FACTS_SCHEMA = StructType(list(schemas.MOVIE_VIEWS.fields) + [StructField("view_month", DateType())])
+
+
 def merge_views(views: DataFrame, target_path: str) -> int:
-    """Insert view keys the fact table lacks; repeats and re-runs add nothing."""
-    return merge_insert_new(views.select(*schemas.VIEW_KEY), target_path, schemas.VIEW_KEY)
+    """Insert view keys the fact table lacks; repeats and re-runs add nothing.
+
+    The table is partitioned by view month, so a merge reads back only the
+    months that the new views fall in.
+    """
+    keyed = views.select(*schemas.VIEW_KEY).withColumn(
+        "view_month", F.trunc("view_date", "month")
+    )
+    return merge_insert_new(keyed, target_path, schemas.VIEW_KEY, partition_col="view_month")
 
 
 def read_view_facts(spark: SparkSession, target_path: str) -> DataFrame:
-    return read_parquet_or_empty(spark, target_path, schemas.MOVIE_VIEWS)
+    return read_parquet_or_empty(spark, target_path, VIEW_FACTS_SCHEMA).select(*schemas.VIEW_KEY)
 
 
 def views_per_user_stream_job(spark, base_dir):
