@@ -519,7 +519,7 @@ def calendar_revenue_job(spark, base_dir):
     return calendar_revenue(statistics_lines(_raw(spark, base_dir)))
 
 
-# --- the same questions in plain SQL (reference for the tests) ----------------------------
+# --- the same questions in plain SQL, compared with the jobs by the tests ----------------------------
 
 _INT_RE = "'[+-]?[0-9]+'"
 _DEC_RE = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"

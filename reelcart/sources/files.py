@@ -54,6 +54,30 @@ def read_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
+    """CSV with a header and inferred column types, for exploring an unknown export.
+
+    Inference costs one extra pass over the files, and a dirty value can
+    change a column's type; production jobs use :func:`read_csv` with a
+    declared schema instead.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("sep", sep)
+        .option("mode", "PERMISSIVE")
+        .csv(paths if isinstance(paths, str) else list(paths))
+    )
+
+
+def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping repeats; a missing column is NULL."""
+    stacked = tables[0]
+    for df in tables[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    return stacked
+
+
 def read_tsv(spark: SparkSession, paths, names: Sequence[str]) -> DataFrame:
     """Headerless tab-separated text, every field read as text and named by position."""
     schema = StructType.fromJson(
@@ -129,6 +153,6 @@ def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
 
 
 __all__ = [
-    "normalize_column_names", "read_csv", "read_tsv", "read_retail_csv", "read_json_records",
+    "normalize_column_names", "read_csv", "read_csv_inferred", "stack_tables", "read_tsv", "read_retail_csv", "read_json_records",
     "read_staff_csv", "write_partitioned", "read_partitioned", "inline_rows", "schemas",
 ]

@@ -112,3 +112,16 @@ def test_statistics_reports_share_one_set_of_lines(spark, sf_small):
     assert len(out["calendar_revenue"]) == 12 and len(out["sales_histogram"]) == 50
     assert out["sales_summary"][0]["count"] == sum(r["count"] for r in out["sales_histogram"])
     assert sum(out["rejected_per_reason"].values()) == R.statistics_rejects(raw).count()
+
+
+def test_inferred_csv_and_stacking(spark, scratch):
+    a = os.path.join(scratch, "a.csv")
+    with open(a, "w") as fh:
+        fh.write("Nombre,Ventas\nAna,10\nLuis,\n")
+    inferred = files.read_csv_inferred(spark, a)
+    assert dict(inferred.dtypes) == {"Nombre": "string", "Ventas": "int"}
+    other = spark.createDataFrame([("Eva", "Madrid")], "Nombre string, Ciudad string")
+    stacked = files.stack_tables([inferred, other, inferred])
+    assert stacked.columns == ["Nombre", "Ventas", "Ciudad"]
+    rows = sorted(map(tuple, stacked.collect()), key=repr)
+    assert rows.count(("Ana", 10, None)) == 2 and ("Eva", None, "Madrid") in rows
