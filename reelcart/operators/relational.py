@@ -139,13 +139,29 @@ def exact_decimal_mean(c: Column, scale: int, precision: int) -> Column:
     )
 
 
-def exact_sum_as_double(c: Column, scale: int = 8) -> Column:
+def exact_sum_as_double(c: Column, scale: int = 10) -> Column:
     """Sum of money amounts as decimal, returned as double.
 
     Double addition depends on the order in which partitions meet; summing
-    decimals makes the total independent of partitioning and retries.
+    decimals makes the total independent of partitioning and retries. If a
+    value or the total does not fit ``decimal(38, scale)``, the group falls
+    back to a double sum rather than failing or dropping the value.
     """
-    return F.sum(c.cast(f"decimal(28,{scale})")).cast("double")
+    value = c.cast("double")
+    as_dec = value.try_cast(f"decimal(38,{scale})")
+    total = F.try_sum(as_dec)
+    fits = (F.count(as_dec) == F.count(value)) & total.isNotNull()
+    return F.when(fits, total.cast("double")).otherwise(F.sum(value))
+
+
+def exact_mean_as_double(c: Column, scale: int = 10) -> Column:
+    """Mean computed as one decimal division of the exact sum (see :func:`exact_sum_as_double`)."""
+    value = c.cast("double")
+    as_dec = value.try_cast(f"decimal(38,{scale})")
+    total = F.try_sum(as_dec)
+    fits = (F.count(as_dec) == F.count(value)) & total.isNotNull()
+    exact = (total / F.count(value).cast("decimal(20,0)")).cast("double")
+    return F.when(fits, exact).otherwise(F.avg(value))
 
 
 def top_pair_counts(

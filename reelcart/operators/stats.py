@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelcart.operators.relational import exact_mean_as_double
+
 LOCAL_RANK_LIMIT = 200_000
 RANGE_FANOUT = 64
 
@@ -106,7 +108,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], n: int) ->
 def _moments(df: DataFrame, c: Column, extra=()) -> list:
     return [
         F.count(c).alias("count"),
-        (F.sum(c.cast("decimal(28,8)")) / F.count(c).cast("decimal(20,0)")).cast("double").alias("mean"),
+        exact_mean_as_double(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).cast("double").alias("min"),
         F.max(c).cast("double").alias("max"),

@@ -315,8 +315,8 @@ def distinct_states(sales: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per month, quantity times unit price, in month order."""
-    line_amount = F.col("quantity_ordered").cast("decimal(10,0)") * F.col("price_each").cast("decimal(20,8)")
-    totals = sales.groupBy("month").agg(F.sum(line_amount).cast("double").alias("total"))
+    line_amount = F.col("quantity_ordered") * F.col("price_each")
+    totals = sales.groupBy("month").agg(exact_sum_as_double(line_amount).alias("total"))
     return order_bounded(totals, "month")
 
 
@@ -386,12 +386,13 @@ def calendar_revenue(lines: DataFrame) -> DataFrame:
     only has its NULL row, and its sum stays NULL.
     """
     spark = lines.sparkSession
-    amount = F.col("amount").cast("decimal(28,8)")
-    sold = lines.select(F.month("order_date").alias("month"), amount.alias("_amount"))
+    sold = lines.select(F.month("order_date").alias("month"), F.col("amount").alias("_amount"))
     months = spark.range(1, 13).select(
-        F.col("id").cast("int").alias("month"), F.lit(None).cast("decimal(28,8)").alias("_amount")
+        F.col("id").cast("int").alias("month"), F.lit(None).cast("double").alias("_amount")
+    )
+    totals = sold.unionByName(months).groupBy("month").agg(
+        exact_sum_as_double(F.col("_amount")).alias("total")
     )
-    totals = sold.unionByName(months).groupBy("month").agg(F.sum("_amount").cast("double").alias("total"))
     calendar = totals.select("month", P.spanish_month_name(F.col("month")).alias("month_name"), "total")
     return order_bounded(calendar, "month")
 
@@ -573,7 +574,7 @@ SELECT year, count(*) AS num_months FROM (SELECT DISTINCT year, month FROM ({LOA
 DISTINCT_STATES_SQL = f"SELECT DISTINCT state FROM {_SALES_2019}"
 
 MONTHLY_REVENUE_SQL = f"""
-SELECT month, CAST(sum(CAST(quantity_ordered AS DECIMAL(10,0)) * CAST(price_each AS DECIMAL(20,8))) AS DOUBLE) AS total
+SELECT month, CAST(sum(CAST(quantity_ordered * price_each AS DECIMAL(38,10))) AS DOUBLE) AS total
 FROM {_SALES_2019} GROUP BY month ORDER BY month
 """
 
@@ -692,17 +693,17 @@ FROM {_LINES}
 """
 
 MONTHS_BY_REVENUE_SQL = f"""
-SELECT month_name, CAST(sum(CAST(amount AS DECIMAL(28,8))) AS DOUBLE) AS total
+SELECT month_name, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total
 FROM {_LINES} GROUP BY month_name ORDER BY total DESC, month_name
 """
 
 TOP_PRODUCTS_SQL = f"""
-SELECT product, CAST(sum(CAST(quantity_ordered AS DECIMAL(28,8))) AS DOUBLE) AS units
+SELECT product, CAST(sum(CAST(quantity_ordered AS DECIMAL(38,10))) AS DOUBLE) AS units
 FROM {_LINES} GROUP BY product ORDER BY units DESC, product LIMIT 5
 """
 
 CALENDAR_REVENUE_SQL = f"""
-WITH m AS (SELECT month_name, CAST(sum(CAST(amount AS DECIMAL(28,8))) AS DOUBLE) AS total
+WITH m AS (SELECT month_name, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total
            FROM {_LINES} GROUP BY month_name),
 d AS (SELECT CAST(i AS INTEGER) AS month, {_SPANISH}[i] AS month_name FROM range(1, 13) t(i))
 SELECT d.month, d.month_name, m.total FROM d LEFT JOIN m USING (month_name) ORDER BY d.month

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from reelcart import schemas
+from reelcart.operators.relational import exact_sum_as_double
 from reelcart.plans.retail import LOAD_CLEAN_SQL, load_clean, load_keep_condition, read_sales
 from reelcart.session import work_dir
 from reelcart.streaming.sinks import latest_values, prefer_rocksdb_state, upsert_log_writer
@@ -71,10 +72,8 @@ def run_retail_ingest(
 def monthly_revenue_updates(raw: DataFrame) -> DataFrame:
     """Running revenue per order year and month over a stream of raw lines."""
     sales = load_clean(raw).where(F.col("year").isNotNull())
-    amount = F.col("quantity_ordered").cast("decimal(10,0)") * F.col("price_each").cast("decimal(20,8)")
-    return sales.groupBy("year", "month").agg(F.sum(amount).alias("_total")).select(
-        "year", "month", F.col("_total").cast("double").alias("total")
-    )
+    amount = F.col("quantity_ordered") * F.col("price_each")
+    return sales.groupBy("year", "month").agg(exact_sum_as_double(amount).alias("total"))
 
 
 def run_monthly_revenue_stream(
@@ -114,6 +113,6 @@ RETAIL_STREAM_INGEST_SQL = LOAD_CLEAN_SQL
 
 MONTHLY_REVENUE_STREAM_SQL = f"""
 SELECT year, month,
-  CAST(sum(CAST(quantity_ordered AS DECIMAL(10,0)) * CAST(price_each AS DECIMAL(20,8))) AS DOUBLE) AS total
+  CAST(sum(CAST(quantity_ordered * price_each AS DECIMAL(38,10))) AS DOUBLE) AS total
 FROM ({LOAD_CLEAN_SQL}) WHERE year IS NOT NULL GROUP BY year, month
 """

@@ -73,3 +73,13 @@ def test_histogram_constant_and_empty(spark):
     assert [r["count"] for r in rows] == [0, 0, 2, 0]
     assert rows[0]["lo"] == 2.5 and rows[-1]["hi"] == 3.5
     assert stats.equal_width_histogram(_frame(spark, [None]), "x", 4).count() == 0
+
+
+def test_money_sum_falls_back_instead_of_failing(spark):
+    from pyspark.sql import functions as F
+
+    from reelcart.operators.relational import exact_sum_as_double
+
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e30), ("b", 1.0), ("c", None)], "k string, x double")
+    got = {r.k: r.t for r in df.groupBy("k").agg(exact_sum_as_double(F.col("x")).alias("t")).collect()}
+    assert got["a"] == 0.3 and got["b"] == 1e30 + 1.0 and got["c"] is None
