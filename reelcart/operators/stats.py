@@ -105,7 +105,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], n: int) ->
     return out
 
 
-def _moments(df: DataFrame, c: Column, extra=()) -> list:
+def _moments(c: Column, extra=()) -> list:
     return [
         F.count(c).alias("count"),
         exact_mean_as_double(c).alias("mean"),
@@ -132,14 +132,14 @@ def summary_statistics(
     names = [f"p{int(round(q * 100))}" for q in probs]
     if not exact:
         approx = F.approx_percentile(c, list(probs), accuracy).alias("_q")
-        base = df.agg(*_moments(df, c, [approx]))
+        base = df.agg(*_moments(c, [approx]))
         quant_cols = [F.col("_q")[i].cast("double").alias(nm) for i, nm in enumerate(names)]
         return base.select(
             F.col("count").cast("bigint").alias("count"), "mean", "std", "min", *quant_cols, "max"
         )
     values = df.select(c.cast("double").alias(col)).where(c.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        m = values.agg(*_moments(values, c)).first()
+        m = values.agg(*_moments(c)).first()
         qs = exact_quantiles(values, col, probs, m["count"])
     finally:
         values.unpersist()

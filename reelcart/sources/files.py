@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelcart import schemas
-
 # Column names of the raw retail CSV header, in file order.
 RETAIL_CSV_HEADER = [
     "Order ID", "Product", "Quantity Ordered", "Price Each", "Order Date", "Purchase Address",
@@ -154,5 +152,5 @@ def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
 
 __all__ = [
     "normalize_column_names", "read_csv", "read_csv_inferred", "stack_tables", "read_tsv", "read_retail_csv", "read_json_records",
-    "read_staff_csv", "write_partitioned", "read_partitioned", "inline_rows", "schemas",
+    "read_staff_csv", "write_partitioned", "read_partitioned", "inline_rows",
 ]
