@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelcart.operators.relational import exact_mean_as_double
+from reelcart.operators.relational import exact_mean_as_double, exact_sum_as_double
 
 LOCAL_RANK_LIMIT = 200_000
 RANGE_FANOUT = 64
@@ -123,7 +123,8 @@ def summary_statistics(
     """One row: count, mean, std, min, quartiles (p25, p50, p75 by default), max of ``col``.
 
     The mean is an exact decimal sum divided once; ``std`` is the sample
-    deviation (NULL for one value). Quartiles are exact (distributed
+    deviation (NULL for one value), from a second pass over the cached values
+    in the exact mode so that it does not depend on partitioning. Quartiles are exact (distributed
     selection over the values, read once into a cached single column) or,
     with ``exact=False``, values within ``1/accuracy`` of the rank from one
     approximate pass.
@@ -140,10 +141,17 @@ def summary_statistics(
     values = df.select(c.cast("double").alias(col)).where(c.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         m = values.agg(*_moments(c)).first()
+        std = m["std"]
+        if m["count"] > 1:
+            # Second pass over the cached values: squared deviations summed as
+            # decimals, so the deviation does not depend on partitioning.
+            squares = (c - F.lit(m["mean"])) * (c - F.lit(m["mean"]))
+            total = values.agg(exact_sum_as_double(squares).alias("ss")).first()["ss"]
+            std = math.sqrt(total / (m["count"] - 1))
         qs = exact_quantiles(values, col, probs, m["count"])
     finally:
         values.unpersist()
-    row = (m["count"], m["mean"], m["std"], m["min"], *qs, m["max"])
+    row = (m["count"], m["mean"], std, m["min"], *qs, m["max"])
     fields = ["count bigint", "mean double", "std double", "min double",
               *[f"{nm} double" for nm in names], "max double"]
     return df.sparkSession.createDataFrame([row], ", ".join(fields))
