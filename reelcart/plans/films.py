@@ -68,7 +68,7 @@ def best_film_cast(report: DataFrame) -> DataFrame:
 def best_film_full_cast(report: DataFrame) -> DataFrame:
     """The best film of each year with every distinct actor text credited on it."""
     best = best_film_per_year(report).select("year", "title", "rating")
-    cast = report.select("title", "year", "actor").join(F.broadcast(best.select(*FILM)), FILM, "left_semi")
+    cast = report.select("title", "year", "actor").join(best.select(*FILM), FILM, "left_semi")
     actors = cast.groupBy(*FILM).agg(F.array_sort(F.collect_set("actor")).alias("actors"))
     return best.join(actors, FILM, "inner").select("year", "title", "rating", "actors")
 
