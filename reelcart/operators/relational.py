@@ -185,6 +185,7 @@ def top_pair_counts(
     spark = entries.sparkSession
     item_type = entries.schema[item_col].dataType
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = None
     try:
         weight = F.col(weight_col)
         group_max = entries.groupBy(*group_keys).agg(F.max(weight).alias("_gmax"))
@@ -192,17 +193,24 @@ def top_pair_counts(
             entries.join(group_max, list(group_keys), "inner")
             .groupBy(item_col)
             .agg(F.sum(weight.cast("bigint") * F.col("_gmax").cast("bigint")).alias("_bound"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         seeds = top_k(bounds, [F.desc("_bound"), F.asc(item_col)], seed_items).select(item_col)
         seed_entries = entries.join(F.broadcast(seeds), item_col, "left_semi")
         seed_best = top_k(pair_counts(seed_entries, group_keys, item_col, weight_col), [F.desc("count")], k)
         counts = [r["count"] for r in seed_best.collect()]
         threshold = counts[-1] if len(counts) == k else 1
-        survivors = bounds.where(F.col("_bound") >= threshold).select(item_col)
-        pruned = entries.join(survivors, item_col, "left_semi")
-        pairs = pair_counts(pruned, group_keys, item_col, weight_col)
+        pruned_items = bounds.where(F.col("_bound") < threshold).count()
+        if pruned_items:
+            survivors = bounds.where(F.col("_bound") >= threshold).select(item_col)
+            candidates = entries.join(survivors, item_col, "left_semi")
+        else:
+            candidates = entries
+        pairs = pair_counts(candidates, group_keys, item_col, weight_col)
         best = top_k(pairs, [F.desc("count"), F.asc("item1"), F.asc("item2")], k).collect()
     finally:
+        if bounds is not None:
+            bounds.unpersist()
         entries.unpersist()
     schema = StructType([
         StructField("item1", item_type), StructField("item2", item_type), StructField("count", LongType()),
