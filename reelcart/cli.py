@@ -36,7 +36,7 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(description="Run a reelcart job over a folder of Parquet tables.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("--output", help="write the result here instead of printing it")
+    parser.add_argument("--output", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
@@ -50,7 +50,7 @@ def main(argv=None) -> int:
     spark = build_session(f"reelcart-{args.job}")
     result = jobs[args.job](spark, args.base_dir)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             # Arrays are joined so that every column fits a CSV field.
             result = result.select(*[
@@ -58,7 +58,7 @@ def main(argv=None) -> int:
                 else F.col(f.name)
                 for f in result.schema.fields
             ])
-            writer = result.write.mode("overwrite").option("header", True)
+            writer = result.write.mode("errorifexists").option("header", True)
         getattr(writer, args.format)(args.output)
     else:
         result.show(args.rows, truncate=False)

@@ -218,12 +218,12 @@ def typed_clean_with_quarantine(raw: DataFrame, path: str) -> QuarantineResult:
     raw texts; the lines per reason are observed while writing.
     """
     clean_path, rejected_path = f"{path.rstrip('/')}/clean", f"{path.rstrip('/')}/rejected"
-    typed_clean(raw).write.mode("overwrite").parquet(clean_path)
+    typed_clean(raw).write.mode("errorifexists").parquet(clean_path)
     per_reason = Observation("quarantine")
     rejected = rejected_lines(raw).observe(
         per_reason, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
     )
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(rejected_path)
+    rejected.write.mode("errorifexists").partitionBy("reason").parquet(rejected_path)
     return QuarantineResult(clean_path, rejected_path, dict(per_reason.get))
 
 
@@ -267,7 +267,7 @@ class LoadResult:
 
 
 def load_partitioned(raw: DataFrame, path: str) -> LoadResult:
-    """Clean all lines and replace the Parquet dataset at ``path``, by year then month.
+    """Clean all lines and write them as a new Parquet dataset at ``path``, by year then month.
 
     Lines whose date does not parse land under the NULL year and month. The
     line counts before and after cleaning are observed during the write, so

@@ -130,14 +130,18 @@ def read_staff_csv(spark: SparkSession, paths) -> DataFrame:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``by``, replacing the dataset by default.
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write Parquet partitioned by ``by`` into a new folder.
+
+    Existing data is never deleted: the write fails if ``path`` already holds
+    a dataset. To replace a dataset, write the new version to a new folder
+    and point readers at it.
 
     ``rebalance`` lets adaptive execution split large partitions across tasks,
     so one big month is written by several tasks instead of one, while small
     months still end up in few files.
     """
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

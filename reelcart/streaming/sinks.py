@@ -36,12 +36,14 @@ def upsert_log_writer(path: str):
     """``foreachBatch`` function that stores each batch's changed rows under
     ``<path>/batch_id=<n>``.
 
-    A replayed batch overwrites its own folder, so restarts never duplicate
-    rows; the current value of a key is its row from the highest batch.
+    The current value of a key is its row from the highest batch. A batch that
+    is replayed after a restart recomputes the same rows from the same state
+    and offsets, so an appended repeat carries identical values and the
+    current value does not change; nothing is ever deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
