@@ -50,11 +50,13 @@ def values_at_ranks(
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     found: dict[int, float] = {}
     try:
-        pending = [(sorted(set(ranks)), None, None, 0)]
+        pending = [(sorted(set(ranks)), None, None, 0, False)]
         while pending:
-            wanted, lo, hi, base = pending.pop()
+            wanted, lo, hi, base, stalled = pending.pop()
             part = counts.where(_range_filter(c, lo, hi))
-            if part.count() <= local_limit:
+            # A range that splitting did not narrow is ranked directly, so the
+            # refinement always ends.
+            if stalled or part.count() <= max(local_limit, 1):
                 w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
                 ranked = part.withColumn("_cum", F.sum("_n").over(w))
                 picks = [
@@ -81,7 +83,7 @@ def values_at_ranks(
                 if inside:
                     b_lo = lo if b == 0 else bounds[b - 1]
                     b_hi = hi if b == len(bounds) else bounds[b]
-                    pending.append((inside, b_lo, b_hi, start))
+                    pending.append((inside, b_lo, b_hi, start, (b_lo, b_hi) == (lo, hi)))
                 start += total
     finally:
         counts.unpersist()
