@@ -3,6 +3,7 @@ Python only where a Python function is the point."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -15,7 +16,7 @@ JOBS = [(m, n) for m in BATCH_MODULES for n in dir(m) if n.endswith("_job")]
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain()
     return buf.getvalue()
 
 
@@ -23,6 +24,10 @@ def _plan(df) -> str:
 def test_no_cartesian_product_and_no_stray_python(spark, sf_small, module, name):
     plan = _plan(getattr(module, name)(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    for line in plan.splitlines():
+        # A partitioned window prints three lists: expressions, partition keys, order.
+        if re.search(r"\bWindow \[", line):
+            assert line.count("], [") >= 2, f"window without a partition: {line.strip()}"
     if name != "name_reverse_udf_job":
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
