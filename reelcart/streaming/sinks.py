@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,14 +21,24 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet data at ``path``, or an empty table when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def ensure_table(spark: SparkSession, path: str, schema: StructType,
+                 partition_by: Sequence[str] = ()) -> None:
+    """Create an empty Parquet table at ``path`` unless something is already there.
+
+    ``ignore`` mode leaves an existing table untouched, so this is safe on
+    every start of a job.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType,
+                          partition_by: Sequence[str] = ()) -> DataFrame:
+    """The Parquet table at ``path``, created empty first when it does not exist yet."""
+    ensure_table(spark, path, schema, partition_by)
+    return spark.read.schema(schema).parquet(path)
 
 
 def upsert_log_writer(path: str):
@@ -57,7 +66,7 @@ def latest_values(
     every batch still costs one row per map task.
     """
     log_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    log = read_parquet_or_empty(spark, path, log_schema)
+    log = read_parquet_or_empty(spark, path, log_schema, [BATCH_COLUMN])
     latest = [F.max_by(v, BATCH_COLUMN).alias(v) for v in values]
     return log.groupBy(*keys).agg(*latest).select(*[f.name for f in schema.fields])
 
@@ -79,15 +88,20 @@ def merge_insert_new(
     spark = source.sparkSession
     key_cols = list(keys) + ([partition_col] if partition_col else [])
     candidates = source.dropDuplicates(list(keys))
-    existing = read_parquet_or_empty(spark, target_path, source.schema).select(*key_cols)
+    partitions = [partition_col] if partition_col else []
+    existing = read_parquet_or_empty(spark, target_path, source.schema, partitions).select(*key_cols)
     if partition_col:
         touched = [r[0] for r in candidates.select(partition_col).distinct().collect()]
         existing = existing.where(F.col(partition_col).isin(touched))
     new_rows = candidates.join(existing, key_cols, "left_anti")
     observation = Observation("merge")
     new_rows = new_rows.observe(observation, F.count(F.lit(1)).alias("inserted"))
-    writer = new_rows.write.mode("append")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(target_path)
+        # Rebalance on the partition column: few files per month, and adaptive
+        # execution still splits a month that is too big for one writer.
+        new_rows.hint("rebalance", partition_col).write.mode("append").partitionBy(
+            partition_col
+        ).parquet(target_path)
+    else:
+        new_rows.write.mode("append").parquet(target_path)
     return int(observation.get.get("inserted", 0))

@@ -89,7 +89,8 @@ def merge_views(views: DataFrame, target_path: str) -> int:
 
 
 def read_view_facts(spark: SparkSession, target_path: str) -> DataFrame:
-    return read_parquet_or_empty(spark, target_path, VIEW_FACTS_SCHEMA).select(*schemas.VIEW_KEY)
+    facts = read_parquet_or_empty(spark, target_path, VIEW_FACTS_SCHEMA, ["view_month"])
+    return facts.select(*schemas.VIEW_KEY)
 
 
 def views_per_user_stream_job(spark, base_dir):
