@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from reelcart.functions import parsing as P
+from reelcart.operators.observed import observed_counts
 from reelcart.operators.relational import exact_sum_as_double, order_bounded, top_k
 from reelcart.operators.stats import equal_width_histogram, summary_statistics
 from reelcart.session import work_dir
@@ -224,7 +225,7 @@ def typed_clean_with_quarantine(raw: DataFrame, path: str) -> QuarantineResult:
         per_reason, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
     )
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(rejected_path)
-    return QuarantineResult(clean_path, rejected_path, dict(per_reason.get))
+    return QuarantineResult(clean_path, rejected_path, observed_counts(per_reason, REJECT_REASONS))
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
@@ -280,7 +281,7 @@ def load_partitioned(raw: DataFrame, path: str) -> LoadResult:
         F.count_if(load_keep_condition()).alias("rows_after"),
     )
     write_partitioned(load_clean(observed), path, ["year", "month"])
-    counts = audit.get
+    counts = observed_counts(audit, ["rows_before", "rows_after"])
     return LoadResult(path, counts["rows_before"], counts["rows_after"])
 
 

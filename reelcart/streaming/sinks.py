@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reelcart.operators.observed import observed_counts
+
 BATCH_COLUMN = "batch_id"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,14 +96,14 @@ def merge_insert_new(
         touched = [r[0] for r in candidates.select(partition_col).distinct().collect()]
         existing = existing.where(F.col(partition_col).isin(touched))
     new_rows = candidates.join(existing, key_cols, "left_anti")
-    observation = Observation("merge")
-    new_rows = new_rows.observe(observation, F.count(F.lit(1)).alias("inserted"))
     if partition_col:
         # Rebalance on the partition column: few files per month, and adaptive
         # execution still splits a month that is too big for one writer.
-        new_rows.hint("rebalance", partition_col).write.mode("append").partitionBy(
-            partition_col
-        ).parquet(target_path)
-    else:
-        new_rows.write.mode("append").parquet(target_path)
-    return int(observation.get.get("inserted", 0))
+        new_rows = new_rows.hint("rebalance", partition_col)
+    observation = Observation("merge")
+    new_rows = new_rows.observe(observation, F.count(F.lit(1)).alias("inserted"))
+    writer = new_rows.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(target_path)
+    return observed_counts(observation, ["inserted"])["inserted"]

@@ -125,3 +125,16 @@ def test_inferred_csv_and_stacking(spark, scratch):
     assert stacked.columns == ["Nombre", "Ventas", "Ciudad"]
     rows = sorted(map(tuple, stacked.collect()), key=repr)
     assert rows.count(("Ana", 10, None)) == 2 and ("Eva", None, "Madrid") in rows
+
+
+def test_writers_handle_empty_input(spark, scratch):
+    from reelcart.streaming import views as V
+
+    raw = spark.createDataFrame([], schemas.ORDER_LINES)
+    result = R.load_partitioned(raw, os.path.join(scratch, "empty_sales"))
+    assert (result.rows_before, result.rows_after) == (0, 0)
+    assert R.read_sales(spark, result.path).count() == 0
+    assert R.yearly_reports(spark, result.path, 2019) is None
+    quarantine = R.typed_clean_with_quarantine(raw, os.path.join(scratch, "empty_typed"))
+    assert sum(quarantine.rejected_per_reason.values()) == 0
+    assert V.merge_views(spark.createDataFrame([], schemas.MOVIE_VIEWS), os.path.join(scratch, "facts")) == 0
