@@ -334,10 +334,15 @@ FROM v JOIN a USING (movie_title, movie_director)
 """
 
 
-def avg_imdb_by_genre(movies: DataFrame, genres: DataFrame, scale: int = 2) -> DataFrame:
-    """Exact mean catalog rating per genre; a movie counts once in each of its genres."""
+def avg_imdb_by_genre(
+    movies: DataFrame, genres: DataFrame, scale: int = 2, precision: int = 5
+) -> DataFrame:
+    """Exact mean catalog rating per genre; a movie counts once in each of its genres.
+
+    The mean is rounded half away from zero to ``scale`` places and typed
+    ``decimal(precision, scale)``: (5, 2) for the report, (7, 5) unrounded.
+    """
     rated = genres.join(_movie_key_of(movies, "imdb_rating"), MOVIE_KEY, "inner")
-    precision = 3 + scale
     return (
         rated.groupBy("genre_name")
         .agg(exact_decimal_mean(F.col("imdb_rating"), scale, precision).alias("avg_imdb"))
@@ -345,7 +350,7 @@ def avg_imdb_by_genre(movies: DataFrame, genres: DataFrame, scale: int = 2) -> D
     )
 
 
-def _avg_imdb_sql(scale: int) -> str:
+def _avg_imdb_sql(scale: int, precision: int) -> str:
     factor = 10 ** (scale - 1)
     return f"""
 WITH x AS (
@@ -354,13 +359,13 @@ WITH x AS (
   GROUP BY g.genre_name)
 SELECT genre_name,
        CASE WHEN n > 0 THEN CAST(((2 * {factor} * s + n) // (2 * n)) / {10 ** scale}
-                                  AS DECIMAL({3 + scale},{scale})) END AS avg_imdb
+                                  AS DECIMAL({precision},{scale})) END AS avg_imdb
 FROM x ORDER BY avg_imdb DESC NULLS LAST, genre_name
 """
 
 
-AVG_IMDB_BY_GENRE_SQL = _avg_imdb_sql(2)
-AVG_IMDB_BY_GENRE_UNROUNDED_SQL = _avg_imdb_sql(5)
+AVG_IMDB_BY_GENRE_SQL = _avg_imdb_sql(2, 5)
+AVG_IMDB_BY_GENRE_UNROUNDED_SQL = _avg_imdb_sql(5, 7)
 
 
 def keyword_counts(keywords: DataFrame, k: int | None = None) -> DataFrame:
@@ -523,11 +528,11 @@ def top_viewers_job(spark, base_dir):
 
 
 def avg_imdb_by_genre_job(spark, base_dir):
-    return avg_imdb_by_genre(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"), 2)
+    return avg_imdb_by_genre(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"), 2, 5)
 
 
 def avg_imdb_by_genre_unrounded_job(spark, base_dir):
-    return avg_imdb_by_genre(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"), 5)
+    return avg_imdb_by_genre(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"), 5, 7)
 
 
 def top_keywords_job(spark, base_dir):
