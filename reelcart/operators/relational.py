@@ -46,13 +46,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def order_bounded(df: DataFrame, *order) -> DataFrame:
-    """Order a result whose size is bounded by a small domain (months, hours, bins).
+    """Order a result whose size is bounded (months, hours, a top-k and its rows).
 
-    The rows are brought into one task and sorted there, which skips the
-    sampling job of a range-partitioned global sort. Only for results whose
-    row count cannot grow with the data.
+    The rows are shuffled into one partition and sorted there, which skips
+    the sampling job of a range-partitioned global sort. A shuffle rather
+    than ``coalesce(1)``: the stages that produce the result keep all their
+    tasks, only the bounded result meets in one. Only for results whose row
+    count cannot grow with the data.
     """
-    return df.coalesce(1).orderBy(*order)
+    return df.repartition(1).orderBy(*order)
 
 
 def first_per_group(

@@ -22,6 +22,7 @@ from reelcart.operators.relational import (
     exact_decimal_mean,
     keys_with_all_values,
     mean_of_ints_rounded,
+    order_bounded,
     top_k,
 )
 from reelcart.schemas import MOVIE_KEY, VIEW_KEY
@@ -249,12 +250,12 @@ def top_rated_with_genres(movies: DataFrame, genres: DataFrame, k: int = 5) -> D
     )
     candidates = movies.join(genre_rows.select("title", "director"), ["title", "director"], "left_semi")
     best = _top_rated(candidates, k)
-    return (
+    with_genres = (
         genre_rows.join(F.broadcast(best), ["title", "director"], "inner")
         .groupBy("title", "director", "imdb_rating")
         .agg(F.array_sort(F.collect_set("genre_name")).alias("genres"))
-        .orderBy(F.desc("imdb_rating"), "title", "director")
     )
+    return order_bounded(with_genres, F.desc("imdb_rating"), "title", "director")
 
 
 TOP_RATED_WITH_GENRES_SQL = """
@@ -276,12 +277,12 @@ def top_rated_genre_rows(movies: DataFrame, genres: DataFrame, k: int = 5) -> Da
     genre_rows = genres.select(
         F.col("movie_title").alias("title"), F.col("movie_director").alias("director"), "genre_name"
     )
-    return (
+    rows = (
         F.broadcast(best)
         .join(genre_rows, ["title", "director"], "left")
         .select("title", "director", "imdb_rating", "genre_name")
-        .orderBy(F.desc("imdb_rating"), "title", "director", "genre_name")
     )
+    return order_bounded(rows, F.desc("imdb_rating"), "title", "director", "genre_name")
 
 
 TOP_RATED_GENRE_ROWS_SQL = """
@@ -416,11 +417,8 @@ def genres_of_most_viewed(views: DataFrame, genres: DataFrame, k: int = 10) -> D
     """Genres of the ``k`` most viewed movies, chosen before genres are attached."""
     per_movie = count_distinct_by(views, MOVIE_KEY, ["user_nickname", "view_date"], "num_views")
     top = top_k(per_movie, [F.desc("num_views"), F.asc("movie_title"), F.asc("movie_director")], k)
-    return (
-        genres.join(F.broadcast(top), MOVIE_KEY, "inner")
-        .select(*MOVIE_KEY, "genre_name", "num_views")
-        .orderBy(F.desc("num_views"), *MOVIE_KEY, "genre_name")
-    )
+    rows = genres.join(F.broadcast(top), MOVIE_KEY, "inner").select(*MOVIE_KEY, "genre_name", "num_views")
+    return order_bounded(rows, F.desc("num_views"), *MOVIE_KEY, "genre_name")
 
 
 GENRES_OF_MOST_VIEWED_SQL = f"""

@@ -24,6 +24,8 @@ def _plan(df) -> str:
 def test_no_cartesian_product_and_no_stray_python(spark, sf_small, module, name):
     plan = _plan(getattr(module, name)(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # coalesce(1) would pull the stage that produces it (a scan, a join) into one task.
+    assert "Coalesce 1" not in plan
     for line in plan.splitlines():
         # A partitioned window prints three lists: expressions, partition keys, order.
         if re.search(r"\bWindow \[", line):
