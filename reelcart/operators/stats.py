@@ -42,7 +42,7 @@ def values_at_ranks(
 ) -> dict[int, float]:
     """Values at 0-based ``ranks`` of the non-NULL ``col`` in ascending order.
 
-    Repeated values count once per row. Only bounded data reaches the driver:
+    Repeated values count once per row. Only bounded data reaches the Spark driver:
     one count per range and the selected values.
     """
     c = F.col(col)
