@@ -115,26 +115,47 @@ def _report(spark, base_dir) -> DataFrame:
 
 
 def film_credit_report_job(spark, base_dir):
+    """Credits paired with scores of the same title and year, typed.
+
+    Reads ``film_credits`` and ``film_scores``.
+    """
     return _report(spark, base_dir)
 
 
 def best_film_per_year_job(spark, base_dir):
+    """Highest-rated credit row of each year. Reads ``film_credits`` and ``film_scores``."""
     return best_film_per_year(_report(spark, base_dir))
 
 
 def best_film_cast_job(spark, base_dir):
+    """Best film of each year with its row's actor text split on commas.
+
+    Reads ``film_credits`` and ``film_scores``.
+    """
     return best_film_cast(_report(spark, base_dir))
 
 
 def best_film_full_cast_job(spark, base_dir):
+    """Best film of each year with every actor credited on it.
+
+    Reads ``film_credits`` and ``film_scores``.
+    """
     return best_film_full_cast(_report(spark, base_dir))
 
 
 def top_costar_pairs_job(spark, base_dir):
+    """Three actor pairs sharing the most credit rows.
+
+    Reads ``film_credits`` and ``film_scores``.
+    """
     return top_costar_pairs(_report(spark, base_dir))
 
 
 def top_costar_pairs_normalized_job(spark, base_dir):
+    """Three actor pairs sharing the most films, names trimmed and deduplicated.
+
+    Reads ``film_credits`` and ``film_scores``.
+    """
     return top_costar_pairs(_report(spark, base_dir), normalize=True)
 
 

@@ -75,14 +75,17 @@ def reverse_names_sql(users: DataFrame) -> DataFrame:
 
 
 def staff_sales_cleaning_job(spark, base_dir):
+    """Staff records without mostly-empty rows, gaps filled. Reads ``staff_sales``."""
     return clean_staff_sales(read_table(spark, base_dir, "staff_sales"))
 
 
 def people_enrichment_job(spark, base_dir):
+    """Named people with birth year, years to retirement and an ordered id. Reads ``users``."""
     return people_with_id(read_table(spark, base_dir, "users")).select(
         "id", "nickname", "name", "age", "birth_year", "years_to_retirement"
     )
 
 
 def name_reverse_udf_job(spark, base_dir):
+    """First names reversed by the Python function, called from SQL. Reads ``users``."""
     return reverse_names_sql(read_table(spark, base_dir, "users"))

@@ -430,94 +430,128 @@ def _sales_of_year(spark, base_dir, year: int = 2019) -> DataFrame:
 
 
 def retail_typed_clean_job(spark, base_dir):
+    """Strictly typed retail lines with city, state, month and year. Reads ``order_lines``."""
     return typed_clean(_raw(spark, base_dir))
 
 
 def retail_partitioned_load_job(spark, base_dir):
+    """Writes the cleaned lines as a new year/month partitioned dataset and reads it back.
+
+    Reads ``order_lines``.
+    """
     result = load_partitioned(_raw(spark, base_dir), work_dir(spark, "retail-sales"))
     return read_sales(spark, result.path)
 
 
 def sales_year_roundtrip_job(spark, base_dir, year: int = 2019):
+    """Writes the dataset, then reads one year's folders only (year dropped).
+
+    Reads ``order_lines``.
+    """
     result = load_partitioned(_raw(spark, base_dir), work_dir(spark, "retail-sales"))
     return read_sales_year(spark, result.path, year)
 
 
 def partition_summary_job(spark, base_dir):
+    """Writes the dataset, then counts month partitions per year. Reads ``order_lines``."""
     result = load_partitioned(_raw(spark, base_dir), work_dir(spark, "retail-sales"))
     return partition_summary(read_sales(spark, result.path))
 
 
 def cleaning_audit_job(spark, base_dir):
+    """Raw lines before and after the load's cleaning, in one pass. Reads ``order_lines``."""
     return cleaning_audit(_raw(spark, base_dir))
 
 
 def sample_order_dates_job(spark, base_dir):
+    """Ten smallest distinct raw date texts of the January 2019 file. Reads ``order_lines``."""
     return sample_order_dates(_raw(spark, base_dir))
 
 
 def address_regex_job(spark, base_dir):
+    """City and state of each distinct address from its trailing pattern. Reads ``order_lines``."""
     return address_parts(_raw(spark, base_dir), "regex")
 
 
 def address_split_job(spark, base_dir):
+    """City and state of each distinct address from its comma fields. Reads ``order_lines``."""
     return address_parts(_raw(spark, base_dir), "split")
 
 
 def retail_rejected_lines_job(spark, base_dir):
+    """Writes typed clean lines and, beside them, every rejected line with its reason; returns the rejected lines.
+
+    Reads ``order_lines``.
+    """
     result = typed_clean_with_quarantine(_raw(spark, base_dir), work_dir(spark, "retail-quarantine"))
     return read_rejected(spark, result.rejected_path)
 
 
 def distinct_states_job(spark, base_dir):
+    """States with 2019 sales. Reads ``order_lines``."""
     return distinct_states(_sales_of_year(spark, base_dir))
 
 
 def monthly_revenue_job(spark, base_dir):
+    """2019 revenue per month, exact decimal sums, in month order. Reads ``order_lines``."""
     return monthly_revenue(_sales_of_year(spark, base_dir))
 
 
 def top_cities_job(spark, base_dir):
+    """Ten cities with the most 2019 units. Reads ``order_lines``."""
     return top_cities(_sales_of_year(spark, base_dir))
 
 
 def multi_item_orders_by_hour_job(spark, base_dir):
+    """Per hour of day, 2019 orders with at least two lines in that hour. Reads ``order_lines``."""
     return multi_item_orders_by_hour(_sales_of_year(spark, base_dir))
 
 
 def baskets_in_state_job(spark, base_dir):
+    """2019 New York orders with at least two distinct products. Reads ``order_lines``."""
     return baskets_in_state(_sales_of_year(spark, base_dir))
 
 
 def retail_statistics_report_job(spark, base_dir):
+    """Well-formed lines with amount and Spanish month name. Reads ``order_lines``."""
     return statistics_lines(_raw(spark, base_dir))
 
 
 def retail_statistics_rejects_job(spark, base_dir):
+    """Complete lines the statistics cleaner leaves out, with the reason. Reads ``order_lines``."""
     return statistics_rejects(_raw(spark, base_dir))
 
 
 def sales_summary_job(spark, base_dir):
+    """Count, mean, deviation, extremes and exact quartiles of line amounts.
+
+    Reads ``order_lines``.
+    """
     return sales_summary(statistics_lines(_raw(spark, base_dir)), exact=True)
 
 
 def sales_summary_approx_job(spark, base_dir):
+    """The same summary with approximate quartiles from one pass. Reads ``order_lines``."""
     return sales_summary(statistics_lines(_raw(spark, base_dir)), exact=False)
 
 
 def months_by_revenue_job(spark, base_dir):
+    """Revenue per Spanish month name, all years merged, highest first. Reads ``order_lines``."""
     return months_by_revenue(statistics_lines(_raw(spark, base_dir)))
 
 
 def top_products_job(spark, base_dir):
+    """Five products with the most units. Reads ``order_lines``."""
     return top_products(statistics_lines(_raw(spark, base_dir)))
 
 
 def sales_histogram_job(spark, base_dir):
+    """Line amounts in fifty equal-width bins, empty bins kept. Reads ``order_lines``."""
     return sales_histogram(statistics_lines(_raw(spark, base_dir)))
 
 
 def calendar_revenue_job(spark, base_dir):
+    """Revenue for January to December, NULL for months without sales. Reads ``order_lines``."""
     return calendar_revenue(statistics_lines(_raw(spark, base_dir)))
 
 

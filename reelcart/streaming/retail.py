@@ -97,12 +97,17 @@ def current_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def retail_stream_ingest_job(spark, base_dir):
+    """Streams the order-line files into a new partitioned dataset. Reads ``order_lines`` files."""
     folder = work_dir(spark, "retail-stream")
     run_retail_ingest(spark, base_dir, f"{folder}/sales", f"{folder}/checkpoint")
     return read_sales(spark, f"{folder}/sales")
 
 
 def monthly_revenue_stream_job(spark, base_dir):
+    """Streams the order-line files, keeping revenue per order year and month.
+
+    Reads ``order_lines`` files.
+    """
     folder = work_dir(spark, "revenue-stream")
     run_monthly_revenue_stream(spark, base_dir, f"{folder}/revenue", f"{folder}/checkpoint")
     return current_monthly_revenue(spark, f"{folder}/revenue")

@@ -94,12 +94,20 @@ def read_view_facts(spark: SparkSession, target_path: str) -> DataFrame:
 
 
 def views_per_user_stream_job(spark, base_dir):
+    """Streams the view files, counting distinct views per user across batches.
+
+    Reads ``movie_views`` files.
+    """
     folder = work_dir(spark, "views-per-user-stream")
     run_views_per_user_stream(spark, base_dir, f"{folder}/counts", f"{folder}/checkpoint")
     return current_views_per_user(spark, f"{folder}/counts")
 
 
 def views_dedup_merge_job(spark, base_dir):
+    """Merges the views into a new month-partitioned fact table, inserting only new keys.
+
+    Reads ``movie_views``.
+    """
     target = work_dir(spark, "view-facts")
     merge_views(read_table(spark, base_dir, "movie_views"), target)
     return read_view_facts(spark, target)
