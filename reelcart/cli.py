@@ -43,7 +43,10 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
-        print("\n".join(sorted(jobs)))
+        width = max(len(name) for name in jobs)
+        for name in sorted(jobs):
+            summary = (jobs[name].__doc__ or "").strip().splitlines()[0] if jobs[name].__doc__ else ""
+            print(f"{name:<{width}}  {summary}")
         return 0
     if args.job not in jobs or not args.base_dir:
         parser.error(f"give a job name ({len(jobs)} available, see --list) and a table folder")

@@ -7,8 +7,10 @@ from reelcart import cli
 
 def test_lists_every_job(capsys):
     assert cli.main(["--list"]) == 0
-    names = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    names = [line.split()[0] for line in lines]
     assert "monthly_revenue" in names and "views_per_user_stream" in names and len(names) >= 60
+    assert all(len(line.split()) > 1 for line in lines)
 
 
 def test_writes_a_job_result(spark, sf_small, scratch):
