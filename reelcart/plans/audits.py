@@ -91,27 +91,27 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def catalog_snapshot_load_job(spark, base_dir):
+def catalog_snapshot_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loads and registers the eight catalog tables; rows read per table."""
     return snapshot_counts(load_catalog(spark, base_dir))
 
 
-def audit_unique_emails_job(spark, base_dir):
+def audit_unique_emails_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Emails shared by several accounts, case ignored. Reads ``users``."""
     return unique_emails(read_table(spark, base_dir, "users"))
 
 
-def audit_unique_view_keys_job(spark, base_dir):
+def audit_unique_view_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """View keys that occur more than once. Reads ``movie_views``."""
     return unique_view_keys(read_table(spark, base_dir, "movie_views"))
 
 
-def audit_orphan_references_job(spark, base_dir):
+def audit_orphan_references_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orphan child rows per foreign key of the catalog. Reads the eight catalog tables."""
     return orphan_references(load_catalog(spark, base_dir, register=False))
 
 
-def audit_not_null_job(spark, base_dir):
+def audit_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs per column the catalog declares NOT NULL. Reads the eight catalog tables."""
     return not_null_violations(load_catalog(spark, base_dir, register=False))
 

@@ -465,22 +465,22 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def movies_per_director_job(spark, base_dir):
+def movies_per_director_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies per director, most prolific first. Reads ``movies``."""
     return movies_per_director(_t(spark, base_dir, "movies"))
 
 
-def views_per_user_job(spark, base_dir):
+def views_per_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct views per user, most active first. Reads ``movie_views``."""
     return views_per_user(_t(spark, base_dir, "movie_views"))
 
 
-def avg_rating_per_movie_job(spark, base_dir):
+def avg_rating_per_movie_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean user rating per rated movie, 2 places, highest first. Reads ``movie_ratings``."""
     return avg_rating_per_movie(_t(spark, base_dir, "movie_ratings"))
 
 
-def watch_history_job(spark, base_dir):
+def watch_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct view of a catalog movie with its title and director, by user.
 
     Reads ``movie_views`` and ``movies``.
@@ -488,7 +488,7 @@ def watch_history_job(spark, base_dir):
     return watch_history(_t(spark, base_dir, "movie_views"), _t(spark, base_dir, "movies"))
 
 
-def cast_of_all_genres_job(spark, base_dir):
+def cast_of_all_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cast of movies that are both comedy and drama, genre case ignored.
 
     Reads ``movie_genres`` and ``movie_actors``.
@@ -498,7 +498,7 @@ def cast_of_all_genres_job(spark, base_dir):
     )
 
 
-def cast_of_all_genres_exact_job(spark, base_dir):
+def cast_of_all_genres_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cast of movies tagged exactly Comedy and Drama.
 
     Reads ``movie_genres`` and ``movie_actors``.
@@ -508,7 +508,7 @@ def cast_of_all_genres_exact_job(spark, base_dir):
     )
 
 
-def users_without_contract_job(spark, base_dir):
+def users_without_contract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users registered over 180 days before 2025-05-06 who never had a contract.
 
     Reads ``users`` and ``contracts``.
@@ -516,7 +516,7 @@ def users_without_contract_job(spark, base_dir):
     return users_without_contract(_t(spark, base_dir, "users"), _t(spark, base_dir, "contracts"))
 
 
-def most_commented_director_job(spark, base_dir):
+def most_commented_director_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Director with most non-empty comments per commented movie, 2 places.
 
     Reads ``movie_ratings``.
@@ -524,7 +524,7 @@ def most_commented_director_job(spark, base_dir):
     return most_commented_director(_t(spark, base_dir, "movie_ratings"), non_empty_only=True)
 
 
-def most_commented_director_all_job(spark, base_dir):
+def most_commented_director_all_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Director with most comments per rated movie, empty ones and zeros included, unrounded.
 
     Reads ``movie_ratings``.
@@ -532,7 +532,7 @@ def most_commented_director_all_job(spark, base_dir):
     return most_commented_director(_t(spark, base_dir, "movie_ratings"), non_empty_only=False)
 
 
-def top_rated_with_genres_job(spark, base_dir):
+def top_rated_with_genres_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five best-rated movies that have a genre, with their genre sets.
 
     Reads ``movies`` and ``movie_genres``.
@@ -540,7 +540,7 @@ def top_rated_with_genres_job(spark, base_dir):
     return top_rated_with_genres(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"))
 
 
-def top_rated_genre_rows_job(spark, base_dir):
+def top_rated_genre_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five best-rated movies, one row per genre (NULL when none).
 
     Reads ``movies`` and ``movie_genres``.
@@ -548,7 +548,7 @@ def top_rated_genre_rows_job(spark, base_dir):
     return top_rated_genre_rows(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"))
 
 
-def multi_genre_directors_job(spark, base_dir):
+def multi_genre_directors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Directors whose catalog movies span at least three genres.
 
     Reads ``movies`` and ``movie_genres``.
@@ -556,7 +556,7 @@ def multi_genre_directors_job(spark, base_dir):
     return multi_genre_directors(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"))
 
 
-def top_actor_per_movie_job(spark, base_dir):
+def top_actor_per_movie_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per viewed movie with a cast: first actor by name and the movie's views.
 
     Reads ``movie_views`` and ``movie_actors``.
@@ -564,12 +564,12 @@ def top_actor_per_movie_job(spark, base_dir):
     return top_actor_per_movie(_t(spark, base_dir, "movie_views"), _t(spark, base_dir, "movie_actors"))
 
 
-def top_viewers_job(spark, base_dir):
+def top_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five users with the most distinct views. Reads ``movie_views``."""
     return top_viewers(_t(spark, base_dir, "movie_views"))
 
 
-def avg_imdb_by_genre_job(spark, base_dir):
+def avg_imdb_by_genre_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean catalog rating per genre, 2 places, highest first.
 
     Reads ``movies`` and ``movie_genres``.
@@ -577,32 +577,32 @@ def avg_imdb_by_genre_job(spark, base_dir):
     return avg_imdb_by_genre(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"), 2, 5)
 
 
-def avg_imdb_by_genre_unrounded_job(spark, base_dir):
+def avg_imdb_by_genre_unrounded_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean catalog rating per genre at 5 places. Reads ``movies`` and ``movie_genres``."""
     return avg_imdb_by_genre(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movie_genres"), 5, 7)
 
 
-def top_keywords_job(spark, base_dir):
+def top_keywords_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten keywords attached to the most movies. Reads ``movie_keywords``."""
     return keyword_counts(_t(spark, base_dir, "movie_keywords"), k=10)
 
 
-def keyword_counts_job(spark, base_dir):
+def keyword_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies per keyword for every keyword, most frequent first. Reads ``movie_keywords``."""
     return keyword_counts(_t(spark, base_dir, "movie_keywords"))
 
 
-def expiring_contracts_job(spark, base_dir):
+def expiring_contracts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contracts ending from 2025-05-06 to 30 days later. Reads ``contracts``."""
     return expiring_contracts(_t(spark, base_dir, "contracts"))
 
 
-def multi_genre_movies_job(spark, base_dir):
+def multi_genre_movies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies with more than one genre and their genre sets. Reads ``movie_genres``."""
     return multi_genre_movies(_t(spark, base_dir, "movie_genres"))
 
 
-def genres_of_most_viewed_job(spark, base_dir):
+def genres_of_most_viewed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genres of the ten most viewed movies, chosen before genres are attached.
 
     Reads ``movie_views`` and ``movie_genres``.
@@ -610,7 +610,7 @@ def genres_of_most_viewed_job(spark, base_dir):
     return genres_of_most_viewed(_t(spark, base_dir, "movie_views"), _t(spark, base_dir, "movie_genres"))
 
 
-def multilingual_viewers_job(spark, base_dir):
+def multilingual_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who watched catalog movies in at least three languages.
 
     Reads ``movie_views`` and ``movies``.
@@ -618,7 +618,7 @@ def multilingual_viewers_job(spark, base_dir):
     return multilingual_viewers(_t(spark, base_dir, "movie_views"), _t(spark, base_dir, "movies"))
 
 
-def distinct_viewers_approx_job(spark, base_dir):
+def distinct_viewers_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct viewers per movie from HyperLogLog sketches. Reads ``movie_views``."""
     return distinct_viewers_approx(_t(spark, base_dir, "movie_views"))
 

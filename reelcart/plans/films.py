@@ -10,7 +10,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart.functions import parsing as P
@@ -114,7 +114,7 @@ def _report(spark, base_dir) -> DataFrame:
     return credit_report(read_table(spark, base_dir, "film_credits"), read_table(spark, base_dir, "film_scores"))
 
 
-def film_credit_report_job(spark, base_dir):
+def film_credit_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credits paired with scores of the same title and year, typed.
 
     Reads ``film_credits`` and ``film_scores``.
@@ -122,12 +122,12 @@ def film_credit_report_job(spark, base_dir):
     return _report(spark, base_dir)
 
 
-def best_film_per_year_job(spark, base_dir):
+def best_film_per_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest-rated credit row of each year. Reads ``film_credits`` and ``film_scores``."""
     return best_film_per_year(_report(spark, base_dir))
 
 
-def best_film_cast_job(spark, base_dir):
+def best_film_cast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best film of each year with its row's actor text split on commas.
 
     Reads ``film_credits`` and ``film_scores``.
@@ -135,7 +135,7 @@ def best_film_cast_job(spark, base_dir):
     return best_film_cast(_report(spark, base_dir))
 
 
-def best_film_full_cast_job(spark, base_dir):
+def best_film_full_cast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best film of each year with every actor credited on it.
 
     Reads ``film_credits`` and ``film_scores``.
@@ -143,7 +143,7 @@ def best_film_full_cast_job(spark, base_dir):
     return best_film_full_cast(_report(spark, base_dir))
 
 
-def top_costar_pairs_job(spark, base_dir):
+def top_costar_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three actor pairs sharing the most credit rows.
 
     Reads ``film_credits`` and ``film_scores``.
@@ -151,7 +151,7 @@ def top_costar_pairs_job(spark, base_dir):
     return top_costar_pairs(_report(spark, base_dir))
 
 
-def top_costar_pairs_normalized_job(spark, base_dir):
+def top_costar_pairs_normalized_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three actor pairs sharing the most films, names trimmed and deduplicated.
 
     Reads ``film_credits`` and ``film_scores``.

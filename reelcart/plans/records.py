@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart.functions.udfs import register_reverse_text, reversed_column
@@ -74,18 +74,18 @@ def reverse_names_sql(users: DataFrame) -> DataFrame:
     return spark.sql(f"SELECT nickname, first_name, {fn}(first_name) AS reversed_name FROM {view}")
 
 
-def staff_sales_cleaning_job(spark, base_dir):
+def staff_sales_cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staff records without mostly-empty rows, gaps filled. Reads ``staff_sales``."""
     return clean_staff_sales(read_table(spark, base_dir, "staff_sales"))
 
 
-def people_enrichment_job(spark, base_dir):
+def people_enrichment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Named people with birth year, years to retirement and an ordered id. Reads ``users``."""
     return people_with_id(read_table(spark, base_dir, "users")).select(
         "id", "nickname", "name", "age", "birth_year", "years_to_retirement"
     )
 
 
-def name_reverse_udf_job(spark, base_dir):
+def name_reverse_udf_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """First names reversed by the Python function, called from SQL. Reads ``users``."""
     return reverse_names_sql(read_table(spark, base_dir, "users"))

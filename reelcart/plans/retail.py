@@ -429,12 +429,12 @@ def _sales_of_year(spark, base_dir, year: int = 2019) -> DataFrame:
     return load_clean(_raw(spark, base_dir)).where(F.col("year") == year)
 
 
-def retail_typed_clean_job(spark, base_dir):
+def retail_typed_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strictly typed retail lines with city, state, month and year. Reads ``order_lines``."""
     return typed_clean(_raw(spark, base_dir))
 
 
-def retail_partitioned_load_job(spark, base_dir):
+def retail_partitioned_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the cleaned lines as a new year/month partitioned dataset and reads it back.
 
     Reads ``order_lines``.
@@ -443,7 +443,7 @@ def retail_partitioned_load_job(spark, base_dir):
     return read_sales(spark, result.path)
 
 
-def sales_year_roundtrip_job(spark, base_dir, year: int = 2019):
+def sales_year_roundtrip_job(spark: SparkSession, base_dir: str, year: int = 2019) -> DataFrame:
     """Writes the dataset, then reads one year's folders only (year dropped).
 
     Reads ``order_lines``.
@@ -452,33 +452,33 @@ def sales_year_roundtrip_job(spark, base_dir, year: int = 2019):
     return read_sales_year(spark, result.path, year)
 
 
-def partition_summary_job(spark, base_dir):
+def partition_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the dataset, then counts month partitions per year. Reads ``order_lines``."""
     result = load_partitioned(_raw(spark, base_dir), work_dir(spark, "retail-sales"))
     return partition_summary(read_sales(spark, result.path))
 
 
-def cleaning_audit_job(spark, base_dir):
+def cleaning_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines before and after the load's cleaning, in one pass. Reads ``order_lines``."""
     return cleaning_audit(_raw(spark, base_dir))
 
 
-def sample_order_dates_job(spark, base_dir):
+def sample_order_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten smallest distinct raw date texts of the January 2019 file. Reads ``order_lines``."""
     return sample_order_dates(_raw(spark, base_dir))
 
 
-def address_regex_job(spark, base_dir):
+def address_regex_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """City and state of each distinct address from its trailing pattern. Reads ``order_lines``."""
     return address_parts(_raw(spark, base_dir), "regex")
 
 
-def address_split_job(spark, base_dir):
+def address_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """City and state of each distinct address from its comma fields. Reads ``order_lines``."""
     return address_parts(_raw(spark, base_dir), "split")
 
 
-def retail_rejected_lines_job(spark, base_dir):
+def retail_rejected_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes typed clean lines and, beside them, every rejected line with its reason; returns the rejected lines.
 
     Reads ``order_lines``.
@@ -487,42 +487,42 @@ def retail_rejected_lines_job(spark, base_dir):
     return read_rejected(spark, result.rejected_path)
 
 
-def distinct_states_job(spark, base_dir):
+def distinct_states_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """States with 2019 sales. Reads ``order_lines``."""
     return distinct_states(_sales_of_year(spark, base_dir))
 
 
-def monthly_revenue_job(spark, base_dir):
+def monthly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """2019 revenue per month, exact decimal sums, in month order. Reads ``order_lines``."""
     return monthly_revenue(_sales_of_year(spark, base_dir))
 
 
-def top_cities_job(spark, base_dir):
+def top_cities_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten cities with the most 2019 units. Reads ``order_lines``."""
     return top_cities(_sales_of_year(spark, base_dir))
 
 
-def multi_item_orders_by_hour_job(spark, base_dir):
+def multi_item_orders_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour of day, 2019 orders with at least two lines in that hour. Reads ``order_lines``."""
     return multi_item_orders_by_hour(_sales_of_year(spark, base_dir))
 
 
-def baskets_in_state_job(spark, base_dir):
+def baskets_in_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """2019 New York orders with at least two distinct products. Reads ``order_lines``."""
     return baskets_in_state(_sales_of_year(spark, base_dir))
 
 
-def retail_statistics_report_job(spark, base_dir):
+def retail_statistics_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Well-formed lines with amount and Spanish month name. Reads ``order_lines``."""
     return statistics_lines(_raw(spark, base_dir))
 
 
-def retail_statistics_rejects_job(spark, base_dir):
+def retail_statistics_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete lines the statistics cleaner leaves out, with the reason. Reads ``order_lines``."""
     return statistics_rejects(_raw(spark, base_dir))
 
 
-def sales_summary_job(spark, base_dir):
+def sales_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of line amounts.
 
     Reads ``order_lines``.
@@ -530,27 +530,27 @@ def sales_summary_job(spark, base_dir):
     return sales_summary(statistics_lines(_raw(spark, base_dir)), exact=True)
 
 
-def sales_summary_approx_job(spark, base_dir):
+def sales_summary_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same summary with approximate quartiles from one pass. Reads ``order_lines``."""
     return sales_summary(statistics_lines(_raw(spark, base_dir)), exact=False)
 
 
-def months_by_revenue_job(spark, base_dir):
+def months_by_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per Spanish month name, all years merged, highest first. Reads ``order_lines``."""
     return months_by_revenue(statistics_lines(_raw(spark, base_dir)))
 
 
-def top_products_job(spark, base_dir):
+def top_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five products with the most units. Reads ``order_lines``."""
     return top_products(statistics_lines(_raw(spark, base_dir)))
 
 
-def sales_histogram_job(spark, base_dir):
+def sales_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line amounts in fifty equal-width bins, empty bins kept. Reads ``order_lines``."""
     return sales_histogram(statistics_lines(_raw(spark, base_dir)))
 
 
-def calendar_revenue_job(spark, base_dir):
+def calendar_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue for January to December, NULL for months without sales. Reads ``order_lines``."""
     return calendar_revenue(statistics_lines(_raw(spark, base_dir)))
 

@@ -96,14 +96,14 @@ def current_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_values(spark, output_dir, ["year", "month"], ["total"], REVENUE_SCHEMA)
 
 
-def retail_stream_ingest_job(spark, base_dir):
+def retail_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams the order-line files into a new partitioned dataset. Reads ``order_lines`` files."""
     folder = work_dir(spark, "retail-stream")
     run_retail_ingest(spark, base_dir, f"{folder}/sales", f"{folder}/checkpoint")
     return read_sales(spark, f"{folder}/sales")
 
 
-def monthly_revenue_stream_job(spark, base_dir):
+def monthly_revenue_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams the order-line files, keeping revenue per order year and month.
 
     Reads ``order_lines`` files.

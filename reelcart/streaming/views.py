@@ -93,7 +93,7 @@ def read_view_facts(spark: SparkSession, target_path: str) -> DataFrame:
     return facts.select(*schemas.VIEW_KEY)
 
 
-def views_per_user_stream_job(spark, base_dir):
+def views_per_user_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streams the view files, counting distinct views per user across batches.
 
     Reads ``movie_views`` files.
@@ -103,7 +103,7 @@ def views_per_user_stream_job(spark, base_dir):
     return current_views_per_user(spark, f"{folder}/counts")
 
 
-def views_dedup_merge_job(spark, base_dir):
+def views_dedup_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges the views into a new month-partitioned fact table, inserting only new keys.
 
     Reads ``movie_views``.
