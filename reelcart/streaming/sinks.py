@@ -60,19 +60,51 @@ def upsert_log_writer(path: str):
 
 
 def latest_values(
-    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: StructType
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: StructType,
+    snapshot_path: str | None = None,
 ) -> DataFrame:
     """Current row per key from an upsert log (the row of the latest batch).
 
     ``max_by`` aggregates partially before the shuffle, so a key updated in
-    every batch still costs one row per map task.
+    every batch still costs one row per map task. With ``snapshot_path`` (see
+    :func:`compact_upsert_log`) only the batches after the snapshot are read;
+    the batch folders it covers are skipped by partition pruning.
     """
     log_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     log = read_parquet_or_empty(spark, path, log_schema, [BATCH_COLUMN])
+    if snapshot_path is not None:
+        snapshot = spark.read.schema(log_schema).parquet(snapshot_path)
+        covered = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+        if covered is not None:
+            log = log.where(F.col(BATCH_COLUMN) > F.lit(covered))
+        log = log.unionByName(snapshot)
     latest = [F.max_by(v, BATCH_COLUMN).alias(v) for v in values]
     return log.groupBy(*keys).agg(*latest).select(*[f.name for f in schema.fields])
 
 
+def compact_upsert_log(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: StructType,
+    snapshot_path: str, previous_snapshot: str | None = None,
+) -> int | None:
+    """Write the current row of every key to a new snapshot folder.
+
+    Each row carries the last batch id the snapshot covers, so readers that
+    pass ``snapshot_path`` to :func:`latest_values` only read newer batches.
+    Nothing is deleted; older snapshots and batch folders stay where they
+    are. Returns the covered batch id (None for an empty log).
+    """
+    log_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    log = read_parquet_or_empty(spark, path, log_schema, [BATCH_COLUMN])
+    covered = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if previous_snapshot is not None:
+        before = spark.read.schema(log_schema).parquet(previous_snapshot).agg(F.max(BATCH_COLUMN)).first()[0]
+        covered = before if covered is None else max(covered, before)
+    current = latest_values(spark, path, keys, values, schema, previous_snapshot)
+    tagged = current.withColumn(BATCH_COLUMN, F.lit(covered).cast("bigint"))
+    tagged.write.mode("errorifexists").parquet(snapshot_path)
+    return covered
+
+
 def merge_insert_new(
     source: DataFrame, target_path: str, keys: Sequence[str], partition_col: str | None = None
 ) -> int:

@@ -17,6 +17,7 @@ from reelcart import schemas
 from reelcart.session import work_dir
 from reelcart.sources.tables import read_table
 from reelcart.streaming.sinks import (
+    compact_upsert_log,
     latest_values,
     merge_insert_new,
     prefer_rocksdb_state,
@@ -68,9 +69,19 @@ def run_views_per_user_stream(
     query.awaitTermination()
 
 
-def current_views_per_user(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Latest count per user written by :func:`run_views_per_user_stream`."""
-    return latest_values(spark, output_dir, ["user_nickname"], ["num_views"], VIEW_COUNTS_SCHEMA)
+def current_views_per_user(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Latest count per user written by :func:`run_views_per_user_stream`.
+
+    ``snapshot_dir`` is a folder written by :func:`compact_view_counts`.
+    """
+    return latest_values(spark, output_dir, ["user_nickname"], ["num_views"], VIEW_COUNTS_SCHEMA, snapshot_dir)
+
+
+def compact_view_counts(spark: SparkSession, output_dir: str, snapshot_dir: str,
+                        previous_snapshot: str | None = None) -> int | None:
+    """Snapshot the current counts so that later reads skip the batches it covers."""
+    return compact_upsert_log(spark, output_dir, ["user_nickname"], ["num_views"], VIEW_COUNTS_SCHEMA,
+                              snapshot_dir, previous_snapshot)
 
 
 VIEW_FACTS_SCHEMA = StructType(list(schemas.MOVIE_VIEWS.fields) + [StructField("view_month", DateType())])
