@@ -18,7 +18,12 @@ from reelcart import schemas
 from reelcart.operators.relational import exact_sum_as_double
 from reelcart.plans.retail import LOAD_CLEAN_SQL, load_clean, load_keep_condition, read_sales
 from reelcart.session import work_dir
-from reelcart.streaming.sinks import latest_values, prefer_rocksdb_state, upsert_log_writer
+from reelcart.streaming.sinks import (
+    compact_upsert_log,
+    latest_values,
+    prefer_rocksdb_state,
+    upsert_log_writer,
+)
 
 REVENUE_SCHEMA = StructType([
     StructField("year", IntegerType()),
@@ -92,8 +97,16 @@ def run_monthly_revenue_stream(
     query.awaitTermination()
 
 
-def current_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_values(spark, output_dir, ["year", "month"], ["total"], REVENUE_SCHEMA)
+def current_monthly_revenue(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Latest revenue per order year and month written by :func:`run_monthly_revenue_stream`."""
+    return latest_values(spark, output_dir, ["year", "month"], ["total"], REVENUE_SCHEMA, snapshot_dir)
+
+
+def compact_monthly_revenue(spark: SparkSession, output_dir: str, snapshot_dir: str,
+                            previous_snapshot: str | None = None) -> int | None:
+    """Snapshot the current totals so that later reads skip the batches it covers."""
+    return compact_upsert_log(spark, output_dir, ["year", "month"], ["total"], REVENUE_SCHEMA,
+                              snapshot_dir, previous_snapshot)
 
 
 def retail_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
