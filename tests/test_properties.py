@@ -79,3 +79,37 @@ number_texts = st.one_of(
 def test_number_parsers_agree_with_rules(spark, values):
     assert _spark_values(spark, values, P.int_or_null) == [int_text(v) for v in values]
     assert _spark_values(spark, values, P.decimal_text_to_double) == [decimal_text(v) for v in values]
+
+
+ADDRESS_RE = re.compile(r",\s([^,]+),\s([A-Z]{2}) \d{5}$", re.ASCII)
+
+
+def address_regex_rule(text):
+    m = ADDRESS_RE.search(text)
+    return (m.group(1), m.group(2)) if m else ("", "")
+
+
+def address_split_rule(text):
+    fields = text.split(",")
+    city = fields[1].strip(" ") if len(fields) > 1 else None
+    state = fields[2].strip(" ").split(" ")[0] if len(fields) > 2 else None
+    return city, state
+
+
+address_parts = st.lists(
+    st.one_of(st.sampled_from(["1 Oak St", " Albany", "  NY 12207", " NY 12207", " CA 9000", "Apt 2",
+                               " NY 12207-1234", "", " ", "\tTX 73301", " ny 12207", " San José"]),
+              st.text(alphabet="aZ ,0129\t", max_size=6)),
+    min_size=1, max_size=5,
+)
+addresses = address_parts.map(",".join)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(addresses, min_size=50, max_size=200))
+def test_address_parsers_agree_with_rules(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "a string")
+    city, state = P.address_city_state_regex("a")
+    assert [tuple(r) for r in df.select(city, state).collect()] == [address_regex_rule(v) for v in values]
+    city, state = P.address_city_state_split("a")
+    assert [tuple(r) for r in df.select(city, state).collect()] == [address_split_rule(v) for v in values]
