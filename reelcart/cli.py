@@ -24,6 +24,7 @@ JOB_MODULES = [catalog, retail, films, records, audits, view_stream, retail_stre
 
 
 def available_jobs() -> dict:
+    """Every ``*_job`` function of the plan and streaming modules, by job name."""
     jobs = {}
     for module in JOB_MODULES:
         for name in dir(module):
@@ -33,6 +34,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run one job and print or write its result."""
     parser = argparse.ArgumentParser(description="Run a reelcart job over a folder of Parquet tables.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet files")

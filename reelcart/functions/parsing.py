@@ -43,6 +43,7 @@ def int_or_null(c, allow_outer_spaces: bool = False) -> Column:
 
 
 def bigint_or_null(c) -> Column:
+    """Integer text to ``bigint``; anything else, or overflow, is NULL."""
     text = _col(c)
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def null_count(cols: Sequence[str]) -> Column:
+    """Number of NULLs among ``cols`` in each row."""
     return sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
 
 

@@ -47,6 +47,7 @@ def distinct_views(views: DataFrame) -> DataFrame:
 # --- counts and rankings -------------------------------------------------------------
 
 def movies_per_director(movies: DataFrame) -> DataFrame:
+    """Movies per director, most prolific first, ties by director."""
     return (
         movies.groupBy("director")
         .agg(F.count(F.lit(1)).alias("num_movies"))
@@ -79,6 +80,7 @@ ORDER BY num_views DESC, user_nickname
 
 
 def top_viewers(views: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` users with the most distinct views, ties by nickname."""
     per_user = count_distinct_by(views, ["user_nickname"], VIEW_KEY[1:], "num_views")
     return top_k(per_user, [F.desc("num_views"), F.asc("user_nickname")], k)
 

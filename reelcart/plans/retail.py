@@ -95,6 +95,7 @@ def typed_clean(raw: DataFrame) -> DataFrame:
 
 
 def load_keep_condition() -> F.Column:
+    """Lines the load keeps: an integer order id and the other five fields present."""
     return P.bigint_or_null("order_id").isNotNull() & _all_present(DATA_FIELDS[1:])
 
 
@@ -229,6 +230,7 @@ def typed_clean_with_quarantine(raw: DataFrame, path: str) -> QuarantineResult:
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected lines written by :func:`typed_clean_with_quarantine`."""
     return spark.read.schema(REJECTED_SCHEMA).parquet(path)
 
 
@@ -286,6 +288,7 @@ def load_partitioned(raw: DataFrame, path: str) -> LoadResult:
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned sales dataset with its declared schema."""
     return read_partitioned(spark, path, SALES_SCHEMA)
 
 
@@ -311,6 +314,7 @@ def yearly_reports(spark: SparkSession, path: str, year: int = 2019) -> dict[str
 # --- reports over cleaned sales -----------------------------------------------------------
 
 def distinct_states(sales: DataFrame) -> DataFrame:
+    """States with sales, the NULL state included."""
     return sales.select("state").distinct()
 
 
@@ -361,6 +365,7 @@ def partition_summary(sales: DataFrame) -> DataFrame:
 # --- statistics reports -------------------------------------------------------------------
 
 def sales_summary(lines: DataFrame, exact: bool = True) -> DataFrame:
+    """Summary statistics of the line amounts (exact or approximate quartiles)."""
     return summary_statistics(lines, "amount", exact=exact)
 
 
@@ -371,11 +376,13 @@ def months_by_revenue(lines: DataFrame) -> DataFrame:
 
 
 def top_products(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products with the most units, ties by product."""
     units = lines.groupBy("product").agg(exact_sum_as_double(F.col("quantity_ordered")).alias("units"))
     return top_k(units, [F.desc("units"), F.asc("product")], k)
 
 
 def sales_histogram(lines: DataFrame, bins: int = 50) -> DataFrame:
+    """Line amounts in ``bins`` equal-width bins."""
     return equal_width_histogram(lines, "amount", bins)
 
 

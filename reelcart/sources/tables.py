@@ -14,6 +14,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
+    """Several tables by name, each with its declared schema."""
     return {name: read_table(spark, base_dir, name) for name in names}
 
 

@@ -85,6 +85,7 @@ def run_monthly_revenue_stream(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
     glob: str = "order_lines*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
 ) -> None:
+    """Process every order-line file available now into the revenue log, then stop."""
     prefer_rocksdb_state(spark)
     updates = monthly_revenue_updates(order_line_stream(spark, source_dir, glob, max_files_per_batch, recursive))
     query = (

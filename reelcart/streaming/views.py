@@ -100,6 +100,7 @@ def merge_views(views: DataFrame, target_path: str) -> int:
 
 
 def read_view_facts(spark: SparkSession, target_path: str) -> DataFrame:
+    """The view fact table written by :func:`merge_views`."""
     facts = read_parquet_or_empty(spark, target_path, VIEW_FACTS_SCHEMA, ["view_month"])
     return facts.select(*schemas.VIEW_KEY)
 
