@@ -62,3 +62,29 @@ def with_ordered_id(df: DataFrame, order_col: str, id_col: str = "id") -> DataFr
     """
     ordered = df.orderBy(F.col(order_col).asc())
     return ordered.select(F.monotonically_increasing_id().alias(id_col), *df.columns)
+
+
+def with_dense_id(df: DataFrame, order_col: str, id_col: str = "id") -> DataFrame:
+    """Add ids 0, 1, 2, ... in the order of ``order_col`` (unique keys give a unique order).
+
+    The rows are sorted and written once as a reliable checkpoint, which fixes
+    what each partition holds. Rows per partition (one small row per
+    partition) give each partition its first id; a row's id is that offset
+    plus its position inside the partition. No task ever numbers more than
+    its own partition.
+    """
+    spark = df.sparkSession
+    ordered = df.orderBy(F.col(order_col).asc()).checkpoint(eager=True)
+    part = F.spark_partition_id()
+    sizes = sorted(
+        (r["_p"], r["_n"]) for r in ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    )
+    offsets, start = {}, 0
+    for p, n in sizes:
+        offsets[p] = start
+        start += n
+    first_id = F.element_at(
+        F.create_map(*[x for p, off in offsets.items() for x in (F.lit(p), F.lit(off).cast("bigint"))]), part
+    ) if offsets else F.lit(0).cast("bigint")
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    return ordered.select((first_id + position).alias(id_col), *df.columns)

@@ -37,3 +37,12 @@ def test_cleaning_helpers(spark):
     mean = spark.createDataFrame([(-1,), (-2,), (None,)], "x int")
     # Mean -1.5 rounds half away from zero to -2.
     assert [r.x for r in cleaning.fill_with_statistics(mean, {}, mean_rounded=["x"]).collect()][-1] == -2
+
+
+def test_dense_ids_follow_the_key_without_gaps(spark):
+    rows = [(f"k{i:05d}", i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, v int").repartition(9)
+    got = cleaning.with_dense_id(df, "key").collect()
+    by_key = sorted(got, key=lambda r: r.key)
+    assert [r.id for r in by_key] == list(range(3000))
+    assert cleaning.with_dense_id(df.where("v < 0"), "key").count() == 0
