@@ -43,15 +43,17 @@ FROM kept, st
 """
 
 
-def enrich_people(users: DataFrame) -> DataFrame:
+def enrich_people(
+    users: DataFrame, retirement_age: int = RETIREMENT_AGE, current_year: int = REFERENCE_YEAR
+) -> DataFrame:
     """Named people with birth year and years to retirement (may be negative)."""
     age = F.col("age")
     return users.where(F.col("first_name").isNotNull()).select(
         "nickname",
         F.col("first_name").alias("name"),
         age.alias("age"),
-        (F.lit(REFERENCE_YEAR) - age).alias("birth_year"),
-        (F.lit(RETIREMENT_AGE) - age).alias("years_to_retirement"),
+        (F.lit(current_year) - age).alias("birth_year"),
+        (F.lit(retirement_age) - age).alias("years_to_retirement"),
     )
 
 
