@@ -7,6 +7,7 @@ while the reports run and releases them afterwards.
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -73,8 +74,12 @@ def best_film_full_cast(report: DataFrame) -> DataFrame:
     return best.join(actors, FILM, "inner").select("year", "title", "rating", "actors")
 
 
-def _entries(report: DataFrame, normalize: bool) -> DataFrame:
-    tokens = report.select(*FILM, F.explode(F.split("actor", ",", -1)).alias("token"))
+def _entries(report: DataFrame, normalize: bool, sep: str | None = ",") -> DataFrame:
+    if sep is None:
+        tokens = report.select(*FILM, F.col("actor").alias("token"))
+    else:
+        pattern = re.escape(sep)
+        tokens = report.select(*FILM, F.explode(F.split("actor", pattern, -1)).alias("token"))
     if normalize:
         trimmed = F.regexp_replace("token", r"^\s+|\s+$", "")
         return (
@@ -86,16 +91,19 @@ def _entries(report: DataFrame, normalize: bool) -> DataFrame:
     return tokens.groupBy(*FILM, "token").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def top_costar_pairs(report: DataFrame, k: int = 3, normalize: bool = False) -> DataFrame:
+def top_costar_pairs(
+    report: DataFrame, k: int = 3, normalize: bool = False, sep: str | None = ","
+) -> DataFrame:
     """The ``k`` actor pairs that share the most film credits.
 
     Default: tokens as written, and every pair of entries scores, so repeated
     rows multiply (entries are counted per film and token first, and a pair
     scores the product of the two counts). ``normalize``: trimmed, non-empty,
-    distinct tokens per film, so a pair scores once per shared film. Only
-    actors that can still reach the top ``k`` are paired.
+    distinct tokens per film, so a pair scores once per shared film. ``sep``
+    is the text that separates names in one credit (``None``: no splitting).
+    Only actors that can still reach the top ``k`` are paired.
     """
-    entries = _entries(report, normalize)
+    entries = _entries(report, normalize, sep)
     best = top_pair_counts(entries, FILM, "token", "weight", k)
     return best.select(F.col("item1").alias("actor1"), F.col("item2").alias("actor2"), "count")
 

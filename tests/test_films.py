@@ -115,3 +115,9 @@ def test_pruned_top_pairs_equal_full_pair_counts(spark):
         expected = full.orderBy(F.desc("count"), "item1", "item2").limit(k).collect()
         got = top_pair_counts(entries, ["film"], "token", "weight", k, seed_items=seeds).collect()
         assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+
+
+def test_costar_pairs_without_splitting(spark):
+    pairs = films.top_costar_pairs(_report(spark), k=10, sep=None).collect()
+    tokens = {t for r in pairs for t in (r.actor1, r.actor2)}
+    assert "Doe, Jane" in tokens and "Doe" not in tokens
