@@ -33,6 +33,69 @@ def _range_filter(c: Column, lo, hi) -> Column:
     return cond
 
 
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """``(col, _n)``: each distinct non-NULL value with its number of rows."""
+    c = F.col(col)
+    return df.where(c.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def ranked_values(
+    counts: DataFrame,
+    col: str,
+    ranks: Sequence[int],
+    distinct: int | None = None,
+    local_limit: int = LOCAL_RANK_LIMIT,
+    fanout: int = RANGE_FANOUT,
+) -> dict[int, float]:
+    """Values at 0-based ``ranks`` from :func:`value_counts` output (cache it first).
+
+    ``distinct`` (the number of rows of ``counts``, when already known) saves
+    one count of the whole table.
+    """
+    c = F.col(col)
+    found: dict[int, float] = {}
+    pending = [(sorted(set(ranks)), None, None, 0, False, distinct)]
+    while pending:
+        wanted, lo, hi, base, stalled, size = pending.pop()
+        part = counts.where(_range_filter(c, lo, hi))
+        if size is None:
+            size = part.count()
+        # A range that splitting did not narrow is ranked directly, so the
+        # refinement always ends.
+        if stalled or size <= max(local_limit, 1):
+            w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ranked = part.withColumn("_cum", F.sum("_n").over(w))
+            picks = [
+                F.min(F.when(F.col("_cum") > F.lit(r - base), c)).alias(f"r{i}")
+                for i, r in enumerate(wanted)
+            ]
+            row = ranked.agg(*picks).first()
+            for i, r in enumerate(wanted):
+                found[r] = row[f"r{i}"]
+            continue
+        probs = [i / fanout for i in range(1, fanout)]
+        bounds = part.agg(F.approx_percentile(c, probs, 10_000)).first()[0]
+        bounds = sorted(set(bounds))
+        edges = F.array(*[F.lit(b) for b in bounds])
+        bucket = F.size(F.filter(edges, lambda e: e < c))
+        totals = {
+            r["_b"]: (r["_t"], r["_d"])
+            for r in part.groupBy(bucket.alias("_b"))
+            .agg(F.sum("_n").alias("_t"), F.count(F.lit(1)).alias("_d"))
+            .collect()
+        }
+        start = base
+        for b in range(len(bounds) + 1):
+            total, count = totals.get(b, (0, 0))
+            inside = [r for r in wanted if start <= r < start + total]
+            if inside:
+                b_lo = lo if b == 0 else bounds[b - 1]
+                b_hi = hi if b == len(bounds) else bounds[b]
+                pending.append((inside, b_lo, b_hi, start, (b_lo, b_hi) == (lo, hi), count))
+            start += total
+    return found
+
+
 def values_at_ranks(
     df: DataFrame,
     col: str,
@@ -42,69 +105,38 @@ def values_at_ranks(
 ) -> dict[int, float]:
     """Values at 0-based ``ranks`` of the non-NULL ``col`` in ascending order.
 
-    Repeated values count once per row. Only bounded data reaches the Spark driver:
-    one count per range and the selected values.
+    Repeated values count once per row. Only bounded data reaches the Spark
+    driver: one count per range and the selected values.
     """
-    c = F.col(col)
-    counts = df.where(c.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    found: dict[int, float] = {}
+    counts = value_counts(df, col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pending = [(sorted(set(ranks)), None, None, 0, False)]
-        while pending:
-            wanted, lo, hi, base, stalled = pending.pop()
-            part = counts.where(_range_filter(c, lo, hi))
-            # A range that splitting did not narrow is ranked directly, so the
-            # refinement always ends.
-            if stalled or part.count() <= max(local_limit, 1):
-                w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                ranked = part.withColumn("_cum", F.sum("_n").over(w))
-                picks = [
-                    F.min(F.when(F.col("_cum") > F.lit(r - base), c)).alias(f"r{i}")
-                    for i, r in enumerate(wanted)
-                ]
-                row = ranked.agg(*picks).first()
-                for i, r in enumerate(wanted):
-                    found[r] = row[f"r{i}"]
-                continue
-            probs = [i / fanout for i in range(1, fanout)]
-            bounds = part.agg(F.approx_percentile(c, probs, 10_000)).first()[0]
-            bounds = sorted(set(bounds))
-            edges = F.array(*[F.lit(b) for b in bounds])
-            bucket = F.size(F.filter(edges, lambda e: e < c))
-            totals = {
-                r["_b"]: r["_t"]
-                for r in part.groupBy(bucket.alias("_b")).agg(F.sum("_n").alias("_t")).collect()
-            }
-            start = base
-            for b in range(len(bounds) + 1):
-                total = totals.get(b, 0)
-                inside = [r for r in wanted if start <= r < start + total]
-                if inside:
-                    b_lo = lo if b == 0 else bounds[b - 1]
-                    b_hi = hi if b == len(bounds) else bounds[b]
-                    pending.append((inside, b_lo, b_hi, start, (b_lo, b_hi) == (lo, hi)))
-                start += total
+        return ranked_values(counts, col, ranks, None, local_limit, fanout)
     finally:
         counts.unpersist()
-    return found
+
+
+def _interpolated(values: dict[int, float], probs: Sequence[float], n: int) -> list[float | None]:
+    out = []
+    for q in probs:
+        pos = q * (n - 1)
+        lo_v, hi_v = values[math.floor(pos)], values[math.ceil(pos)]
+        out.append(lo_v + (hi_v - lo_v) * (pos - math.floor(pos)))
+    return out
+
+
+def _wanted_ranks(probs: Sequence[float], n: int) -> list[int]:
+    ranks = set()
+    for q in probs:
+        pos = q * (n - 1)
+        ranks.update({math.floor(pos), math.ceil(pos)})
+    return sorted(ranks)
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], n: int) -> list[float | None]:
     """Quantiles with linear interpolation at position ``q * (n - 1)`` (``n`` non-NULL rows)."""
     if n == 0:
         return [None for _ in probs]
-    positions = [q * (n - 1) for q in probs]
-    ranks = set()
-    for pos in positions:
-        ranks.update({math.floor(pos), math.ceil(pos)})
-    values = values_at_ranks(df, col, sorted(ranks))
-    out = []
-    for pos in positions:
-        lo_v, hi_v = values[math.floor(pos)], values[math.ceil(pos)]
-        frac = pos - math.floor(pos)
-        out.append(lo_v + (hi_v - lo_v) * frac)
-    return out
+    return _interpolated(values_at_ranks(df, col, _wanted_ranks(probs, n)), probs, n)
 
 
 def _moments(c: Column, extra=()) -> list:
@@ -125,11 +157,11 @@ def summary_statistics(
     """One row: count, mean, std, min, quartiles (p25, p50, p75 by default), max of ``col``.
 
     The mean is an exact decimal sum divided once; ``std`` is the sample
-    deviation (NULL for one value), from a second pass over the cached values
-    in the exact mode so that it does not depend on partitioning. Quartiles are exact (distributed
-    selection over the values, read once into a cached single column) or,
-    with ``exact=False``, values within ``1/accuracy`` of the rank from one
-    approximate pass.
+    deviation (NULL for one value). In the exact mode everything comes from
+    cached (value, count) pairs: one aggregation for count, mean and
+    extremes, one for the deviation (decimal sum, so independent of
+    partitioning) and exact quartiles by distributed selection. With
+    ``exact=False`` one pass gives quartiles within ``1/accuracy`` of the rank.
     """
     c = F.col(col)
     names = [f"p{int(round(q * 100))}" for q in probs]
@@ -140,19 +172,37 @@ def summary_statistics(
         return base.select(
             F.col("count").cast("bigint").alias("count"), "mean", "std", "min", *quant_cols, "max"
         )
-    values = df.select(c.cast("double").alias(col)).where(c.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = value_counts(df.select(c.cast("double").alias(col)), col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        m = values.agg(*_moments(c)).first()
-        std = m["std"]
-        if m["count"] > 1:
-            # Second pass over the cached values: squared deviations summed as
-            # decimals, so the deviation does not depend on partitioning.
-            squares = (c - F.lit(m["mean"])) * (c - F.lit(m["mean"]))
-            total = values.agg(exact_sum_as_double(squares).alias("ss")).first()["ss"]
-            std = math.sqrt(total / (m["count"] - 1))
-        qs = exact_quantiles(values, col, probs, m["count"])
+        v, n = F.col(col), F.col("_n")
+        # Exact weighted sum: decimal(13,0) * decimal(24,10) fits decimal(38,10).
+        weighted = n.try_cast("decimal(13,0)") * v.try_cast("decimal(24,10)")
+        total = F.try_sum(weighted)
+        fits = (F.count(weighted) == F.count(v)) & total.isNotNull()
+        rows = F.sum(n)
+        mean = F.when(fits, (total / rows.cast("decimal(20,0)")).cast("double")).otherwise(
+            F.sum(v * n) / rows
+        )
+        m = counts.agg(
+            rows.alias("count"), mean.alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.count(F.lit(1)).alias("distinct"),
+        ).first()
+        count = m["count"] or 0
+        std = None
+        if count > 1:
+            # Squared deviations weighted by their counts, summed as decimals,
+            # so the deviation does not depend on partitioning.
+            squares = (v - F.lit(m["mean"])) * (v - F.lit(m["mean"])) * n
+            total_sq = counts.agg(exact_sum_as_double(squares).alias("ss")).first()["ss"]
+            std = math.sqrt(total_sq / (count - 1))
+        if count:
+            ranks = ranked_values(counts, col, _wanted_ranks(probs, count), m["distinct"])
+            qs = _interpolated(ranks, probs, count)
+        else:
+            qs = [None for _ in probs]
     finally:
-        values.unpersist()
+        counts.unpersist()
+    m = {"count": count, "mean": m["mean"], "min": m["min"], "max": m["max"]}
     row = (m["count"], m["mean"], std, m["min"], *qs, m["max"])
     fields = ["count bigint", "mean double", "std double", "min double",
               *[f"{nm} double" for nm in names], "max double"]
