@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcart.session import ensure_checkpoint_dir
+
 
 def null_count(cols: Sequence[str]) -> Column:
     """Number of NULLs among ``cols`` in each row."""
@@ -73,7 +75,7 @@ def with_dense_id(df: DataFrame, order_col: str, id_col: str = "id") -> DataFram
     plus its position inside the partition. No task ever numbers more than
     its own partition.
     """
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(F.col(order_col).asc()).checkpoint(eager=True)
     part = F.spark_partition_id()
     sizes = sorted(

@@ -58,6 +58,20 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint folder.
+
+    A folder named only in the session configuration (set at runtime) is not
+    yet known to the SparkContext; this hands it over. Returns the folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = work_dir(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the session's shared checkpoint folder.
 

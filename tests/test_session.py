@@ -15,3 +15,10 @@ def test_build_session_keeps_an_existing_checkpoint_folder(spark, scratch):
     assert again.conf.get("spark.checkpoint.dir") == before
     assert again.conf.get("spark.sql.session.timeZone") == "UTC"
     assert again.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_checkpoint_folder_is_known_to_the_context(spark):
+    from reelcart.session import ensure_checkpoint_dir
+
+    folder = ensure_checkpoint_dir(spark)
+    assert folder and spark.sparkContext.getCheckpointDir() == folder
