@@ -18,6 +18,7 @@ from reelcart.session import work_dir
 from reelcart.sources.tables import read_table
 from reelcart.streaming.sinks import (
     compact_upsert_log,
+    ensure_table,
     latest_values,
     merge_insert_new,
     prefer_rocksdb_state,
@@ -134,3 +135,73 @@ GROUP BY user_nickname
 VIEWS_DEDUP_MERGE_SQL = """
 SELECT DISTINCT user_nickname, movie_title, movie_director, view_date FROM movie_views
 """
+
+
+SEEN_VIEWS_SCHEMA = StructType(
+    list(schemas.MOVIE_VIEWS.fields)
+    + [StructField("batch_id", LongType()), StructField("view_month", DateType())]
+)
+VIEW_DELTAS_SCHEMA = StructType([
+    StructField("user_nickname", StringType()),
+    StructField("new_views", LongType()),
+    StructField("batch_id", LongType()),
+])
+
+
+def _new_view_keys(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    spark = batch.sparkSession
+    keyed = batch.select(*schemas.VIEW_KEY).dropDuplicates(schemas.VIEW_KEY).withColumn(
+        "view_month", F.trunc("view_date", "month")
+    )
+    touched = [r[0] for r in keyed.select("view_month").distinct().collect()]
+    seen = spark.read.schema(SEEN_VIEWS_SCHEMA).parquet(seen_path)
+    # Keys written by an earlier attempt of this same batch do not count as
+    # seen, so a replayed batch finds the same new keys again.
+    earlier = seen.where(F.col("view_month").isin(touched) & (F.col("batch_id") < batch_id))
+    return keyed.join(
+        earlier.select(*schemas.VIEW_KEY, "view_month"), [*schemas.VIEW_KEY, "view_month"], "left_anti"
+    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def run_views_per_user_by_merge(
+    spark: SparkSession, source_dir: str, seen_path: str, deltas_path: str, checkpoint_dir: str,
+    glob: str = "movie_views*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
+) -> None:
+    """Distinct views per user from a stream, keeping seen keys in a table, not in state.
+
+    Each micro-batch finds its new view keys against a month-partitioned table
+    (reading only the months it touches), appends the number of new views per
+    user tagged with the batch id, then appends the new keys to the table.
+    The deltas are written first: until the key append commits, any
+    recomputation sees the table as it was before the batch. A replayed batch
+    recomputes the same keys and deltas; readers keep one delta per batch and
+    user. Nothing is held in streaming state.
+    """
+    ensure_table(spark, seen_path, SEEN_VIEWS_SCHEMA, ["view_month"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new_keys = _new_view_keys(batch, seen_path, batch_id).persist()
+        try:
+            deltas = new_keys.groupBy("user_nickname").agg(F.count(F.lit(1)).alias("new_views"))
+            deltas.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
+                deltas_path
+            )
+            new_keys.write.mode("append").partitionBy("view_month").parquet(seen_path)
+        finally:
+            new_keys.unpersist()
+
+    query = (
+        view_file_stream(spark, source_dir, glob, max_files_per_batch, recursive)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def views_per_user_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
+    """Current distinct views per user from the deltas of :func:`run_views_per_user_by_merge`."""
+    deltas = read_parquet_or_empty(spark, deltas_path, VIEW_DELTAS_SCHEMA)
+    per_batch = deltas.groupBy("batch_id", "user_nickname").agg(F.max("new_views").alias("new_views"))
+    return per_batch.groupBy("user_nickname").agg(F.sum("new_views").cast("bigint").alias("num_views"))
