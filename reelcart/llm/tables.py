@@ -1,9 +1,21 @@
-"""The tables of texts, stored as ``<base_dir>/<name>.parquet``."""
+"""The tables of texts, stored as ``<base_dir>/<name>.parquet``, and tables written on the way."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcart.session import work_dir
+
 
 def read_texts(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new folder of the session's shared work folder and read it back.
+
+    Later steps then start from the files, also after executors were lost.
+    """
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
