@@ -23,6 +23,8 @@ BANDS = HASHES // BAND_ROWS
 BITS = 2
 #: Estimates may be this far below the threshold before a pair is given up (four standard deviations).
 MARGIN = 0.17
+#: Documents on either side of one block of comparisons.
+BLOCK = 512
 
 _U64 = np.uint64
 _FACTORS = np.random.default_rng(10).integers(1, 1 << 62, HASHES, dtype=_U64) * _U64(2) + _U64(1)
@@ -94,6 +96,12 @@ def _sketch(size: int):
     return run
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of their union."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _similar(size: int, percent: int):
     """Keep the pairs ``a, b, text_a, text_b`` whose full sets are similar enough."""
 
@@ -105,12 +113,54 @@ def _similar(size: int, percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(sets(batch.column(2)), sets(batch.column(3))):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
+                keep.append(similar(a, b, percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
+def _links_between(size: int, percent: int):
+    """Compare the members apart from a band's main component with others, if their components differ."""
+
+    def compare(group: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        apart = rows["apart"].to_numpy()
+        a, b = np.flatnonzero(apart), np.flatnonzero(~apart)
+        component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        n = rows["n_shingles"].to_numpy()
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        agree = np.full((len(a), len(b)), HASHES, dtype=np.int64)
+        for name in _SIGNATURE:
+            bits = rows[name].to_numpy().view(_U64)
+            bits = bits[a, None] ^ bits[b]
+            agree -= np.bitwise_count((bits | bits >> _U64(1)) & _U64(0x5555555555555555))
+        chance = 1 / (1 << BITS)
+        likely = (agree / HASHES - chance) / (1 - chance) >= percent / 100 - MARGIN
+        likely &= component[a, None] != component[b]
+        likely &= 100 * np.minimum(n[a, None], n[b]) >= percent * np.maximum(n[a, None], n[b])
+        for keys in bands.T:
+            if keys[0] == group[0].as_py():
+                break
+            likely &= keys[a, None] != keys[b]  # these met in an earlier band
+        i, j = np.nonzero(likely)
+        best = np.argsort(-agree[i, j], kind="stable")
+        sets = [s for _, h, starts in shingle_sets(rows["text"].combine_chunks(), size) for s in np.split(h, starts[1:])] if len(i) else []
+        joined, links = list(range(len(rows))), []
+
+        def top(x: int) -> int:
+            while joined[x] != x:
+                joined[x] = x = joined[joined[x]]
+            return x
+
+        for x, y in zip(a[i[best]].tolist(), b[j[best]].tolist()):
+            one, other = top(component[x]), top(component[y])
+            if one != other and similar(sets[x], sets[y], percent):
+                joined[one] = other
+                links.append((x, y))
+        x, y = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": rows["id"].take(pa.array(x)), "b": rows["id"].take(pa.array(y))})
+    return compare
+
+
 def estimated_similarity(left: str, right: str) -> Column:
     """Similarity from the low bits that agree, less those that agree by chance."""
     differ = []
@@ -134,10 +184,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     2. Classes that agree in a band are candidates. Each is first compared
        with the first class of its band, not with all, so a large group costs
        one comparison per member and band at most.
-    3. Where a band still holds several components, members outside the first
-       one's component are compared with the members of other components:
-       first the best estimate for each component, then every pair that the
-       estimate leaves possible. So no link between components is lost.
+    3. Where a band still holds several components, the members outside the
+       first one's component are compared with all members of the band, in
+       blocks of bounded size. Pairs that the estimate leaves possible are
+       checked inside the task and only links that join components are
+       written, so none between components is lost and no pairs are listed.
 
     Every link is confirmed on the full sets of the two texts.
     """
@@ -153,7 +204,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     classes = stored(classes, "classes")
     banded = classes.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(banded.join(shared, "band"), "bands")
+    # Written out, so that adaptive execution can split the join where one band holds many classes.
+    members = stored(banded.join(stored(shared, "heads"), "band"), "bands")
 
     suspects = stored(texts.join(members.select("id").distinct(), "id", "left_semi"), "suspects")
 
@@ -173,22 +225,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     heads = sign(sign(heads, "a", "p"), "b", "q").where(estimated_similarity("p", "q") >= possible)
     links = confirmed(heads)
 
-    for only_best in (True, False):
-        found = connected_components(links)
-        at = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        at = stored(at, "placed")
-        main = at.where(F.col("id") == F.col("head")).select("band", F.col("component").alias("main"))
-        apart = at.join(main, "band").where("component <> main")
-        mixed = at.join(apart.select("band").distinct(), "band", "left_semi")
-        p = sign(apart.select(F.col("id").alias("a"), F.col("component").alias("from"), "band"), "a", "p")
-        q = sign(mixed.select(F.col("id").alias("b"), F.col("component").alias("to"), "band"), "b", "q")
-        similarity = estimated_similarity("p", "q")
-        pairs = p.join(q, (p["band"] == q["band"]) & (F.col("from") != F.col("to")) & (similarity >= possible))
-        pairs = pairs.select("a", "b", "to", similarity.alias("similarity"))
-        if only_best:
-            pairs = pairs.groupBy("a", "to").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = links.unionByName(confirmed(pairs))
+    at = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    at = stored(at, "placed")
+    main = at.where("id = head").select("band", F.col("component").alias("main"))
+    apart = F.col("component") != F.col("main")
+    mixed = at.join(main, "band").withColumn("apart", apart)
+    blocks = mixed.groupBy("band").agg(
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"))
+    mixed = mixed.join(blocks.where("rows > 0"), "band")
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = mixed.where("apart").select("id", "component", "band", F.lit(True).alias("apart"), place("rows").alias("row"), every("columns").alias("column"))
+    sides = sides.unionByName(mixed.select(
+        "id", "component", "band", F.lit(False).alias("apart"), place("columns").alias("column"), every("rows").alias("row")))
+    full = suspects.join(classes.select(F.col("first").alias("id"), "n_shingles", *_SIGNATURE, "bands"), "id")
+    links = links.unionByName(stored(sides.join(full, "id").groupBy("band", "row", "column").applyInArrow(
+        _links_between(shingle_words, percent), f"a {key}, b {key}"), "links"))
 
     found = connected_components(links)
     places = classes.select(*same, "first").join(found.withColumnRenamed("id", "first"), "first", "left")
