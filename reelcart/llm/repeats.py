@@ -244,7 +244,8 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, mark: int = MARK, c
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     stretches = stored(texts.mapInArrow(
         _stretches(length, mark), f"id {key}, place bigint, first bigint, last bigint, mark bigint"), "stretches")
-    shared = stretches.groupBy("mark").count().where("count > 1").select("mark")
+    # Written out, so that adaptive execution can split the join where one mark holds many stretches.
+    shared = stored(stretches.groupBy("mark").count().where("count > 1").select("mark"), "marks")
     open_stretches = stretches.join(shared, "mark").groupBy("id").agg(F.collect_list(F.struct("place", "first", "last")).alias("parts"))
     suspects = stored(texts.join(open_stretches, "id"), "suspects")
     cells = stored(suspects.mapInArrow(
