@@ -624,3 +624,43 @@ def distinct_viewers_approx_job(spark: SparkSession, base_dir: str) -> DataFrame
     """Estimated distinct viewers per movie from HyperLogLog sketches. Reads ``movie_views``."""
     return distinct_viewers_approx(_t(spark, base_dir, "movie_views"))
 
+
+def subscriber_churn(contracts: DataFrame, as_of: str = "2025-05-06") -> DataFrame:
+    """Per calendar month up to ``as_of``: users with a valid contract, and who joined or left since the month before.
+
+    Each contract becomes one row per month it touches; a user's repeated
+    months collapse before the month before is looked up.
+    """
+    last = F.trunc(F.lit(as_of).cast("date"), "month")
+    first = F.trunc("start_date", "month")
+    end = F.least(F.trunc(F.coalesce("end_date", last), "month"), last)
+    valid = contracts.where((F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))) & (first <= last))
+    every = lambda a, b: F.explode(F.sequence(a, b, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    months = valid.select("user_nickname", every(first, end)).distinct()
+    # One row where a user is subscribed, and one for the month after: together they tell who stays, joins or leaves.
+    marks = months.select("user_nickname", "month", F.lit(1).alias("now"), F.lit(0).alias("before")).unionByName(
+        months.select("user_nickname", F.add_months("month", 1).alias("month"), F.lit(0).alias("now"), F.lit(1).alias("before")))
+    users = marks.groupBy("user_nickname", "month").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    counts = users.groupBy("month").agg(
+        F.sum("now").alias("subscribers"), F.count_if(F.col("now") > F.col("before")).alias("joined"), F.count_if(F.col("now") < F.col("before")).alias("lost"))
+    calendar = valid.agg(F.min(first).alias("first")).where("first IS NOT NULL").select(every(F.col("first"), last))
+    return calendar.join(counts, "month", "left").select(
+        "month", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("subscribers", "joined", "lost")))
+
+
+def subscriber_churn_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly subscribers, and who joined and left. Reads ``contracts``."""
+    return subscriber_churn(read_table(spark, base_dir, "contracts"))
+
+
+SUBSCRIBER_CHURN_SQL = """
+WITH c AS (SELECT user_nickname, start_date AS s, least(coalesce(end_date, DATE '2025-05-31'), DATE '2025-05-31') AS e
+           FROM contracts WHERE end_date IS NULL OR end_date >= start_date),
+m AS (SELECT CAST(unnest(generate_series((SELECT date_trunc('month', min(s)) FROM c), TIMESTAMP '2025-05-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+a AS (SELECT DISTINCT month, user_nickname FROM m JOIN c ON s <= last_day(month) AND e >= month),
+b AS (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, user_nickname FROM a)
+SELECT month, (SELECT count(*) FROM a WHERE a.month = m.month) AS subscribers,
+  (SELECT count(*) FROM a WHERE a.month = m.month AND (month, user_nickname) NOT IN (SELECT (month, user_nickname) FROM b)) AS joined,
+  (SELECT count(*) FROM b WHERE b.month = m.month AND (month, user_nickname) NOT IN (SELECT (month, user_nickname) FROM a)) AS lost
+FROM m
+"""

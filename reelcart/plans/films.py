@@ -37,7 +37,16 @@ def credit_report(credits: DataFrame, scores: DataFrame) -> DataFrame:
     Year must be integer text and rating plain decimal text; pairs without
     either, or with a NULL or empty actor, are dropped. Repeats stay.
     """
-    joined = credits.join(scores, FILM, "inner")
+    return typed_report(joined_credits(credits, scores))
+
+
+def joined_credits(credits: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every credit with every score of the same title and year texts."""
+    return credits.join(scores, FILM, "inner")
+
+
+def typed_report(joined: DataFrame) -> DataFrame:
+    """Joined rows with usable year, rating and actor."""
     typed = joined.select(
         "title",
         P.int_or_null("year").alias("year"),
@@ -109,15 +118,31 @@ def top_costar_pairs(
 
 
 def film_reports(credits: DataFrame, scores: DataFrame) -> dict[str, list]:
-    """Run the three film reports over one cached join and return their rows."""
-    with persisted(credit_report(credits, scores)) as report:
+    """Run the film reports over one cached join and return their rows and its row count."""
+    with persisted(joined_credits(credits, scores)) as joined:
+        report = typed_report(joined)
         return {
+            "joined": joined.count(),
             "best_film_per_year": best_film_per_year(report).collect(),
             "best_film_cast": best_film_cast(report).collect(),
             "top_costar_pairs": top_costar_pairs(report).collect(),
         }
 
 
+def film_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All film reports over one kept join, as one table with a few rows a year.
+
+    Reads ``film_credits`` and ``film_scores``.
+    """
+    found = film_reports(read_table(spark, base_dir, "film_credits"), read_table(spark, base_dir, "film_scores"))
+    cast = {r.year: r.actors for r in found["best_film_cast"]}
+    rows = [("joined", None, None, None, None, None, None, found["joined"])]
+    rows += [("best_film", r.year, r.title, r.rating, r.actor, None, cast[r.year], None) for r in found["best_film_per_year"]]
+    rows += [("costars", None, None, None, r.actor1, r.actor2, None, r["count"]) for r in found["top_costar_pairs"]]
+    return spark.createDataFrame(rows, "report string, year int, title string, rating double, actor string,"
+                                       " costar string, actors array<string>, count bigint")
+
+
 def _report(spark, base_dir) -> DataFrame:
     return credit_report(read_table(spark, base_dir, "film_credits"), read_table(spark, base_dir, "film_scores"))
 

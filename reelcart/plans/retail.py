@@ -16,6 +16,7 @@ Money totals are summed as decimals so they do not depend on partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,7 +36,7 @@ from reelcart.operators.observed import observed_counts
 from reelcart.operators.relational import exact_sum_as_double, order_bounded, top_k
 from reelcart.operators.stats import equal_width_histogram, summary_statistics
 from reelcart.session import work_dir
-from reelcart.sources.files import read_partitioned, write_partitioned
+from reelcart.sources.files import current_dataset, read_partitioned, replace_dataset
 from reelcart.sources.tables import read_table
 
 DATA_FIELDS = ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
@@ -199,6 +200,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 REJECT_REASONS = ["blank", "header", "missing_field", "bad_quantity", "bad_price", "bad_date"]
 
+YEARLY_REPORTS_SCHEMA = "report string, label string, value double, products array<string>"
 REJECTED_SCHEMA = StructType(
     [StructField(c, StringType()) for c in ["source_file", *DATA_FIELDS, "reason"]]
 )
@@ -269,8 +271,10 @@ class LoadResult:
     rows_after: int
 
 
-def load_partitioned(raw: DataFrame, path: str) -> LoadResult:
-    """Clean all lines and write them as a new Parquet dataset at ``path``, by year then month.
+def load_partitioned(raw: DataFrame, root: str) -> LoadResult:
+    """Clean all lines and make them the content of the dataset at ``root``, by year then month.
+
+    What an earlier load stored there is replaced.
 
     Lines whose date does not parse land under the NULL year and month. The
     line counts before and after cleaning are observed during the write, so
@@ -282,7 +286,7 @@ def load_partitioned(raw: DataFrame, path: str) -> LoadResult:
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(load_keep_condition()).alias("rows_after"),
     )
-    write_partitioned(load_clean(observed), path, ["year", "month"])
+    path = replace_dataset(load_clean(observed), root, ["year", "month"])
     counts = observed_counts(audit, ["rows_before", "rows_after"])
     return LoadResult(path, counts["rows_before"], counts["rows_after"])
 
@@ -311,6 +315,25 @@ def yearly_reports(spark: SparkSession, path: str, year: int = 2019) -> dict[str
     }
 
 
+def yearly_report_rows(spark: SparkSession, path: str, year: int = 2019) -> DataFrame:
+    """All yearly reports as one table of ``report, label, value, products``; empty when the year is absent."""
+    found = yearly_reports(spark, path, year)
+    if found is None:
+        return spark.createDataFrame([], YEARLY_REPORTS_SCHEMA)
+    products = F.lit(None).cast("array<string>")
+    shape = {
+        "states": (found["distinct_states"], "state", F.lit(None), products),
+        "months": (found["monthly_revenue"], "month", F.col("total"), products),
+        "cities": (found["top_cities"], "city", F.col("units"), products),
+        "hours": (found["multi_item_orders_by_hour"], "hour", F.col("num_orders"), products),
+        "baskets": (found["baskets_in_state"], "order_id", F.size("products"), F.col("products")),
+    }
+    parts = [rows.select(F.lit(name).alias("report"), F.col(label).cast("string").alias("label"),
+                         value.cast("double").alias("value"), products.alias("products"))
+             for name, (rows, label, value, products) in shape.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- reports over cleaned sales -----------------------------------------------------------
 
 def distinct_states(sales: DataFrame) -> DataFrame:
@@ -426,6 +449,27 @@ def statistics_reports(raw: DataFrame) -> dict[str, list]:
         lines.unpersist()
 
 
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """How often two products are in one order, and how strongly one suggests the other.
+
+    Baskets are the distinct products of each order. Orders with the same set
+    are counted once with their number, so pairs are formed per kind of basket
+    and not per order.
+    """
+    baskets = sales.groupBy("order_id").agg(F.array_sort(F.collect_set("product")).alias("products"))
+    kinds = baskets.groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    per_product = kinds.select(F.explode("products").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("n"))
+    pairs = kinds.select("n", "products", F.explode("products").alias("product")).select(
+        "n", "product", F.explode("products").alias("other_product")).where("product <> other_product")
+    together = pairs.groupBy("product", "other_product").agg(F.sum("n").alias("num_orders"))
+    other = per_product.select(F.col("product").alias("other_product"), F.col("n").alias("others"))
+    total = kinds.agg(F.sum("n").alias("total"))
+    confidence = F.col("num_orders") / F.col("n")
+    return together.join(per_product, "product").join(other, "other_product").select(
+        "product", "other_product", "num_orders", confidence.alias("confidence"),
+        (confidence / (F.col("others") / total.scalar())).alias("lift"))
+
+
 # --- jobs over a table folder ------------------------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -460,9 +504,39 @@ def sales_year_roundtrip_job(spark: SparkSession, base_dir: str, year: int = 201
 
 
 def partition_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the dataset, then counts month partitions per year. Reads ``order_lines``."""
-    result = load_partitioned(_raw(spark, base_dir), work_dir(spark, "retail-sales"))
-    return partition_summary(read_sales(spark, result.path))
+    """Month partitions per year that the dataset has, from the cleaned lines. Reads ``order_lines``."""
+    return partition_summary(load_clean(_raw(spark, base_dir)))
+
+
+def partition_summary_from_dataset_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month partitions per year of the stored dataset, without cleaning lines again. Reads ``order_lines``."""
+    root = work_dir(spark, "retail-sales")
+    load_partitioned(_raw(spark, base_dir), root)
+    return partition_summary(read_sales(spark, current_dataset(spark, root)))
+
+
+def retail_yearly_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads all lines, reads 2019 back from the dataset and reports on it. Reads ``order_lines``."""
+    root = work_dir(spark, "retail-sales")
+    load_partitioned(_raw(spark, base_dir), root)
+    return yearly_report_rows(spark, current_dataset(spark, root))
+
+
+def products_bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products of the same order, with confidence and lift. Reads ``order_lines``."""
+    return products_bought_together(load_clean(_raw(spark, base_dir)))
+
+
+def statistics_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All statistics reports over one kept set of lines, as one small table. Reads ``order_lines``."""
+    found = statistics_reports(_raw(spark, base_dir))
+    rows = [("summary", k, float(v), None, None) for k, v in found["sales_summary"][0].asDict().items()]
+    rows += [("months", r.month_name, r.total, None, None) for r in found["months_by_revenue"]]
+    rows += [("products", r.product, float(r.units), None, None) for r in found["top_products"]]
+    rows += [("histogram", str(r.bin), float(r["count"]), r.lo, r.hi) for r in found["sales_histogram"]]
+    rows += [("calendar", r.month_name, r.total, None, None) for r in found["calendar_revenue"]]
+    rows.append(("rejected", "lines", float(sum(found["rejected_per_reason"].values())), None, None))
+    return spark.createDataFrame(rows, "report string, label string, value double, lo double, hi double")
 
 
 def cleaning_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -779,3 +853,15 @@ SELECT source_file, order_id, product, quantity_ordered, price_each, order_date,
   CASE WHEN q IS NULL THEN 'bad_quantity' WHEN pr IS NULL THEN 'bad_price' ELSE 'bad_date' END AS reason
 FROM p WHERE q IS NULL OR pr IS NULL OR ts IS NULL
 """
+
+PARTITION_SUMMARY_FROM_DATASET_SQL = PARTITION_SUMMARY_SQL
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product FROM ({LOAD_CLEAN_SQL})),
+n AS (SELECT product, count(*) AS n FROM b GROUP BY product)
+SELECT x.product, y.product AS other_product, count(*) AS num_orders, count(*) / any_value(p.n) AS confidence,
+  count(*) / any_value(p.n) / (any_value(q.n) / (SELECT count(DISTINCT order_id) FROM b)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product <> y.product
+JOIN n p ON p.product = x.product JOIN n q ON q.product = y.product
+GROUP BY x.product, y.product
+"""

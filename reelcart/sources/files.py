@@ -7,6 +7,8 @@ Fields that do not parse are read as NULL (``PERMISSIVE`` mode).
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +146,27 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
+def replace_dataset(df: DataFrame, root: str, by: Sequence[str]) -> str:
+    """Make ``df`` the content of the dataset at ``root`` and return the folder that holds it.
+
+    Each version gets a folder of its own, and a small table names the latest.
+    Readers see the old version until the new one is complete, and nothing of
+    it afterwards; old folders are left to the retention policy of the store.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    path = f"{root}/version-{uuid.uuid4().hex}"
+    write_partitioned(df, path, by)
+    latest = spark.createDataFrame([(time.time_ns(), path)], "written_at bigint, path string")
+    latest.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return path
+
+
+def current_dataset(spark: SparkSession, root: str) -> str:
+    """The folder of the latest version written by :func:`replace_dataset`."""
+    versions = spark.read.schema("written_at bigint, path string").parquet(f"{root.rstrip('/')}/versions")
+    return versions.agg(F.max_by("path", "written_at")).first()[0]
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset with its declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)
@@ -156,5 +179,5 @@ def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
 
 __all__ = [
     "normalize_column_names", "read_csv", "read_csv_inferred", "stack_tables", "read_tsv", "read_retail_csv", "read_json_records",
-    "read_staff_csv", "write_partitioned", "read_partitioned", "inline_rows",
+    "read_staff_csv", "write_partitioned", "replace_dataset", "current_dataset", "read_partitioned", "inline_rows",
 ]

@@ -19,7 +19,9 @@ from reelcart.operators.relational import exact_sum_as_double
 from reelcart.plans.retail import LOAD_CLEAN_SQL, load_clean, load_keep_condition, read_sales
 from reelcart.session import work_dir
 from reelcart.streaming.sinks import (
+    BatchCounts,
     compact_upsert_log,
+    file_stream,
     latest_values,
     prefer_rocksdb_state,
     upsert_log_writer,
@@ -32,46 +34,40 @@ REVENUE_SCHEMA = StructType([
 ])
 
 
-def order_line_stream(spark: SparkSession, source_dir: str, glob: str = "order_lines*.parquet",
-                      max_files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
+def order_line_stream(spark: SparkSession, source_dir: str, glob: str = "order_lines.parquet*",
+                      max_bytes_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
     """Raw order-line files as they arrive, with the declared all-text schema."""
-    return (
-        spark.readStream.schema(schemas.ORDER_LINES)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .option("recursiveFileLookup", recursive)
-        .parquet(source_dir)
-    )
+    return file_stream(spark, schemas.ORDER_LINES, source_dir, glob, max_bytes_per_batch, recursive)
 
 
 def run_retail_ingest(
     spark: SparkSession, source_dir: str, dataset_dir: str, checkpoint_dir: str,
-    glob: str = "order_lines*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
+    glob: str = "order_lines.parquet*", max_bytes_per_batch: int | None = None, recursive: bool = False,
+    counts_dir: str | None = None,
 ) -> list[dict]:
-    """Append the cleaned lines of every file available now; return per-batch line counts."""
-    raw = order_line_stream(spark, source_dir, glob, max_files_per_batch, recursive)
+    """Append the cleaned lines of every file available now; return the line counts of every batch so far.
+
+    The counts are kept in ``counts_dir``, by default beside the dataset, one row per batch.
+    """
+    counts = BatchCounts(spark, counts_dir or f"{dataset_dir.rstrip('/')}-batches", "cleaning", ["rows_before", "rows_after"])
+    raw = order_line_stream(spark, source_dir, glob, max_bytes_per_batch, recursive)
     counted = raw.observe(
         "cleaning",
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(load_keep_condition()).alias("rows_after"),
     )
-    query = (
-        load_clean(counted).writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("year", "month")
-        .option("path", dataset_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    counts = []
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get("cleaning")
-        if metrics is not None:
-            values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            counts.append({"batch_id": progress["batchId"], **values})
-    return counts
+    with counts.listening():
+        query = (
+            load_clean(counted).writeStream.format("parquet")
+            .outputMode("append")
+            .partitionBy("year", "month")
+            .option("path", dataset_dir)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    return counts.rows()
 
 
 def monthly_revenue_updates(raw: DataFrame) -> DataFrame:
@@ -83,11 +79,11 @@ def monthly_revenue_updates(raw: DataFrame) -> DataFrame:
 
 def run_monthly_revenue_stream(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-    glob: str = "order_lines*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
+    glob: str = "order_lines.parquet*", max_bytes_per_batch: int | None = None, recursive: bool = False,
 ) -> None:
     """Process every order-line file available now into the revenue log, then stop."""
     prefer_rocksdb_state(spark)
-    updates = monthly_revenue_updates(order_line_stream(spark, source_dir, glob, max_files_per_batch, recursive))
+    updates = monthly_revenue_updates(order_line_stream(spark, source_dir, glob, max_bytes_per_batch, recursive))
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(upsert_log_writer(output_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelcart.operators.observed import observed_counts
@@ -23,6 +26,61 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
+def file_stream(spark: SparkSession, schema: StructType, source_dir: str, glob: str,
+                max_bytes_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
+    """Parquet files as they appear at ``<source_dir>/<glob>``, each match a file or a folder of part files.
+
+    With ``recursive``, the folder is searched at any depth for files named
+    like ``glob``. A batch takes all files there are, or about
+    ``max_bytes_per_batch`` bytes of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if recursive:
+        return reader.option("recursiveFileLookup", True).option("pathGlobFilter", glob).parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
+
+
+class BatchCounts(StreamingQueryListener):
+    """Stores what a stream observes under ``name``, one row per batch, as batches end."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str, columns: Sequence[str]):
+        self.spark, self.path, self.name, self.columns = spark, path, name, list(columns)
+        self.schema = StructType([StructField(c, LongType()) for c in (BATCH_COLUMN, *columns)])
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        counts = event.progress.observedMetrics.get(self.name)
+        if counts is not None and event.progress.numInputRows:
+            row = (event.progress.batchId, *(counts[c] for c in self.columns))
+            self.spark.createDataFrame([row], self.schema).coalesce(1).write.mode("append").parquet(self.path)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+    @contextmanager
+    def listening(self) -> Iterator[None]:
+        """Store the counts of the one query run inside the block, all of them before it ends."""
+        self.spark.streams.addListener(self)
+        try:
+            yield
+            self.ended.wait(60)
+        finally:
+            self.spark.streams.removeListener(self)
+
+    def rows(self) -> list[dict]:
+        """The counts of every batch, those of earlier runs included."""
+        stored = read_parquet_or_empty(self.spark, self.path, self.schema)
+        return [r.asDict() for r in stored.dropDuplicates([BATCH_COLUMN]).orderBy(BATCH_COLUMN).toLocalIterator()]
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType,
                  partition_by: Sequence[str] = ()) -> None:
     """Create an empty Parquet table at ``path`` unless something is already there.
@@ -120,14 +178,17 @@ def merge_insert_new(
     of touched partition values is small and bounded by the time span.
     """
     spark = source.sparkSession
-    key_cols = list(keys) + ([partition_col] if partition_col else [])
     candidates = source.dropDuplicates(list(keys))
     partitions = [partition_col] if partition_col else []
-    existing = read_parquet_or_empty(spark, target_path, source.schema, partitions).select(*key_cols)
+    existing = read_parquet_or_empty(spark, target_path, source.schema, partitions).select(*keys, *partitions)
     if partition_col:
-        touched = [r[0] for r in candidates.select(partition_col).distinct().collect()]
-        existing = existing.where(F.col(partition_col).isin(touched))
-    new_rows = candidates.join(existing, key_cols, "left_anti")
+        touched = [r[0] for r in source.select(partition_col).distinct().collect()]
+        inside = F.col(partition_col).isin([t for t in touched if t is not None])
+        existing = existing.where(inside | F.col(partition_col).isNull() if None in touched else inside)
+    # A key with a NULL, such as a view without a date, equals itself.
+    old = existing.select(*(F.col(k).alias(f"_old_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys]
+    new_rows = candidates.join(old, same, "left_anti")
     if partition_col:
         # Rebalance on the partition column: few files per month, and adaptive
         # execution still splits a month that is too big for one writer.

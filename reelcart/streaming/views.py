@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelcart import schemas
 from reelcart.session import work_dir
@@ -19,6 +19,7 @@ from reelcart.sources.tables import read_table
 from reelcart.streaming.sinks import (
     compact_upsert_log,
     ensure_table,
+    file_stream,
     latest_values,
     merge_insert_new,
     prefer_rocksdb_state,
@@ -32,16 +33,10 @@ VIEW_COUNTS_SCHEMA = StructType([
 ])
 
 
-def view_file_stream(spark: SparkSession, source_dir: str, glob: str = "movie_views*.parquet",
-                     max_files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
+def view_file_stream(spark: SparkSession, source_dir: str, glob: str = "movie_views.parquet*",
+                     max_bytes_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
     """Parquet view files as they appear in ``source_dir``, with the declared schema."""
-    return (
-        spark.readStream.schema(schemas.MOVIE_VIEWS)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .option("recursiveFileLookup", recursive)
-        .parquet(source_dir)
-    )
+    return file_stream(spark, schemas.MOVIE_VIEWS, source_dir, glob, max_bytes_per_batch, recursive)
 
 
 def views_per_user_updates(views: DataFrame) -> DataFrame:
@@ -55,11 +50,11 @@ def views_per_user_updates(views: DataFrame) -> DataFrame:
 
 def run_views_per_user_stream(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-    glob: str = "movie_views*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
+    glob: str = "movie_views.parquet*", max_bytes_per_batch: int | None = None, recursive: bool = False,
 ) -> None:
     """Process every view file available now, then stop; rerun to pick up new files."""
     prefer_rocksdb_state(spark)
-    updates = views_per_user_updates(view_file_stream(spark, source_dir, glob, max_files_per_batch, recursive))
+    updates = views_per_user_updates(view_file_stream(spark, source_dir, glob, max_bytes_per_batch, recursive))
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(upsert_log_writer(output_dir))
@@ -85,18 +80,19 @@ def compact_view_counts(spark: SparkSession, output_dir: str, snapshot_dir: str,
                               snapshot_dir, previous_snapshot)
 
 
-VIEW_FACTS_SCHEMA = StructType(list(schemas.MOVIE_VIEWS.fields) + [StructField("view_month", DateType())])
+VIEW_FACTS_SCHEMA = StructType(list(schemas.MOVIE_VIEWS.fields) + [
+    StructField("export_no", IntegerType()), StructField("view_month", DateType())])
 
 
-def merge_views(views: DataFrame, target_path: str) -> int:
+def merge_views(views: DataFrame, target_path: str, export_no: int = 1) -> int:
     """Insert view keys the fact table lacks; repeats and re-runs add nothing.
 
+    ``export_no`` is stored with the keys that this export brings.
+
     The table is partitioned by view month, so a merge reads back only the
     months that the new views fall in.
     """
-    keyed = views.select(*schemas.VIEW_KEY).withColumn(
-        "view_month", F.trunc("view_date", "month")
-    )
+    keyed = views.select(*schemas.VIEW_KEY, F.lit(export_no).alias("export_no"), F.trunc("view_date", "month").alias("view_month"))
     return merge_insert_new(keyed, target_path, schemas.VIEW_KEY, partition_col="view_month")
 
 
@@ -126,6 +122,27 @@ def views_dedup_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_view_facts(spark, target)
 
 
+def views_dedup_merge_incremental_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges the next export of views into the table that holds the first; ``export_no`` tells which brought a key.
+
+    The second export is merged once more, which must insert nothing. Reads
+    ``movie_views`` and ``movie_views_update``.
+    """
+    target = work_dir(spark, "view-facts")
+    update = spark.read.schema(schemas.MOVIE_VIEWS).parquet(f"{base_dir.rstrip('/')}/movie_views_update.parquet")
+    merge_views(read_table(spark, base_dir, "movie_views"), target)
+    merge_views(update, target, 2)
+    if repeated := merge_views(update, target, 3):
+        raise RuntimeError(f"merging an export again inserted {repeated} views")
+    return read_parquet_or_empty(spark, target, VIEW_FACTS_SCHEMA, ["view_month"]).select(*schemas.VIEW_KEY, "export_no")
+
+
+VIEWS_DEDUP_MERGE_INCREMENTAL_SQL = """
+SELECT user_nickname, movie_title, movie_director, view_date, CAST(min(export_no) AS INTEGER) AS export_no
+FROM (SELECT *, 1 AS export_no FROM movie_views UNION ALL SELECT *, 2 FROM movie_views_update)
+GROUP BY user_nickname, movie_title, movie_director, view_date
+"""
+
 VIEWS_PER_USER_STREAM_SQL = """
 SELECT user_nickname, count(*) AS num_views
 FROM (SELECT DISTINCT user_nickname, movie_title, movie_director, view_date FROM movie_views)
@@ -165,7 +182,7 @@ def _new_view_keys(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame
 
 def run_views_per_user_by_merge(
     spark: SparkSession, source_dir: str, seen_path: str, deltas_path: str, checkpoint_dir: str,
-    glob: str = "movie_views*.parquet", max_files_per_batch: int = 1, recursive: bool = False,
+    glob: str = "movie_views.parquet*", max_bytes_per_batch: int | None = None, recursive: bool = False,
 ) -> None:
     """Distinct views per user from a stream, keeping seen keys in a table, not in state.
 
@@ -191,7 +208,7 @@ def run_views_per_user_by_merge(
             new_keys.unpersist()
 
     query = (
-        view_file_stream(spark, source_dir, glob, max_files_per_batch, recursive)
+        view_file_stream(spark, source_dir, glob, max_bytes_per_batch, recursive)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -92,7 +92,7 @@ def test_film_reports_release_the_cache(spark):
     credits = spark.createDataFrame(CREDITS, "actor string, title string, year string")
     scores = spark.createDataFrame(SCORES, "rating string, title string, year string")
     out = films.film_reports(credits, scores)
-    assert set(out) == {"best_film_per_year", "best_film_cast", "top_costar_pairs"}
+    assert set(out) == {"joined", "best_film_per_year", "best_film_cast", "top_costar_pairs"}
     assert len(out["best_film_per_year"]) == 2
 
 

@@ -44,4 +44,4 @@ def test_every_job_has_sql_or_a_test_in_test_queries_without_sql():
         if name.endswith("_job") and not hasattr(module, name[: -len("_job")].upper() + "_SQL")
     }
     assert without_sql == {"distinct_viewers_approx", "people_enrichment", "name_reverse_udf",
-                           "sales_summary_approx"}
+                           "sales_summary_approx", "retail_yearly_reports", "statistics_reports", "film_reports"}

@@ -72,8 +72,8 @@ def test_tsv_and_json_and_staff_csv(spark, scratch):
 
 def test_partitioned_dataset_round_trip_prunes_partitions(spark, sf_small, scratch):
     raw = spark.read.schema(schemas.ORDER_LINES).parquet(os.path.join(sf_small, "order_lines.parquet"))
-    path = os.path.join(scratch, "sales")
-    result = R.load_partitioned(raw, path)
+    result = R.load_partitioned(raw, os.path.join(scratch, "sales"))
+    path = result.path
     assert result.rows_before == raw.count() and result.rows_after == R.load_clean(raw).count()
     back = R.read_sales(spark, path)
     assert back.count() == result.rows_after
