@@ -530,7 +530,7 @@ def products_bought_together_job(spark: SparkSession, base_dir: str) -> DataFram
 def statistics_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All statistics reports over one kept set of lines, as one small table. Reads ``order_lines``."""
     found = statistics_reports(_raw(spark, base_dir))
-    rows = [("summary", k, float(v), None, None) for k, v in found["sales_summary"][0].asDict().items()]
+    rows = [("summary", k, None if v is None else float(v), None, None) for k, v in found["sales_summary"][0].asDict().items()]
     rows += [("months", r.month_name, r.total, None, None) for r in found["months_by_revenue"]]
     rows += [("products", r.product, float(r.units), None, None) for r in found["top_products"]]
     rows += [("histogram", str(r.bin), float(r["count"]), r.lo, r.hi) for r in found["sales_histogram"]]

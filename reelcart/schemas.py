@@ -72,6 +72,7 @@ CATALOG_TABLES = {
 
 ALL_TABLES = {
     **CATALOG_TABLES,
+    "movie_views_update": MOVIE_VIEWS,
     "order_lines": ORDER_LINES,
     "film_credits": FILM_CREDITS,
     "film_scores": FILM_SCORES,

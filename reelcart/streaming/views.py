@@ -129,7 +129,7 @@ def views_dedup_merge_incremental_job(spark: SparkSession, base_dir: str) -> Dat
     ``movie_views`` and ``movie_views_update``.
     """
     target = work_dir(spark, "view-facts")
-    update = spark.read.schema(schemas.MOVIE_VIEWS).parquet(f"{base_dir.rstrip('/')}/movie_views_update.parquet")
+    update = read_table(spark, base_dir, "movie_views_update")
     merge_views(read_table(spark, base_dir, "movie_views"), target)
     merge_views(update, target, 2)
     if repeated := merge_views(update, target, 3):

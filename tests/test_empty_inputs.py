@@ -16,6 +16,8 @@ ROWS_WITHOUT_INPUT = {
     "cleaning_audit": 1,
     "sales_summary": 1,
     "sales_summary_approx": 1,
+    "film_reports": 1,
+    "statistics_reports": 21,  # eight figures, twelve months and the count of rejected lines
 }
 
 

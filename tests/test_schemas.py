@@ -26,6 +26,8 @@ OUTPUT_SCHEMAS = {
     "distinct_states": "state string",
     "distinct_viewers_approx": "movie_title string, movie_director string, viewers bigint",
     "expiring_contracts": "user_nickname string, end_date date",
+    "film_reports": "report string, year int, title string, rating double, actor string, costar string,"
+                    " actors array<string>, count bigint",
     "film_credit_report": "title string, year int, actor string, rating double",
     "genres_of_most_viewed": "movie_title string, movie_director string, genre_name string, num_views bigint",
     "keyword_counts": "keyword_word string, freq bigint",
@@ -52,6 +54,13 @@ OUTPUT_SCHEMAS = {
     "sales_summary": "count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
     "sales_summary_approx": "count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
     "sales_year_roundtrip": "order_id bigint, product string, quantity_ordered int, price_each double, order_date timestamp, purchase_address string, city string, state string, month int",
+    "partition_summary_from_dataset": "year int, num_months bigint",
+    "products_bought_together": "product string, other_product string, num_orders bigint, confidence double, lift double",
+    "retail_yearly_reports": "report string, label string, value double, products array<string>",
+    "statistics_reports": "report string, label string, value double, lo double, hi double",
+    "subscriber_churn": "month date, subscribers bigint, joined bigint, lost bigint",
+    "views_dedup_merge_incremental": "user_nickname string, movie_title string, movie_director string,"
+                                     " view_date date, export_no int",
     "sample_order_dates": "order_date string",
     "staff_sales_cleaning": "name string, units int, euros int, city string, staff_id string",
     "top_actor_per_movie": "movie_title string, movie_director string, actor_name string, num_views bigint",
