@@ -2,10 +2,9 @@
 
 ``percentile`` and ``df.summary()`` are not used for exact quartiles: the
 first keeps every distinct value of a group in one aggregation buffer, the
-second only approximates. Exact quantiles here are found by distributed
-selection: values are reduced to (value, count) pairs, split into ranges at
-approximate quantiles, and only the ranges holding the wanted ranks are
-refined, until a range is small enough to rank in a single task.
+second only approximates. Exact quantiles here come from (value, count) pairs
+that are range-partitioned by value: the partitions' totals tell which of them
+hold the wanted ranks, and only those are ranked, each in a task of its own.
 """
 
 from __future__ import annotations
@@ -13,106 +12,43 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from reelcart.operators.relational import exact_mean_as_double, exact_sum_as_double
+from reelcart.session import ensure_checkpoint_dir
 
-LOCAL_RANK_LIMIT = 200_000
-RANGE_FANOUT = 64
 
+def ranged_value_counts(df: DataFrame, col: str) -> DataFrame:
+    """``(col, _n, _part)``: each distinct non-NULL value, its number of rows and its value range.
 
-def _range_filter(c: Column, lo, hi) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (c > F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return cond
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """``(col, _n)``: each distinct non-NULL value with its number of rows."""
-    c = F.col(col)
-    return df.where(c.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    Ranges are partitions in ascending order. The checkpoint fixes what each
+    one holds, also when an executor is lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
 
 
-def ranked_values(
-    counts: DataFrame,
-    col: str,
-    ranks: Sequence[int],
-    distinct: int | None = None,
-    local_limit: int = LOCAL_RANK_LIMIT,
-    fanout: int = RANGE_FANOUT,
-) -> dict[int, float]:
-    """Values at 0-based ``ranks`` from :func:`value_counts` output (cache it first).
+def values_at_ranks(counts: DataFrame, col: str, ranks: Sequence[int]) -> dict[int, float]:
+    """Values at 0-based ``ranks`` in ascending order, from :func:`ranged_value_counts`.
 
-    ``distinct`` (the number of rows of ``counts``, when already known) saves
-    one count of the whole table.
-    """
-    c = F.col(col)
-    found: dict[int, float] = {}
-    pending = [(sorted(set(ranks)), None, None, 0, False, distinct)]
-    while pending:
-        wanted, lo, hi, base, stalled, size = pending.pop()
-        part = counts.where(_range_filter(c, lo, hi))
-        if size is None:
-            size = part.count()
-        # A range that splitting did not narrow is ranked directly, so the
-        # refinement always ends.
-        if stalled or size <= max(local_limit, 1):
-            w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ranked = part.withColumn("_cum", F.sum("_n").over(w))
-            picks = [
-                F.min(F.when(F.col("_cum") > F.lit(r - base), c)).alias(f"r{i}")
-                for i, r in enumerate(wanted)
-            ]
-            row = ranked.agg(*picks).first()
-            for i, r in enumerate(wanted):
-                found[r] = row[f"r{i}"]
-            continue
-        probs = [i / fanout for i in range(1, fanout)]
-        bounds = part.agg(F.approx_percentile(c, probs, 10_000)).first()[0]
-        bounds = sorted(set(bounds))
-        edges = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(edges, lambda e: e < c))
-        totals = {
-            r["_b"]: (r["_t"], r["_d"])
-            for r in part.groupBy(bucket.alias("_b"))
-            .agg(F.sum("_n").alias("_t"), F.count(F.lit(1)).alias("_d"))
-            .collect()
-        }
-        start = base
-        for b in range(len(bounds) + 1):
-            total, count = totals.get(b, (0, 0))
-            inside = [r for r in wanted if start <= r < start + total]
-            if inside:
-                b_lo = lo if b == 0 else bounds[b - 1]
-                b_hi = hi if b == len(bounds) else bounds[b]
-                pending.append((inside, b_lo, b_hi, start, (b_lo, b_hi) == (lo, hi), count))
-            start += total
-    return found
-
-
-def values_at_ranks(
-    df: DataFrame,
-    col: str,
-    ranks: Sequence[int],
-    local_limit: int = LOCAL_RANK_LIMIT,
-    fanout: int = RANGE_FANOUT,
-) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the non-NULL ``col`` in ascending order.
-
-    Repeated values count once per row. Only bounded data reaches the Spark
-    driver: one count per range and the selected values.
+    Repeated values count once per row. Only the selected values reach the
+    Spark driver.
     """
-    counts = value_counts(df, col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return ranked_values(counts, col, ranks, None, local_limit, fanout)
-    finally:
-        counts.unpersist()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    wanted = F.array(*[F.lit(r).cast("bigint") for r in sorted(set(ranks))])
+    within = lambda start, n: F.filter(wanted, lambda r: (r >= start) & (r < start + n))
+    start = F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+    totals = counts.groupBy("_part").agg(F.sum("_n").alias("_total")).withColumn("_start", start)
+    holding = totals.where(F.size(within(F.col("_start"), F.col("_total"))) > 0).select("_part", "_start")
+    before = F.coalesce(
+        F.sum("_n").over(Window.partitionBy("_part").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = counts.join(holding, "_part").withColumn("_before", F.col("_start") + before)
+    found = ranked.select(F.explode(within(F.col("_before"), F.col("_n"))).alias("rank"), F.col(col).alias("value"))
+    return {r["rank"]: r["value"] for r in found.collect()}
 
 
 def _interpolated(values: dict[int, float], probs: Sequence[float], n: int) -> list[float | None]:
@@ -132,13 +68,6 @@ def _wanted_ranks(probs: Sequence[float], n: int) -> list[int]:
     return sorted(ranks)
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], n: int) -> list[float | None]:
-    """Quantiles with linear interpolation at position ``q * (n - 1)`` (``n`` non-NULL rows)."""
-    if n == 0:
-        return [None for _ in probs]
-    return _interpolated(values_at_ranks(df, col, _wanted_ranks(probs, n)), probs, n)
-
-
 def _moments(c: Column, extra=()) -> list:
     return [
         F.count(c).alias("count"),
@@ -158,9 +87,9 @@ def summary_statistics(
 
     The mean is an exact decimal sum divided once; ``std`` is the sample
     deviation (NULL for one value). In the exact mode everything comes from
-    cached (value, count) pairs: one aggregation for count, mean and
+    stored (value, count) pairs: one aggregation for count, mean and
     extremes, one for the deviation (decimal sum, so independent of
-    partitioning) and exact quartiles by distributed selection. With
+    partitioning) and exact quartiles by :func:`values_at_ranks`. With
     ``exact=False`` one pass gives quartiles within ``1/accuracy`` of the rank.
     """
     c = F.col(col)
@@ -172,36 +101,31 @@ def summary_statistics(
         return base.select(
             F.col("count").cast("bigint").alias("count"), "mean", "std", "min", *quant_cols, "max"
         )
-    counts = value_counts(df.select(c.cast("double").alias(col)), col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        v, n = F.col(col), F.col("_n")
-        # Exact weighted sum: decimal(13,0) * decimal(24,10) fits decimal(38,10).
-        weighted = n.try_cast("decimal(13,0)") * v.try_cast("decimal(24,10)")
-        total = F.try_sum(weighted)
-        fits = (F.count(weighted) == F.count(v)) & total.isNotNull()
-        rows = F.sum(n)
-        mean = F.when(fits, (total / rows.cast("decimal(20,0)")).cast("double")).otherwise(
-            F.sum(v * n) / rows
-        )
-        m = counts.agg(
-            rows.alias("count"), mean.alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
-            F.count(F.lit(1)).alias("distinct"),
-        ).first()
-        count = m["count"] or 0
-        std = None
-        if count > 1:
-            # Squared deviations weighted by their counts, summed as decimals,
-            # so the deviation does not depend on partitioning.
-            squares = (v - F.lit(m["mean"])) * (v - F.lit(m["mean"])) * n
-            total_sq = counts.agg(exact_sum_as_double(squares).alias("ss")).first()["ss"]
-            std = math.sqrt(total_sq / (count - 1))
-        if count:
-            ranks = ranked_values(counts, col, _wanted_ranks(probs, count), m["distinct"])
-            qs = _interpolated(ranks, probs, count)
-        else:
-            qs = [None for _ in probs]
-    finally:
-        counts.unpersist()
+    counts = ranged_value_counts(df.select(c.cast("double").alias(col)), col)
+    v, n = F.col(col), F.col("_n")
+    # Exact weighted sum: decimal(13,0) * decimal(24,10) fits decimal(38,10).
+    weighted = n.try_cast("decimal(13,0)") * v.try_cast("decimal(24,10)")
+    total = F.try_sum(weighted)
+    fits = (F.count(weighted) == F.count(v)) & total.isNotNull()
+    rows = F.sum(n)
+    mean = F.when(fits, (total / rows.cast("decimal(20,0)")).cast("double")).otherwise(
+        F.sum(v * n) / rows
+    )
+    m = counts.agg(
+        rows.alias("count"), mean.alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+    ).first()
+    count = m["count"] or 0
+    std = None
+    if count > 1:
+        # Squared deviations weighted by their counts, summed as decimals,
+        # so the deviation does not depend on partitioning.
+        squares = (v - F.lit(m["mean"])) * (v - F.lit(m["mean"])) * n
+        total_sq = counts.agg(exact_sum_as_double(squares).alias("ss")).first()["ss"]
+        std = math.sqrt(total_sq / (count - 1))
+    if count:
+        qs = _interpolated(values_at_ranks(counts, col, _wanted_ranks(probs, count)), probs, count)
+    else:
+        qs = [None for _ in probs]
     m = {"count": count, "mean": m["mean"], "min": m["min"], "max": m["max"]}
     row = (m["count"], m["mean"], std, m["min"], *qs, m["max"])
     fields = ["count bigint", "mean double", "std double", "min double",
@@ -244,6 +168,8 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     )
 
 
-def reindex_to_domain(df: DataFrame, key: str, domain: DataFrame) -> DataFrame:
-    """Every key of ``domain`` in its order, with ``df``'s values or NULL where absent."""
-    return domain.join(df, key, "left")
+def reindex_to_domain(df: DataFrame, key: str, domain: Sequence) -> DataFrame:
+    """One row for each key of ``domain``, in its order, with ``df``'s values or NULL where absent."""
+    places = StructType([StructField("_place", IntegerType()), df.schema[key]])
+    places = df.sparkSession.createDataFrame(list(enumerate(domain)), places)
+    return places.join(df, key, "left").orderBy("_place").drop("_place")

@@ -58,7 +58,7 @@ STAFF_SALES = _struct(
     ("name", S), ("units", I), ("euros", I), ("city", S), ("staff_id", S),
 )
 
-# The eight tables of the subscription database, in load order.
+# The eight tables that the catalog reports read.
 CATALOG_TABLES = {
     "users": USERS,
     "contracts": CONTRACTS,
@@ -70,6 +70,24 @@ CATALOG_TABLES = {
     "movie_ratings": MOVIE_RATINGS,
 }
 
+# The tables of the subscription database under its own names and in load order. Users are split
+# there into accounts and profiles, and four tables only list the values that others refer to.
+SOURCE_TABLES = {
+    "users": StructType(USERS.fields[:4]),
+    "profiles": StructType([StructField("user_nickname", S), *USERS.fields[4:]]),
+    "contract_types": _struct(("code", S), ("description", S)),
+    "contracts": CONTRACTS,
+    "movies": MOVIES,
+    "actors": _struct(("name", S)),
+    "movie_actors": MOVIE_ACTORS,
+    "genres": _struct(("name", S)),
+    "movie_genres": MOVIE_GENRES,
+    "keywords": _struct(("word", S)),
+    "movie_keywords": MOVIE_KEYWORDS,
+    "views": MOVIE_VIEWS,
+    "ratings": MOVIE_RATINGS,
+}
+
 ALL_TABLES = {
     **CATALOG_TABLES,
     "movie_views_update": MOVIE_VIEWS,

@@ -93,13 +93,22 @@ def read_jdbc_catalog(
     url: str,
     properties: dict[str, str],
     split_points: dict[str, Sequence[str]] | None = None,
-    tables: Sequence[str] = tuple(schemas.CATALOG_TABLES),
 ) -> dict[str, DataFrame]:
-    """Read the catalog tables; tables with split points are read by key range."""
+    """Read the subscription database into the tables that the catalog reports take.
+
+    Accounts and profiles become one table ``users``, ``views`` and ``ratings``
+    become ``movie_views`` and ``movie_ratings``; the four lists of values keep
+    their names. ``split_points`` goes by the database's own table names; those
+    tables are read by ranges of their first column.
+    """
     split_points = split_points or {}
-    return {
+    found = {
         name: read_jdbc_table(
-            spark, url, name, properties, text_split_points=split_points.get(name)
+            spark, url, name, properties, schema, text_split_points=split_points.get(name), text_key=schema.names[0]
         )
-        for name in tables
+        for name, schema in schemas.SOURCE_TABLES.items()
     }
+    profiles = found.pop("profiles").withColumnRenamed("user_nickname", "nickname")
+    found["users"] = found["users"].join(profiles, "nickname", "left").select(*schemas.USERS.names)
+    found["movie_views"], found["movie_ratings"] = found.pop("views"), found.pop("ratings")
+    return found

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from reelcart.operators import cleaning, relational as rel, stats
-from reelcart.sources.files import inline_rows
 
 
 def test_top_n_and_first_per_group_break_ties_by_order(spark):
@@ -23,11 +22,10 @@ def test_division_and_pairs(spark):
     assert [tuple(r) for r in rel.pair_counts(entries, ["g"], "i", "w").collect()] == [("x", "y", 7)]
 
 
-def test_reindex_and_bounded_order(spark):
-    domain = inline_rows(spark, [(1,), (2,), (3,)], "m int")
+def test_reindex_keeps_the_order_of_the_domain(spark):
     values = spark.createDataFrame([(3, 30.0), (1, 10.0)], "m int, v double")
-    rows = rel.order_bounded(stats.reindex_to_domain(values, "m", domain), "m").collect()
-    assert [tuple(r) for r in rows] == [(1, 10.0), (2, None), (3, 30.0)]
+    rows = stats.reindex_to_domain(values, "m", [3, 2, 1]).collect()
+    assert [tuple(r) for r in rows] == [(3, 30.0), (2, None), (1, 10.0)]
 
 
 def test_cleaning_helpers(spark):

@@ -10,22 +10,29 @@ def _frame(spark, values):
     return spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
 
 
-@pytest.mark.parametrize("local_limit,fanout", [(200_000, 64), (7, 3), (1, 2)])
-def test_values_at_ranks_with_refinement(spark, local_limit, fanout):
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_values_at_ranks_over_value_ranges(spark, partitions):
     rng = np.random.default_rng(7)
     values = list(rng.integers(0, 40, 300).astype(float)) + [5.0] * 200 + [None, None]
     clean = sorted(v for v in values if v is not None)
     ranks = [0, 1, 137, 250, 251, len(clean) - 1]
-    got = stats.values_at_ranks(_frame(spark, values), "x", ranks, local_limit=local_limit, fanout=fanout)
-    assert got == {r: clean[r] for r in ranks}
-
-
-def test_exact_quantiles_match_numpy_linear(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = stats.ranged_value_counts(_frame(spark, values), "x")
+        assert counts.select("_part").distinct().count() == min(partitions, len(set(clean)))
+        assert stats.values_at_ranks(counts, "x", ranks) == {r: clean[r] for r in ranks}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_exact_quartiles_match_numpy_linear(spark):
     rng = np.random.default_rng(3)
     values = list(np.round(rng.gamma(2.0, 50.0, 999), 2))
-    n = len(values)
-    got = stats.exact_quantiles(_frame(spark, values), "x", [0.25, 0.5, 0.75], n)
-    assert got == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), rel=1e-12)
+    row = stats.summary_statistics(_frame(spark, values), "x").first()
+    assert [row.p25, row.p50, row.p75] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), rel=1e-12)
 
 
 def test_summary_statistics(spark):
