@@ -99,10 +99,12 @@ def _frequent(target: DataFrame, background: DataFrame, keys_of) -> tuple[list[i
     """All that was counted in each collection, and the counts of keys above ``SHARE`` of the background."""
     counts = stored(_count(background, keys_of), "counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= SHARE * total).withColumnRenamed("n", "background")
+    frequent = counts.where(F.col("n") >= SHARE * total).select("key", F.lit(0).alias("target"), F.col("n").alias("background"))
     wanted = stored(_count(target, keys_of), "counts")
-    rows = frequent.join(wanted.withColumnRenamed("n", "target"), "key", "left").select(
-        "key", F.coalesce("target", F.lit(0)).alias("target"), "background")
+    # At most 1 / SHARE keys can be frequent, so they are sent to the counts and not the other way round.
+    found = wanted.join(F.broadcast(frequent.select("key")), "key", "left_semi").select(
+        "key", F.col("n").alias("target"), F.lit(0).alias("background"))
+    rows = frequent.unionByName(found).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("target", "background")))
     return [wanted.agg(F.sum("n")).first()[0] or 0, total], rows.toArrow()
 
 
