@@ -30,7 +30,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     scored = quality_scores(docs, fit_quality(docs, read_texts(spark, base_dir, "labels")))
-    return scored.where(F.col("score") >= ACCEPTED).select("row.*")
+    return scored.where(F.col("score") >= ACCEPTED).select(
+        *(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -157,17 +157,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = TRAININ
 
 
 def quality_scores(documents: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Return every row as ``row`` with its ``score`` (0 to 1), from its whole ``text``; NULL scores as the empty text."""
+    """Every row as ``row`` (its columns without text), ``text``, and the whole text's ``score`` from 0 to 1.
+
+    NULL scores as the empty text.
+    """
     trees = documents.sparkSession.sparkContext.broadcast(model)
-    others = documents.select(F.struct("*").alias("row"), "text")
+    others = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"), "text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 scores = trees.value.predict(statistics(batch.column(1)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["row", "score"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["row", "text", "score"])
 
-    return others.mapInArrow(score, others.select("row", F.lit(0.0).alias("score")).schema)
+    return others.mapInArrow(score, others.withColumn("score", F.lit(0.0)).schema)
 
 
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
