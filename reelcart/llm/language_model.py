@@ -1,158 +1,219 @@
-"""Cross-entropy difference: how much more a text is like a target collection than like the whole corpus."""
+"""Cross-entropy difference: how much more a text is like a target collection than like the whole corpus.
+
+Every word and every pair of words counts, however rare, so the counts grow
+with the corpus and are never gathered in one place:
+
+1. Neighbouring texts form chunks, which list each of their words and pairs once.
+2. The lists are exchanged by ranges of keys, and the counts of equal keys are
+   added up. No key occurs twice in a chunk, so frequent ones make no large group.
+3. Each chunk gets back the sums for its own list and scores its texts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcart.llm.tables import read_texts, stored
-from reelcart.llm.text import find_words, text_slices, word_hashes
+from reelcart.llm.text import find_words, mix, text_slices, word_hashes
 
-#: The models know the words and the word pairs that make up at least this share
-#: of the corpus, so each table has at most a million rows (24 MB).
-SHARE = 1e-6
 #: Weight of the pair model; the rest is that of single words.
 PAIR_WEIGHT = 0.6
-#: Words that a task counts before it passes the counts on.
-COUNTED = 4_000_000
+#: Words of a chunk, about.
+CHUNK = 2_000_000
+#: Words whose keys one range takes, about, and the ranges that there are at least.
+RANGE, LEAST_RANGES = 4_000_000, 32
+
+_U64 = np.uint64
+
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers from 0; their bytes of equal weight are put side by side."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return np.array([len(numbers), width], "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-def _hashed(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes and where each text's words begin."""
-    for _, data, offsets in text_slices(column):
-        words = find_words(data, offsets)
-        yield word_hashes(data, words), words.first
 
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    """The numbers given to ``pack``."""
+    data = packed.as_buffer()
+    n, width = np.frombuffer(data, "<i8", 2).tolist()
+    out = np.zeros((n, 8), np.uint8)
+    if n:
+        out[:, :width] = np.frombuffer(pa.decompress(data.slice(16), n * width, "zstd"), np.uint8).reshape(width, n).T
+    return out.view("<u8").ravel()
 
-class SharedModels:
-    """Two pair models, of the target and of the background, over one vocabulary.
 
-    Word 0 stands for all words outside the vocabulary.
+class Listed(NamedTuple):
+    """The sorted keys of a chunk, and where those of its running words and pairs are among them.
+
+    Keys are hashes, even for words and odd for pairs. ``second`` has the
+    places of the words that end a pair.
     """
 
-    def __init__(self, words: pa.Table):
-        order = np.argsort(words["key"].to_numpy().view(np.uint64))
-        self.words = words["key"].to_numpy().view(np.uint64)[order]
-        self.counts = np.stack([words[c].to_numpy()[order] for c in ("target", "background")]).astype(np.float64)
-        self.pairs = np.zeros(0, np.int64)
-        self.pair_chance = np.zeros((2, 0))
-
-    def codes(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each word in the vocabulary, from 1; 0 for others."""
-        at = np.searchsorted(self.words, hashes)
-        found = at < len(self.words)
-        found[found] = self.words[at[found]] == hashes[found]
-        return np.where(found, at + 1, 0)
-
-    def finish(self, totals: list[int], pairs: pa.Table) -> None:
-        """Turn counts into probabilities, given all words of either collection and the counts of pairs."""
-        known = self.counts.sum(axis=1)
-        counts = np.column_stack([np.maximum(np.array(totals) - known, 0), self.counts])
-        self.word_chance = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
-        order = np.argsort(pairs["key"].to_numpy())
-        self.pairs = pairs["key"].to_numpy()[order]
-        before = counts[:, self.pairs >> 32]
-        together = np.stack([pairs[c].to_numpy()[order] for c in ("target", "background")])
-        self.pair_chance = np.minimum(together / np.maximum(before, 1), 1)
-
-    def losses(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The loss of each word under both models."""
-        codes = self.codes(hashes)
-        chance = self.word_chance[:, codes]
-        if len(self.pairs) and len(codes) > 1:
-            keys = (codes[:-1] << 32) | codes[1:]
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            pair = np.where(self.pairs[at] == keys, self.pair_chance[:, at], 0)
-            chance[:, 1:] = (1 - PAIR_WEIGHT) * chance[:, 1:] + PAIR_WEIGHT * pair
-            starts = first[:-1][first[:-1] < len(codes)]
-            chance[:, starts] = self.word_chance[:, codes[starts]]
-        return -np.log(chance)
-
-
-def _count(texts: DataFrame, keys_of) -> DataFrame:
-    """Count keys over all texts. Each task adds up what it has read before rows are exchanged."""
+    keys: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    second: np.ndarray
+
+
+def list_keys(vocabulary: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> Listed:
+    """List the words and pairs of texts of ``sizes`` words; ``codes`` are places in the vocabulary."""
+    inside = np.ones(len(codes) + 1, dtype=bool)
+    inside[np.cumsum(sizes) - sizes] = False
+    second = np.flatnonzero(inside[:-1])
+    pairs = mix(mix(vocabulary)[codes[second - 1]] + vocabulary[codes[second]]) | _U64(1)
+    keys, at = np.unique(np.concatenate([vocabulary & ~_U64(1), pairs]), return_inverse=True)
+    return Listed(keys, at[: len(vocabulary)][codes], at[len(vocabulary):], second)
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Gather the words of neighbouring rows of ``doc_id, text``: a vocabulary, and each word's place in it."""
+    key = texts.schema["doc_id"].dataType.simpleString()
+
+    def chunk(number: int, waiting: list[tuple]) -> pa.RecordBatch:
+        ids, hashes, sizes = zip(*waiting)
+        ids, hashes = pa.concat_arrays(ids), np.concatenate(hashes)
+        vocabulary, codes = np.unique(hashes, return_inverse=True)
+        packed = [pack(x) for x in (vocabulary, codes, np.concatenate(sizes))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([len(hashes)]), pa.ListArray.from_arrays([0, len(ids)], ids), *(pa.array([x], pa.binary()) for x in packed)],
+            ["chunk", "n", "ids", "vocabulary", "codes", "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(waiting):
-            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+        number, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(1)):
+                words = find_words(data, offsets)
+                waiting.append((batch.column(0).slice(row, len(offsets) - 1), word_hashes(data, words), np.diff(words.first)))
+                size += len(words.start)
+                if size >= CHUNK:
+                    yield chunk(number, waiting)
+                    number, waiting, size = number + 1, [], 0
+        if waiting:
+            yield chunk(number, waiting)
+
+    return stored(texts.select("doc_id", "text").mapInArrow(
+        run, f"chunk bigint, n bigint, ids array<{key}>, vocabulary binary, codes binary, sizes binary"), "chunks")
 
-        waiting, size = [], 0
+
+def _lists(ranges: int):
+    """One row per chunk and range: the keys, and how often each counts in either collection."""
+    bounds = np.array([(r << 64) // ranges for r in range(1, ranges)], dtype=_U64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, first in _hashed(batch.column(0)):
-                waiting.append(keys_of(hashes, first))
-                size += len(waiting[-1])
-                if size >= COUNTED:
-                    yield counted(waiting)
-                    waiting, size = [], 0
-        if size:
-            yield counted(waiting)
-
-    return texts.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _frequent(target: DataFrame, background: DataFrame, keys_of) -> tuple[list[int], pa.Table]:
-    """All that was counted in each collection, and the counts of keys above ``SHARE`` of the background."""
-    counts = stored(_count(background, keys_of), "counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= SHARE * total).select("key", F.lit(0).alias("target"), F.col("n").alias("background"))
-    wanted = stored(_count(target, keys_of), "counts")
-    # At most 1 / SHARE keys can be frequent, so they are sent to the counts and not the other way round.
-    found = wanted.join(F.broadcast(frequent.select("key")), "key", "left_semi").select(
-        "key", F.col("n").alias("target"), F.lit(0).alias("background"))
-    rows = frequent.unionByName(found).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("target", "background")))
-    return [wanted.agg(F.sum("n")).first()[0] or 0, total], rows.toArrow()
-
-
-def fit_models(target: DataFrame, background: DataFrame) -> SharedModels:
-    """Count words and then pairs of known words over every text of both collections."""
-    totals, words = _frequent(target, background, lambda hashes, first: hashes.view(np.int64))
-    models = SharedModels(words)
-    shared = background.sparkSession.sparkContext.broadcast(models)
-
-    def pairs(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        codes = shared.value.codes(hashes)
-        inside = np.ones(len(codes), dtype=bool)
-        inside[first[:-1][first[:-1] < len(codes)]] = False
-        return ((codes[:-1] << 32) | codes[1:])[inside[1:]]
-
-    models.finish(totals, _frequent(target, background, pairs)[1])
-    return models
-
-
-def score_texts(documents: DataFrame, models: SharedModels) -> DataFrame:
+            for i, (*parts, target, background) in enumerate(zip(*batch.columns[1:])):
+                vocabulary, codes, sizes = map(unpack, parts)
+                sizes = sizes.astype(np.int64)
+                wanted = np.zeros(len(sizes))
+                wanted[target.as_py()] = 1
+                keys, words, pairs, second = list_keys(vocabulary, codes.astype(np.int64), sizes)
+                counts = []
+                for weight in (wanted, np.full(len(sizes), background.as_py())):
+                    each = np.repeat(weight, sizes)
+                    counts.append((np.bincount(words, each, len(keys)) + np.bincount(pairs, each[second], len(keys))).astype(np.int64))
+                edges = [0, *np.searchsorted(keys, bounds), len(keys)]
+                rows = [(r, a, b) for r, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r for r, _, _ in rows], pa.int32()), batch.column(0).take(pa.array([i] * len(rows), pa.int64())),
+                     *(pa.array([pack(x[a:b]) for _, a, b in rows], pa.binary()) for x in (keys, *counts))],
+                    ["range", "chunk", "keys", "target", "background"])
+    return run
+
+
+def _add_up(group: tuple, rows: pa.Table) -> pa.Table:
+    """Add up the counts of a range. Each chunk gets those of its keys; one more row has the sums over all words."""
+    lists = [unpack(x) for x in rows["keys"]]
+    ends = np.cumsum([len(x) for x in lists])
+    keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+    counts = [np.bincount(at, np.concatenate([unpack(x) for x in rows[c]]), len(keys)).astype(np.int64) for c in ("target", "background")]
+    words = keys & _U64(1) == 0
+    out = [{"known": int(np.count_nonzero((counts[0] + counts[1])[words])), "n_target": int(counts[0][words].sum()), "n_background": int(counts[1][words].sum())}]
+    for chunk, end, keys in zip(rows["chunk"].to_pylist(), ends, lists):
+        if chunk is not None:
+            target, background = (pack(c[at[end - len(keys): end]]) for c in counts)
+            out.append({"chunk": chunk, "range": group[0].as_py(), "target": target, "background": background})
+    return pa.Table.from_pylist(out, pa.schema([
+        ("chunk", pa.int64()), ("range", pa.int32()), ("target", pa.binary()), ("background", pa.binary()),
+        ("known", pa.int64()), ("n_target", pa.int64()), ("n_background", pa.int64())]))
+
+
+def _scores(known: int, totals: list[int]):
+    """Score the texts of a chunk, given the counts of its keys."""
+
+    def run(chunk: pa.Table, counted: pa.Table) -> pa.Table:
+        vocabulary, codes, sizes = (unpack(chunk[c][0]).astype(t) for c, t in (("vocabulary", _U64), ("codes", np.int64), ("sizes", np.int64)))
+        _, words, pairs, second = list_keys(vocabulary, codes, sizes)
+        counted = counted.sort_by("range")
+        first = np.append(0, np.cumsum(sizes))
+        losses = []
+        for column, total in zip(("target", "background"), totals):
+            counts = np.concatenate([np.zeros(0), *(unpack(x) for x in counted[column])])
+            chance = (counts[words] + 0.5) / (total + 0.5 * (known + 1))
+            chance[second] = (1 - PAIR_WEIGHT) * chance[second] + PAIR_WEIGHT * counts[pairs] / np.maximum(counts[words[second - 1]], 1)
+            sums = np.append(0, np.cumsum(-np.log(chance)))
+            losses.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(sizes, 1))
+        return pa.table([chunk["ids"].combine_chunks().flatten(), *map(pa.array, (sizes, *losses, losses[0] - losses[1]))],
+                        ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+    return run
+
+
+def _score(chunks: DataFrame, counted: DataFrame) -> DataFrame:
+    """Score the texts of ``chunks``, which ``counted`` has too, by the words of all ``counted``.
+
+    There, ``target`` has the places of a chunk's texts that belong to the
+    target, and ``background`` is 1 if all its texts belong to the background.
+    """
+    ranges = max(LEAST_RANGES, (counted.agg(F.sum("n")).first()[0] or 0) // RANGE)
+    lists = counted.select("chunk", "vocabulary", "codes", "sizes", "target", "background").mapInArrow(
+        _lists(ranges), "range int, chunk bigint, keys binary, target binary, background binary")
+    sums = stored(lists.groupBy("range").applyInArrow(
+        _add_up, "chunk bigint, range int, target binary, background binary, known bigint, n_target bigint, n_background bigint"), "counts")
+    known, *totals = (x or 0 for x in sums.agg(*(F.sum(c) for c in ("known", "n_target", "n_background"))).first())
+    key = chunks.schema["ids"].dataType.elementType.simpleString()
+    found = sums.where("chunk IS NOT NULL").select("chunk", "range", "target", "background")
+    return chunks.select("chunk", "ids", "vocabulary", "codes", "sizes").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
+        _scores(known, totals), f"doc_id {key}, n_words bigint, target_loss double, background_loss double, score double")
+
+
+def _belonging(chunks: DataFrame, target: Column, background: int) -> DataFrame:
+    return chunks.select("chunk", "n", "vocabulary", "codes", "sizes", target.alias("target"), F.lit(background).alias("background"))
+
+
+def _no_places() -> Column:
+    return F.array().cast("array<int>")
+
+
+def fit_models(target: DataFrame, background: DataFrame) -> DataFrame:
+    """The words of every text of both collections, stored in chunks for ``score_texts``."""
+    everything = F.sequence(F.lit(0), F.size("ids") - 1)
+    return _belonging(_chunks(target), everything, 0).unionByName(_belonging(_chunks(background), _no_places(), 1))
+
+
+def score_texts(documents: DataFrame, models: DataFrame) -> DataFrame:
     """Return ``doc_id, n_words, target_loss, background_loss, score`` for every row of ``doc_id, text``.
 
     Losses are means per word; ``score`` is the target's less the
     background's, so lower means more like the target. Empty and NULL texts
     have losses and score 0. Other columns are ignored.
     """
-    known = documents.sparkSession.sparkContext.broadcast(models)
-    key = documents.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for hashes, first in _hashed(batch.column(1)):
-                n = np.diff(first)
-                sums = np.column_stack([np.zeros(2), np.cumsum(known.value.losses(hashes, first), axis=1)])
-                target, background = (sums[:, first[1:]] - sums[:, first[:-1]]) / np.maximum(n, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(n)), *map(pa.array, (n, target, background, target - background))],
-                    ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-                row += len(n)
-
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {key}, n_words bigint, target_loss double, background_loss double, score double")
+    chunks = _chunks(documents)
+    others = models.withColumn("chunk", F.lit(None).cast("bigint"))
+    return _score(chunks, _belonging(chunks, _no_places(), 0).unionByName(others))
 
 
 def target_likeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much each document is like those labelled as good, compared with the whole corpus."""
-    documents = read_texts(spark, base_dir, "documents").select("doc_id", "text")
+    chunks = _chunks(read_texts(spark, base_dir, "documents"))
     good = read_texts(spark, base_dir, "labels").where("quality = 1").select("doc_id")
-    target = stored(documents.join(good, "doc_id", "left_semi"), "target")
-    return score_texts(documents, fit_models(target, documents))
+    # Only ids are joined with the labels, so no text has to move.
+    places = chunks.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(good, "doc_id", "left_semi")
+    places = stored(places.groupBy("chunk").agg(F.collect_list("place").alias("places")), "places")
+    return _score(chunks, _belonging(chunks.join(places, "chunk", "left"), F.coalesce("places", _no_places()), 1))

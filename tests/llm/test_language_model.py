@@ -46,3 +46,14 @@ def test_losses_of_small_texts(spark):
     assert language_model.score_texts(frame(texts).limit(0), models).count() == 0
     empty = language_model.fit_models(frame([None]), frame([None]))
     assert language_model.score_texts(frame(["a b"]), empty).first().score == 0
+
+
+def test_rare_words_count_in_a_large_corpus(spark):
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    filler, n = ["x y " * 10_000] * 120, 120 * 20_000
+    models = language_model.fit_models(frame(["rare pair"]), frame([*filler, "rare pair", "pair rare"]))
+    row = language_model.score_texts(frame(["rare pair"]), models).first()
+    chance = lambda count, total: (count + 0.5) / (total + 0.5 * 5)
+    loss = lambda count, together, total: -(math.log(chance(count, total)) + math.log(0.4 * chance(count, total) + 0.6 * together)) / 2
+    assert row.target_loss == pytest.approx(loss(1, 1, 2))
+    assert row.background_loss == pytest.approx(loss(2, 1 / 2, n + 4))
