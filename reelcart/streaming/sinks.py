@@ -15,6 +15,8 @@ from reelcart.operators.observed import observed_counts
 
 BATCH_COLUMN = "batch_id"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: Seconds without any news of a stream after which its missing counts are an error.
+PATIENCE = 60
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,6 +51,8 @@ class BatchCounts(StreamingQueryListener):
         self.spark, self.path, self.name, self.columns = spark, path, name, list(columns)
         self.schema = StructType([StructField(c, LongType()) for c in (BATCH_COLUMN, *columns)])
         self.ended = threading.Event()
+        self.begun = self.done = 0
+        self.error: Exception | None = None
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -57,6 +61,16 @@ class BatchCounts(StreamingQueryListener):
         pass
 
     def onQueryProgress(self, event) -> None:
+        self.begun += 1
+        try:
+            self._store(event)
+        except Exception as error:
+            self.error = self.error or error
+            raise
+        finally:
+            self.done += 1
+
+    def _store(self, event) -> None:
         counts = event.progress.observedMetrics.get(self.name)
         if counts is not None and event.progress.numInputRows:
             row = (event.progress.batchId, *(counts[c] for c in self.columns))
@@ -67,11 +81,20 @@ class BatchCounts(StreamingQueryListener):
 
     @contextmanager
     def listening(self) -> Iterator[None]:
-        """Store the counts of the one query run inside the block, all of them before it ends."""
+        """Store the counts of the one query run inside the block, all of them before it ends.
+
+        Raises an error if some could not be stored, or if the end of the query is never reported.
+        """
         self.spark.streams.addListener(self)
         try:
             yield
-            self.ended.wait(60)
+            done = self.done
+            while not self.ended.wait(PATIENCE):
+                if self.begun == self.done == done:
+                    raise TimeoutError(f"No news of the stream for {PATIENCE} s; line counts may be missing in {self.path}")
+                done = self.done
+            if self.error:
+                raise RuntimeError(f"Line counts are missing in {self.path}") from self.error
         finally:
             self.spark.streams.removeListener(self)
 
