@@ -23,7 +23,7 @@ OVERLAP = 256
 REMEMBERED_PIECES = 6_000_000
 
 #: First bytes of the UTF-8 characters that may be white space outside ASCII.
-_MAYBE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+MAYBE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def load_tokenizer(path: str):
@@ -92,7 +92,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, special: bytes = b"") ->
     letter[[c for c in range(0x41, 0x7B) if chr(c).isalpha()]] = True
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[1:-1] = ~SPACED[data[1:]] & (data[:-1] > 0x20)
-    for lead in _MAYBE_SPACE_LEADS:
+    for lead in MAYBE_SPACE_LEADS:
         at = np.flatnonzero(data == lead)
         for length in (2, 3):
             cut[np.minimum(at + length, len(data))] = False
