@@ -24,3 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="reelcart-llm-run-")
