@@ -15,12 +15,12 @@ import sys
 
 from pyspark.sql import functions as F
 
-from reelcart.plans import audits, catalog, films, records, retail
+from reelcart.plans import audits, catalog, films, records, retail, viewers
 from reelcart.session import build_session
 from reelcart.streaming import retail as retail_stream
 from reelcart.streaming import views as view_stream
 
-JOB_MODULES = [catalog, retail, films, records, audits, view_stream, retail_stream]
+JOB_MODULES = [catalog, retail, films, records, audits, viewers, view_stream, retail_stream]
 
 
 def available_jobs() -> dict:

@@ -16,6 +16,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcart.operators.graph import steps_from
 from reelcart.operators.relational import (
     count_distinct_by,
     distinct_rows,
@@ -664,3 +665,27 @@ SELECT month, (SELECT count(*) FROM a WHERE a.month = m.month) AS subscribers,
   (SELECT count(*) FROM b WHERE b.month = m.month AND (month, user_nickname) NOT IN (SELECT (month, user_nickname) FROM a)) AS lost
 FROM m
 """
+
+
+def actor_separation(actors: DataFrame) -> DataFrame:
+    """For every actor, the fewest shared-movie steps to the one with the most movies (ties: the smaller name)."""
+    busiest = top_k(count_distinct_by(actors, ["actor_name"], MOVIE_KEY, "num_movies"), [F.desc("num_movies"), F.asc("actor_name")], 1)
+    return steps_from(actors, MOVIE_KEY, "actor_name", busiest)
+
+
+def actor_separation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Steps from each actor to the busiest one. Reads ``movie_actors``."""
+    return actor_separation(_t(spark, base_dir, "movie_actors"))
+
+
+ACTOR_SEPARATION_SQL = """
+WITH RECURSIVE a AS (SELECT DISTINCT movie_title, movie_director, actor_name FROM movie_actors),
+links AS (SELECT DISTINCT x.actor_name AS one, y.actor_name AS other
+          FROM a x JOIN a y ON x.movie_title = y.movie_title AND x.movie_director = y.movie_director),
+chains(actor_name, steps) AS (
+  SELECT * FROM (SELECT actor_name, 0 FROM a GROUP BY actor_name ORDER BY count(*) DESC, actor_name LIMIT 1)
+  UNION
+  SELECT other, steps + 1 FROM chains JOIN links ON one = actor_name WHERE steps < (SELECT count(DISTINCT actor_name) FROM a))
+SELECT n.actor_name, CAST(min(steps) AS INTEGER) AS steps
+FROM (SELECT DISTINCT actor_name FROM a) n LEFT JOIN chains c ON n.actor_name = c.actor_name GROUP BY n.actor_name
+"""

@@ -10,10 +10,13 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
@@ -57,6 +60,10 @@ FILM_SCORES = _struct(("rating", S), ("title", S), ("year", S))
 STAFF_SALES = _struct(
     ("name", S), ("units", I), ("euros", I), ("city", S), ("staff_id", S),
 )
+EVENTS = _struct(
+    ("event_id", LongType()), ("ts", TimestampType()), ("user_id", LongType()), ("event_type", S),
+    ("value", DoubleType()), ("props", S),
+)
 
 # The eight tables that the catalog reports read.
 CATALOG_TABLES = {
@@ -95,6 +102,7 @@ ALL_TABLES = {
     "film_credits": FILM_CREDITS,
     "film_scores": FILM_SCORES,
     "staff_sales": STAFF_SALES,
+    "events": EVENTS,
 }
 
 # Primary keys of the catalog (the view key is the whole row).

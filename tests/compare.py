@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "users", "contracts", "movies", "movie_genres", "movie_actors", "movie_keywords",
-    "movie_views", "movie_views_update", "movie_ratings", "order_lines", "film_credits", "film_scores", "staff_sales",
+    "movie_views", "movie_views_update", "movie_ratings", "order_lines", "film_credits", "film_scores", "staff_sales", "events",
 ]
 
 

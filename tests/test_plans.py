@@ -7,9 +7,9 @@ import re
 
 import pytest
 
-from reelcart.plans import audits, catalog, films, records, retail
+from reelcart.plans import audits, catalog, films, records, retail, viewers
 
-BATCH_MODULES = [catalog, retail, films, records, audits]
+BATCH_MODULES = [catalog, retail, films, records, audits, viewers]
 JOBS = [(m, n) for m in BATCH_MODULES for n in dir(m) if n.endswith("_job")]
 
 

@@ -9,11 +9,11 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from reelcart.plans import audits, catalog, films, records, retail
+from reelcart.plans import audits, catalog, films, records, retail, viewers
 from reelcart.streaming import retail as retail_stream
 from reelcart.streaming import views as view_stream
 
-MODULES = [catalog, retail, films, records, audits, view_stream, retail_stream]
+MODULES = [catalog, retail, films, records, audits, viewers, view_stream, retail_stream]
 
 PAIRS = [
     (module, name[: -len("_job")])

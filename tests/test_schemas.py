@@ -5,6 +5,7 @@ import pytest
 from reelcart.cli import available_jobs
 
 OUTPUT_SCHEMAS = {
+    "actor_separation": "actor_name string, steps int",
     "address_regex": "purchase_address string, city string, state string",
     "address_split": "purchase_address string, city string, state string",
     "audit_not_null": "table_name string, column_name string, nulls bigint",
@@ -73,6 +74,9 @@ OUTPUT_SCHEMAS = {
     "top_rated_with_genres": "title string, director string, imdb_rating decimal(3,1), genres array<string>",
     "top_viewers": "user_nickname string, num_views bigint",
     "users_without_contract": "nickname string, registration_date date",
+    "viewing_sessions": "user_id bigint, session_start timestamp, session_end timestamp, num_events bigint",
+    "views_without_valid_contract": "user_nickname string, movie_title string, movie_director string, view_date date,"
+                                    " last_end date, days_lapsed int",
     "views_dedup_merge": "user_nickname string, movie_title string, movie_director string, view_date date",
     "views_per_user": "user_nickname string, num_views bigint",
     "views_per_user_stream": "user_nickname string, num_views bigint",
