@@ -9,11 +9,11 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from reelcart.plans import audits, catalog, films, records, retail, viewers
+from reelcart.plans import audits, catalog, films, recommendations, records, retail, viewers
 from reelcart.streaming import retail as retail_stream
 from reelcart.streaming import views as view_stream
 
-MODULES = [catalog, retail, films, records, audits, viewers, view_stream, retail_stream]
+MODULES = [catalog, retail, films, records, audits, viewers, recommendations, view_stream, retail_stream]
 
 PAIRS = [
     (module, name[: -len("_job")])
@@ -44,4 +44,5 @@ def test_every_job_has_sql_or_a_test_in_test_queries_without_sql():
         if name.endswith("_job") and not hasattr(module, name[: -len("_job")].upper() + "_SQL")
     }
     assert without_sql == {"distinct_viewers_approx", "people_enrichment", "name_reverse_udf",
-                           "sales_summary_approx", "retail_yearly_reports", "statistics_reports", "film_reports"}
+                           "sales_summary_approx", "retail_yearly_reports", "statistics_reports", "film_reports",
+                           "movie_recommendations"}

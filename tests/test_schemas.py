@@ -37,6 +37,7 @@ OUTPUT_SCHEMAS = {
     "months_by_revenue": "month_name string, total double",
     "most_commented_director": "movie_director string, avg_comments double",
     "most_commented_director_all": "movie_director string, avg_comments double",
+    "movie_recommendations": "user_nickname string, rank int, movie_title string, movie_director string, score double",
     "movies_per_director": "director string, num_movies bigint",
     "multi_genre_directors": "director string, num_genres bigint",
     "multi_genre_movies": "movie_title string, movie_director string, genres array<string>",
