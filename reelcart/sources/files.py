@@ -105,6 +105,37 @@ def read_retail_csv(spark: SparkSession, paths, glob: str | None = "*.csv") -> D
     return raw.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def read_order_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The shop's CSV exports below ``root``, in one folder ``source_file=<name>`` per monthly file, with damaged records.
+
+    A record with six fields gives the columns of ``order_lines``, each text as
+    written: quoted commas, quotes and line breaks, outer spaces, and an empty
+    text (in quotes) apart from NULL. Any other record has NULL in the six
+    fields and its whole text in ``damaged``. The first line of each file is its
+    header. Since a quoted text may hold line breaks, a file is read by one
+    task; large months should be exported as several files.
+    """
+    fields = [snake_case(name) for name in RETAIL_CSV_HEADER]
+    schema = ", ".join(f"{name} string" for name in [*fields, "damaged", "source_file"])
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", uuid.uuid4().hex)  # what an unquoted empty field becomes before it is NULL; no text is equal to it
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxCharsPerColumn", -1)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "damaged")
+        .csv(root)
+    )
+    return raw.select("source_file", *[F.when(F.col("damaged").isNull(), F.col(f)).alias(f) for f in fields], "damaged")
+
+
 def read_json_records(
     spark: SparkSession, paths, schema: StructType | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -178,6 +209,6 @@ def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
 
 
 __all__ = [
-    "normalize_column_names", "read_csv", "read_csv_inferred", "stack_tables", "read_tsv", "read_retail_csv", "read_json_records",
+    "normalize_column_names", "read_csv", "read_csv_inferred", "stack_tables", "read_tsv", "read_retail_csv", "read_order_exports", "read_json_records",
     "read_staff_csv", "write_partitioned", "replace_dataset", "current_dataset", "read_partitioned", "inline_rows",
 ]
