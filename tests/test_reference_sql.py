@@ -10,10 +10,11 @@ import pytest
 
 from compare import assert_same_rows
 from reelcart.plans import audits, catalog, films, recommendations, records, retail, viewers
+from reelcart.streaming import ratings as rating_stream
 from reelcart.streaming import retail as retail_stream
 from reelcart.streaming import views as view_stream
 
-MODULES = [catalog, retail, films, records, audits, viewers, recommendations, view_stream, retail_stream]
+MODULES = [catalog, retail, films, records, audits, viewers, recommendations, view_stream, retail_stream, rating_stream]
 
 PAIRS = [
     (module, name[: -len("_job")])

@@ -76,6 +76,8 @@ OUTPUT_SCHEMAS = {
     "top_viewers": "user_nickname string, num_views bigint",
     "users_without_contract": "nickname string, registration_date date",
     "viewing_sessions": "user_id bigint, session_start timestamp, session_end timestamp, num_events bigint",
+    "views_with_ratings_stream": "user_nickname string, movie_title string, movie_director string, view_date date,"
+                                 " imdb_id string, rating_date date, rating decimal(2,1), days_to_rating int",
     "views_without_valid_contract": "user_nickname string, movie_title string, movie_director string, view_date date,"
                                     " last_end date, days_lapsed int",
     "views_dedup_merge": "user_nickname string, movie_title string, movie_director string, view_date date",
