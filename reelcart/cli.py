@@ -15,13 +15,13 @@ import sys
 
 from pyspark.sql import functions as F
 
-from reelcart.plans import audits, catalog, films, recommendations, records, retail, viewers
+from reelcart.plans import audits, catalog, films, recommendations, records, retail, sales, viewers
 from reelcart.session import build_session
 from reelcart.streaming import ratings as rating_stream
 from reelcart.streaming import retail as retail_stream
 from reelcart.streaming import views as view_stream
 
-JOB_MODULES = [catalog, retail, films, records, audits, viewers, recommendations, view_stream, retail_stream, rating_stream]
+JOB_MODULES = [catalog, retail, films, records, audits, viewers, recommendations, sales, view_stream, retail_stream, rating_stream]
 
 
 def available_jobs() -> dict:

@@ -7,9 +7,9 @@ import re
 
 import pytest
 
-from reelcart.plans import audits, catalog, films, recommendations, records, retail, viewers
+from reelcart.plans import audits, catalog, films, recommendations, records, retail, sales, viewers
 
-BATCH_MODULES = [catalog, retail, films, records, audits, viewers, recommendations]
+BATCH_MODULES = [catalog, retail, films, records, audits, viewers, recommendations, sales]
 JOBS = [(m, n) for m in BATCH_MODULES for n in dir(m) if n.endswith("_job")]
 
 

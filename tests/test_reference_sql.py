@@ -9,12 +9,12 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from reelcart.plans import audits, catalog, films, recommendations, records, retail, viewers
+from reelcart.plans import audits, catalog, films, recommendations, records, retail, sales, viewers
 from reelcart.streaming import ratings as rating_stream
 from reelcart.streaming import retail as retail_stream
 from reelcart.streaming import views as view_stream
 
-MODULES = [catalog, retail, films, records, audits, viewers, recommendations, view_stream, retail_stream, rating_stream]
+MODULES = [catalog, retail, films, records, audits, viewers, recommendations, sales, view_stream, retail_stream, rating_stream]
 
 PAIRS = [
     (module, name[: -len("_job")])
@@ -46,4 +46,4 @@ def test_every_job_has_sql_or_a_test_in_test_queries_without_sql():
     }
     assert without_sql == {"distinct_viewers_approx", "people_enrichment", "name_reverse_udf",
                            "sales_summary_approx", "retail_yearly_reports", "statistics_reports", "film_reports",
-                           "movie_recommendations"}
+                           "movie_recommendations", "amount_quantile_sketches"}

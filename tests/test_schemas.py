@@ -45,6 +45,8 @@ OUTPUT_SCHEMAS = {
     "multilingual_viewers": "user_nickname string, num_languages bigint",
     "name_reverse_udf": "nickname string, first_name string, reversed_name string",
     "partition_summary": "year int, num_months bigint",
+    "amount_quantile_sketches": "period string, count bigint, min double, p25 double, p50 double, p75 double, max double",
+    "product_itemsets": "products array<string>, num_orders bigint",
     "people_enrichment": "id bigint, nickname string, name string, age int, birth_year int, years_to_retirement int",
     "retail_partitioned_load": "order_id bigint, product string, quantity_ordered int, price_each double, order_date timestamp, purchase_address string, city string, state string, year int, month int",
     "retail_rejected_lines": "source_file string, order_id string, product string, quantity_ordered string, price_each string, order_date string, purchase_address string, reason string",
