@@ -7,6 +7,11 @@ with the corpus and are never gathered in one place:
 2. The lists are exchanged by ranges of keys, and the counts of equal keys are
    added up. No key occurs twice in a chunk, so frequent ones make no large group.
 3. Each chunk gets back the sums for its own list and scores its texts.
+
+The two models match: counts of the background are scaled to the size of the
+target, so that neither knows rare words better just because it has read more.
+A text that belongs to a collection is scored without its own words and pairs
+in it. Otherwise its rare ones would always make it look like the target.
 """
 
 from __future__ import annotations
@@ -23,8 +28,8 @@ from pyspark.sql import functions as F
 from reelcart.llm.tables import read_texts, stored
 from reelcart.llm.text import find_words, mix, text_slices, word_hashes
 
-#: Weight of the pair model; the rest is that of single words.
-PAIR_WEIGHT = 0.6
+#: A word's chance behind another word starts from its chance anywhere, as if that had been seen this many times.
+PRIOR = 1000
 #: Words of a chunk, about.
 CHUNK = 2_000_000
 #: Words whose keys one range takes, about, and the ranges that there are at least.
@@ -145,19 +150,33 @@ def _add_up(group: tuple, rows: pa.Table) -> pa.Table:
         ("known", pa.int64()), ("n_target", pa.int64()), ("n_background", pa.int64())]))
 
 
+def own_counts(keys: np.ndarray, texts: np.ndarray, n_keys: int) -> np.ndarray:
+    """How often the key at each place occurs in the text at that place."""
+    _, at, counts = np.unique(texts * n_keys + keys, return_inverse=True, return_counts=True)
+    return counts[at]
+
+
 def _scores(known: int, totals: list[int]):
-    """Score the texts of a chunk, given the counts of its keys."""
+    """Score the texts of a chunk, given the counts of its keys in all texts."""
 
     def run(chunk: pa.Table, counted: pa.Table) -> pa.Table:
         vocabulary, codes, sizes = (unpack(chunk[c][0]).astype(t) for c, t in (("vocabulary", _U64), ("codes", np.int64), ("sizes", np.int64)))
-        _, words, pairs, second = list_keys(vocabulary, codes, sizes)
+        keys, words, pairs, second = list_keys(vocabulary, codes, sizes)
         counted = counted.sort_by("range")
         first = np.append(0, np.cumsum(sizes))
+        texts = np.repeat(np.arange(len(sizes)), sizes)
+        own_words, own_pairs = own_counts(words, texts, len(keys)), own_counts(pairs, texts[second], len(keys))
+        in_target = np.zeros(len(sizes), np.int64)
+        in_target[chunk["target"][0].as_py()] = 1
+        members = in_target, np.full(len(sizes), chunk["background"][0].as_py())
+        left = [total - (member * sizes)[texts] for total, member in zip(totals, members)]
         losses = []
-        for column, total in zip(("target", "background"), totals):
+        for column, member, scale in zip(("target", "background"), members, (1, left[0] / np.maximum(left[1], 1))):
             counts = np.concatenate([np.zeros(0), *(unpack(x) for x in counted[column])])
-            chance = (counts[words] + 0.5) / (total + 0.5 * (known + 1))
-            chance[second] = (1 - PAIR_WEIGHT) * chance[second] + PAIR_WEIGHT * counts[pairs] / np.maximum(counts[words[second - 1]], 1)
+            single = (counts[words] - own_words * member[texts]) * scale
+            chance = (single + 0.5) / (left[0] + 0.5 * (known + 1))
+            pair = (counts[pairs] - own_pairs * member[texts[second]]) * np.broadcast_to(scale, len(texts))[second]
+            chance[second] = (pair + PRIOR * chance[second]) / (single[second - 1] + PRIOR)
             sums = np.append(0, np.cumsum(-np.log(chance)))
             losses.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(sizes, 1))
         return pa.table([chunk["ids"].combine_chunks().flatten(), *map(pa.array, (sizes, *losses, losses[0] - losses[1]))],
@@ -168,8 +187,8 @@ def _scores(known: int, totals: list[int]):
 def _score(chunks: DataFrame, counted: DataFrame) -> DataFrame:
     """Score the texts of ``chunks``, which ``counted`` has too, by the words of all ``counted``.
 
-    There, ``target`` has the places of a chunk's texts that belong to the
-    target, and ``background`` is 1 if all its texts belong to the background.
+    ``target`` has the places of a chunk's texts that belong to the target, and
+    ``background`` is 1 if all its texts belong to the background.
     """
     ranges = max(LEAST_RANGES, (counted.agg(F.sum("n")).first()[0] or 0) // RANGE)
     lists = counted.select("chunk", "vocabulary", "codes", "sizes", "target", "background").mapInArrow(
@@ -179,12 +198,12 @@ def _score(chunks: DataFrame, counted: DataFrame) -> DataFrame:
     known, *totals = (x or 0 for x in sums.agg(*(F.sum(c) for c in ("known", "n_target", "n_background"))).first())
     key = chunks.schema["ids"].dataType.elementType.simpleString()
     found = sums.where("chunk IS NOT NULL").select("chunk", "range", "target", "background")
-    return chunks.select("chunk", "ids", "vocabulary", "codes", "sizes").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
+    return chunks.select("chunk", "ids", "vocabulary", "codes", "sizes", "target", "background").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         _scores(known, totals), f"doc_id {key}, n_words bigint, target_loss double, background_loss double, score double")
 
 
 def _belonging(chunks: DataFrame, target: Column, background: int) -> DataFrame:
-    return chunks.select("chunk", "n", "vocabulary", "codes", "sizes", target.alias("target"), F.lit(background).alias("background"))
+    return chunks.withColumns({"target": target, "background": F.lit(background)})
 
 
 def _no_places() -> Column:
@@ -194,26 +213,36 @@ def _no_places() -> Column:
 def fit_models(target: DataFrame, background: DataFrame) -> DataFrame:
     """The words of every text of both collections, stored in chunks for ``score_texts``."""
     everything = F.sequence(F.lit(0), F.size("ids") - 1)
-    return _belonging(_chunks(target), everything, 0).unionByName(_belonging(_chunks(background), _no_places(), 1))
+    return _belonging(_chunks(target), everything, 0).drop("ids").unionByName(_belonging(_chunks(background), _no_places(), 1).drop("ids"))
 
 
 def score_texts(documents: DataFrame, models: DataFrame) -> DataFrame:
-    """Return ``doc_id, n_words, target_loss, background_loss, score`` for every row of ``doc_id, text``.
+    """Score every row of ``doc_id, text``, none of which should be among the texts of ``models``.
 
-    Losses are means per word; ``score`` is the target's less the
-    background's, so lower means more like the target. Empty and NULL texts
-    have losses and score 0. Other columns are ignored.
+    Returns ``doc_id, n_words, target_loss, background_loss, score``. Losses are
+    means per word; ``score`` is the target's less the background's, so lower
+    means more like the target. Empty and NULL texts have losses and score 0.
+    Repeated rows are scored each, other columns are ignored, and an empty
+    table gives an empty result.
+    """
+    chunks = _belonging(_chunks(documents), _no_places(), 0)
+    return _score(chunks, chunks.drop("ids").unionByName(models.withColumn("chunk", F.lit(None).cast("bigint"))))
+
+
+def score_members(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Score documents against themselves: the target are those whose id is in ``target_ids``, the background are all.
+
+    Each is scored as if it belonged to neither, so members of the target and
+    others like them score alike. The columns are those of ``score_texts``.
     """
     chunks = _chunks(documents)
-    others = models.withColumn("chunk", F.lit(None).cast("bigint"))
-    return _score(chunks, _belonging(chunks, _no_places(), 0).unionByName(others))
+    # Only ids are joined, so no text has to move.
+    places = chunks.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(target_ids.select("doc_id"), "doc_id", "left_semi")
+    places = stored(places.groupBy("chunk").agg(F.collect_list("place").alias("places")), "places")
+    chunks = _belonging(chunks.join(places, "chunk", "left"), F.coalesce("places", _no_places()), 1)
+    return _score(chunks, chunks)
 
 
 def target_likeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much each document is like those labelled as good, compared with the whole corpus."""
-    chunks = _chunks(read_texts(spark, base_dir, "documents"))
-    good = read_texts(spark, base_dir, "labels").where("quality = 1").select("doc_id")
-    # Only ids are joined with the labels, so no text has to move.
-    places = chunks.select("chunk", F.posexplode("ids").alias("place", "doc_id")).join(good, "doc_id", "left_semi")
-    places = stored(places.groupBy("chunk").agg(F.collect_list("place").alias("places")), "places")
-    return _score(chunks, _belonging(chunks.join(places, "chunk", "left"), F.coalesce("places", _no_places()), 1))
+    return score_members(read_texts(spark, base_dir, "documents"), read_texts(spark, base_dir, "labels").where("quality = 1"))
