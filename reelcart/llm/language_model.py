@@ -31,7 +31,7 @@ from reelcart.llm.text import find_words, mix, text_slices, word_hashes
 #: A word's chance behind another word starts from its chance anywhere, as if that had been seen this many times.
 PRIOR = 1000
 #: Words of a chunk, about.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Words whose keys one range takes, about, and the ranges that there are at least.
 RANGE, LEAST_RANGES = 4_000_000, 32
 
