@@ -35,6 +35,7 @@ from reelcart.functions import parsing as P
 from reelcart.operators.observed import observed_counts
 from reelcart.operators.relational import exact_sum_as_double, order_bounded, top_k
 from reelcart.operators.stats import equal_width_histogram, summary_statistics
+from reelcart.plans.films import persisted
 from reelcart.session import work_dir
 from reelcart.sources.files import current_dataset, read_partitioned, replace_dataset
 from reelcart.sources.tables import read_table
@@ -219,15 +220,17 @@ def typed_clean_with_quarantine(raw: DataFrame, path: str) -> QuarantineResult:
     """Write the typed clean lines and, beside them, every line they drop or cannot date.
 
     Rejected lines go to ``<path>/rejected`` partitioned by reason, with their
-    raw texts; the lines per reason are observed while writing.
+    raw texts; the lines per reason are observed while writing. The input is
+    read once and kept for the second dataset.
     """
     clean_path, rejected_path = f"{path.rstrip('/')}/clean", f"{path.rstrip('/')}/rejected"
-    typed_clean(raw).write.mode("errorifexists").parquet(clean_path)
     per_reason = Observation("quarantine")
-    rejected = rejected_lines(raw).observe(
-        per_reason, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
-    )
-    rejected.write.mode("errorifexists").partitionBy("reason").parquet(rejected_path)
+    with persisted(raw.select("source_file", *DATA_FIELDS)) as lines:
+        typed_clean(lines).write.mode("errorifexists").parquet(clean_path)
+        rejected = rejected_lines(lines).observe(
+            per_reason, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+        )
+        rejected.write.mode("errorifexists").partitionBy("reason").parquet(rejected_path)
     return QuarantineResult(clean_path, rejected_path, observed_counts(per_reason, REJECT_REASONS))
 
 

@@ -6,7 +6,7 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import LongType, StructField, StructType
@@ -186,6 +186,18 @@ def compact_upsert_log(
     return covered
 
 
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Whether ``column`` has one of ``values``, which may include NULL."""
+    inside = F.col(column).isin([v for v in values if v is not None])
+    return inside | F.col(column).isNull() if None in values else inside
+
+
+def rows_without_match(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``existing``. A key with a NULL, such as a view without a date, equals itself."""
+    old = existing.select(*(F.col(k).alias(f"_old_{k}") for k in keys))
+    return rows.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left_anti")
+
+
 def merge_insert_new(
     source: DataFrame, target_path: str, keys: Sequence[str], partition_col: str | None = None
 ) -> int:
@@ -206,12 +218,8 @@ def merge_insert_new(
     existing = read_parquet_or_empty(spark, target_path, source.schema, partitions).select(*keys, *partitions)
     if partition_col:
         touched = [r[0] for r in source.select(partition_col).distinct().collect()]
-        inside = F.col(partition_col).isin([t for t in touched if t is not None])
-        existing = existing.where(inside | F.col(partition_col).isNull() if None in touched else inside)
-    # A key with a NULL, such as a view without a date, equals itself.
-    old = existing.select(*(F.col(k).alias(f"_old_{k}") for k in keys))
-    same = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys]
-    new_rows = candidates.join(old, same, "left_anti")
+        existing = existing.where(in_partitions(partition_col, touched))
+    new_rows = rows_without_match(candidates, existing, keys)
     if partition_col:
         # Rebalance on the partition column: few files per month, and adaptive
         # execution still splits a month that is too big for one writer.

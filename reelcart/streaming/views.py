@@ -20,10 +20,12 @@ from reelcart.streaming.sinks import (
     compact_upsert_log,
     ensure_table,
     file_stream,
+    in_partitions,
     latest_values,
     merge_insert_new,
     prefer_rocksdb_state,
     read_parquet_or_empty,
+    rows_without_match,
     upsert_log_writer,
 )
 
@@ -174,10 +176,8 @@ def _new_view_keys(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame
     seen = spark.read.schema(SEEN_VIEWS_SCHEMA).parquet(seen_path)
     # Keys written by an earlier attempt of this same batch do not count as
     # seen, so a replayed batch finds the same new keys again.
-    earlier = seen.where(F.col("view_month").isin(touched) & (F.col("batch_id") < batch_id))
-    return keyed.join(
-        earlier.select(*schemas.VIEW_KEY, "view_month"), [*schemas.VIEW_KEY, "view_month"], "left_anti"
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    earlier = seen.where(in_partitions("view_month", touched) & (F.col("batch_id") < batch_id))
+    return rows_without_match(keyed, earlier, schemas.VIEW_KEY).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def run_views_per_user_by_merge(
