@@ -25,6 +25,8 @@ BITS = 2
 MARGIN = 0.17
 #: Documents on either side of one block of comparisons.
 BLOCK = 512
+#: Members of a band that one task looks at before blocks are formed, about.
+PART = 500
 
 _U64 = np.uint64
 _FACTORS = np.random.default_rng(10).integers(1, 1 << 62, HASHES, dtype=_U64) * _U64(2) + _U64(1)
@@ -190,7 +192,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
        checked inside the task and only links that join components are
        written, so none between components is lost and no pairs are listed.
 
-    Every link is confirmed on the full sets of the two texts.
+    Every link is confirmed on the full sets of the two texts. Repeated texts
+    are equal sets; ``doc_id`` must be unique; an empty table gives an empty
+    result.
     """
     key = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select(F.col("doc_id").alias("id"), "text")
@@ -203,7 +207,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         F.min("id").alias("first"), *(F.any_value(s).alias(s) for s in [*_SIGNATURE, "bands"]))
     classes = stored(classes, "classes")
     banded = classes.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     # Written out, so that adaptive execution can split the join where one band holds many classes.
     members = stored(banded.join(stored(shared, "heads"), "band"), "bands")
 
@@ -225,14 +229,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     heads = sign(sign(heads, "a", "p"), "b", "q").where(estimated_similarity("p", "q") >= possible)
     links = confirmed(heads)
 
+    # The members of a large band are dealt out in parts, and each part gets a copy of what belongs to the whole band.
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     at = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    at = stored(at, "placed")
-    main = at.where("id = head").select("band", F.col("component").alias("main"))
+    at = stored(at.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")), "placed")
+    main = at.where("id = head").select("band", F.col("component").alias("main"), copies)
     apart = F.col("component") != F.col("main")
-    mixed = at.join(main, "band").withColumn("apart", apart)
+    mixed = at.join(main, ["band", "part"]).withColumn("apart", apart)
     blocks = mixed.groupBy("band").agg(
-        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"))
-    mixed = mixed.join(blocks.where("rows > 0"), "band")
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"),
+        F.max("n").alias("n")).where("rows > 0")
+    mixed = mixed.drop("n").join(blocks.select("band", "rows", "columns", copies), ["band", "part"])
     place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = mixed.where("apart").select("id", "component", "band", F.lit(True).alias("apart"), place("rows").alias("row"), every("columns").alias("column"))

@@ -10,8 +10,9 @@ suffixes can be settled without sorting them:
    the mark. The bytes that all heads of a cell share tell cells that cannot
    be repeated; the bytes that they cover together tell those that are.
 3. What remains lies near the edges of repeated passages. Each task sorts
-   these suffixes into a run, the runs are exchanged front-coded by range, and
-   a loser tree merges them, so that equal heads meet.
+   these suffixes into a run. Equal heads inside a run are settled there, and
+   one of them stands for all. The runs are exchanged front-coded by range, and
+   a loser tree merges them, so that equal heads of different runs meet.
 
 Suffixes are compared by a 64-bit hash of their head instead of its 400 bytes,
 which makes the exchange fifty times smaller.
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,12 +180,26 @@ def _cells(length: int, cell: int):
 
 
 def _suffix_runs(length: int, ranges: int):
-    """Sort the suffixes of a partition; one row per range holds its keys, front-coded, and where they come from."""
+    """Sort the suffixes of a partition; one row per range holds its keys, front-coded, and where they come from.
+
+    Each key is listed once, however many suffixes have it. A row with a
+    negative range holds the suffixes whose key occurs more than once here.
+    """
 
     def sorted_run(ids, starts, keys):
         ids, starts, keys = pa.concat_arrays(ids), np.concatenate(starts), np.concatenate(keys)
         order = np.argsort(keys)
         keys = keys[order]
+        same = keys[1:] == keys[:-1]
+        again = pa.array(order[np.append(False, same) | np.append(same, False)])
+        if len(again):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([-1 - TaskContext.get().partitionId()], pa.int32()), *[pa.array([b""], pa.binary())] * 2,
+                 pa.ListArray.from_arrays([0, len(again)], ids.take(again)),
+                 pa.ListArray.from_arrays([0, len(again)], pa.array(starts).take(again))],
+                ["range", "shared", "rest", "ids", "starts"])
+        first = np.append(True, ~same)
+        order, keys = order[first], keys[first]
         bounds = np.searchsorted(keys, np.array([(r << 64) // ranges for r in range(1, ranges)], dtype=_U64))
         for r, (low, high) in enumerate(zip([0, *bounds], [*bounds, len(keys)])):
             if high > low:
@@ -213,9 +229,12 @@ def _suffix_runs(length: int, ranges: int):
 
 
 def _repeated(length: int):
-    """Merge the runs of one range; returns the suffixes whose key occurs more than once."""
+    """Merge the runs of one range; returns the suffixes whose key occurs in several, or those already known."""
 
     def merge(group: tuple, rows: pa.Table) -> pa.Table:
+        if group[0].as_py() < 0:
+            start = rows["starts"].combine_chunks().flatten()
+            return pa.table({"id": rows["ids"].combine_chunks().flatten(), "first": start, "last": start})
         runs = [read_run(s.as_py(), r.as_py()) for s, r in zip(rows["shared"], rows["rest"])]
         sizes = np.array([len(s.as_py()) for s in rows["shared"]])
         taken = (np.cumsum(sizes) - sizes).tolist()
@@ -237,8 +256,9 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, mark: int = MARK, c
 
     ``bytes`` (from, to, from, to, ...) covers each byte that lies in any
     ``length`` bytes of UTF-8 that also start at another place, in the same
-    text or another. NULL and short texts have none. Takes ``doc_id, text``
-    and any other columns; ``doc_id`` must be unique.
+    text or another. NULL and short texts have none, and an empty table gives
+    an empty result. Takes ``doc_id, text`` and any other columns; ``doc_id``
+    must be unique, so copies of a text count as repeats only under other ids.
     """
     key = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select(F.col("doc_id").alias("id"), "text")
