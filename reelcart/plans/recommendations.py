@@ -1,4 +1,4 @@
-"""Movies for each viewer, learned from what viewers with similar taste watched."""
+"""Movies for each viewer, learned from what viewers with similar taste watched, and keywords from what they write."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelcart.operators.cleaning import with_dense_id
+from reelcart.operators.relational import top_n_per_group
 from reelcart.schemas import MOVIE_KEY
 from reelcart.session import ensure_checkpoint_dir, work_dir
 from reelcart.sources.tables import read_table
@@ -148,6 +149,37 @@ def hits(recommended: DataFrame, next_views: DataFrame) -> int:
     return recommended.join(next_views, ["user_nickname", *MOVIE_KEY], "left_semi").count()
 
 
+def comment_keywords(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` words per movie that its comments use often and those of other movies rarely.
+
+    A word weighs the number of the movie's comments with it, times the
+    logarithm of how few movies have it. Words are runs of letters of any
+    script in lower case. Words that every movie has are never chosen; ratings
+    without a comment, a title or a director are left out.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comment", F.lit(r"(\p{L}+)")), F.lower))
+    uses = ratings.where("movie_title IS NOT NULL AND movie_director IS NOT NULL").select(
+        *MOVIE_KEY, F.explode(words).alias("word")).groupBy(*MOVIE_KEY, "word").agg(F.count(F.lit(1)).alias("num_comments"))
+    all_movies = uses.select(*MOVIE_KEY).distinct().agg(F.count(F.lit(1))).scalar()
+    spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("num_movies")).select(
+        "word", F.ln(all_movies / F.col("num_movies")).alias("rarity")).where("rarity > 0")
+    scored = uses.join(spread, "word").select(*MOVIE_KEY, "word", "num_comments", (F.col("num_comments") * F.col("rarity")).alias("score"))
+    return top_n_per_group(scored, MOVIE_KEY, [F.desc("score"), F.asc("word")], k)
+
+
+COMMENT_KEYWORDS_SQL = r"""
+WITH w AS (SELECT movie_title, movie_director, unnest(list_distinct(list_transform(
+               regexp_extract_all(comment, '\p{L}+'), lambda x: lower(x)))) AS word
+           FROM movie_ratings WHERE movie_title IS NOT NULL AND movie_director IS NOT NULL),
+u AS (SELECT movie_title, movie_director, word, count(*) AS num_comments FROM w GROUP BY ALL),
+m AS (SELECT word, count(*) AS num_movies FROM u GROUP BY word),
+n AS (SELECT count(*) AS all_movies FROM (SELECT DISTINCT movie_title, movie_director FROM u))
+SELECT movie_title, movie_director, word, num_comments, num_comments * ln(all_movies / num_movies) AS score
+FROM u JOIN m USING (word), n WHERE num_movies < all_movies
+QUALIFY row_number() OVER (PARTITION BY movie_title, movie_director ORDER BY score DESC, word) <= 5
+"""
+
+
 def movie_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten unseen movies for every viewer; the hits in the next export are logged beside those of the most popular movies.
 
@@ -159,3 +191,8 @@ def movie_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     log.info("hits in the next export: %d, of the most popular movies: %d",
              hits(recommended, update), hits(most_popular(watched), update))
     return recommended
+
+
+def comment_keywords_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five telling words per movie from its viewers' comments. Reads ``movie_ratings``."""
+    return comment_keywords(read_table(spark, base_dir, "movie_ratings"))

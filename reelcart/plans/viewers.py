@@ -1,4 +1,4 @@
-"""What viewers do over time: sessions, and views without a contract."""
+"""What viewers do over time: sessions, months in which they come back, and views without a contract."""
 
 from __future__ import annotations
 
@@ -93,6 +93,38 @@ SELECT *, CAST(view_date - last_end AS INTEGER) AS days_lapsed FROM w
 """
 
 
+def viewer_retention(views: DataFrame) -> DataFrame:
+    """How many viewers of each first-view month still watch in every later month, up to the last month with a view.
+
+    Views are first reduced to one row per viewer and month, so a viewer is
+    never more rows than there are months. Views without a viewer or a date
+    are left out; an empty table has no cohorts.
+    """
+    months = views.where("user_nickname IS NOT NULL AND view_date IS NOT NULL").select(
+        "user_nickname", F.trunc("view_date", "month").alias("month")).distinct()
+    active = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_nickname"))).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("viewers"))
+    last_month = F.trunc(views.agg(F.max("view_date")).scalar(), "month")
+    calendar = active.where("cohort = month").select(
+        "cohort", F.col("viewers").alias("size"), F.explode(F.sequence("cohort", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    viewers = F.coalesce("viewers", F.lit(0))
+    return calendar.join(active, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), viewers.alias("viewers"),
+        (viewers / F.col("size")).alias("retention"))
+
+
+VIEWER_RETENTION_SQL = """
+WITH v AS (SELECT DISTINCT user_nickname, CAST(date_trunc('month', view_date) AS DATE) AS month FROM movie_views),
+c AS (SELECT user_nickname, min(month) AS cohort FROM v GROUP BY user_nickname),
+s AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort),
+g AS (SELECT cohort, size, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM v), INTERVAL 1 MONTH)) AS DATE) AS month FROM s)
+SELECT g.cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+       count(v.user_nickname) AS viewers, count(v.user_nickname) / g.size AS retention
+FROM g LEFT JOIN (SELECT * FROM v JOIN c USING (user_nickname)) v ON v.cohort = g.cohort AND v.month = g.month
+GROUP BY g.cohort, g.month, g.size
+"""
+
+
 def viewing_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions of each user, ended by half an hour without an event. Reads ``events``."""
     return viewing_sessions(read_table(spark, base_dir, "events"))
@@ -101,3 +133,8 @@ def viewing_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def views_without_valid_contract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views on days without a valid contract. Reads ``movie_views`` and ``contracts``."""
     return views_without_valid_contract(read_table(spark, base_dir, "movie_views"), read_table(spark, base_dir, "contracts"))
+
+
+def viewer_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewers who come back, by the month of their first view. Reads ``movie_views``."""
+    return viewer_retention(read_table(spark, base_dir, "movie_views"))

@@ -77,6 +77,10 @@ OUTPUT_SCHEMAS = {
     "top_rated_with_genres": "title string, director string, imdb_rating decimal(3,1), genres array<string>",
     "top_viewers": "user_nickname string, num_views bigint",
     "users_without_contract": "nickname string, registration_date date",
+    "viewer_retention": "cohort date, months_since int, viewers bigint, retention double",
+    "catalog_rejected_rows": "table_name string, user_nickname string, movie_title string, movie_director string,"
+                             " detail string, reason string",
+    "comment_keywords": "movie_title string, movie_director string, word string, num_comments bigint, score double",
     "viewing_sessions": "user_id bigint, session_start timestamp, session_end timestamp, num_events bigint",
     "views_with_ratings_stream": "user_nickname string, movie_title string, movie_director string, view_date date,"
                                  " imdb_id string, rating_date date, rating decimal(2,1), days_to_rating int",
