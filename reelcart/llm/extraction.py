@@ -25,6 +25,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template title textarea select svg math iframe object canvas".split())
+#: Elements that hold one paragraph or line, so that the element around them says more.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6 pre dt dd figcaption center font".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.S)
@@ -32,6 +34,20 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Element:
+    """An open or closed element: the one around it, and how many elements of each kind lie directly in it."""
+
+    __slots__ = ("parent", "kind", "kinds")
+
+    def __init__(self, parent: Element | None, kind: str):
+        self.parent, self.kind, self.kinds = parent or self, kind, {}
+        self.parent.kinds[kind] = self.parent.kinds.get(kind, 0) + 1
+
+    def alike(self) -> int:
+        """How many elements beside this one, itself included, have its tag and names."""
+        return self.parent.kinds[self.kind]
+
+
 class Block(NamedTuple):
     """Text between two block-level tags, with the features of the elements around it."""
 
@@ -39,6 +55,7 @@ class Block(NamedTuple):
     linked: int
     tag: str
     around: tuple[str, ...]
+    element: Element
 
 
 @lru_cache(maxsize=50_000)
@@ -49,7 +66,7 @@ def _element_features(tag: str, attributes: str) -> tuple[str, ...]:
 
 def text_blocks(page: str) -> Iterator[Block]:
     """The leaf blocks of a page in order; white space inside a block becomes one space."""
-    open_tags: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    open_tags: list[tuple[str, tuple[str, ...], Element]] = [("", (), Element(None, ""))]
     parts: list[str] = []
     at = linked = 0
     in_link = False
@@ -87,20 +104,53 @@ def text_blocks(page: str) -> Iterator[Block]:
             elif tag not in VOID:
                 if open_tags[-1][0] == "p" or open_tags[-1][0] == tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
                     open_tags.pop()
-                around = open_tags[-1][1]
-                new = tuple(f for f in _element_features(tag, attributes) if f not in around)
-                open_tags.append((tag, around + new))
+                _, around, parent = open_tags[-1]
+                found = _element_features(tag, attributes)
+                open_tags.append((tag, around + tuple(f for f in found if f not in around), Element(parent, " ".join(found))))
     parts.append(page[at:])
     yield from block()
 
 
-def features(block: Block) -> tuple[str, ...]:
-    """What the model sees of a block: the elements around it, its tag, length, links and punctuation."""
+def _shape(block: Block) -> tuple[str, int, bool]:
+    """Length class, share of linked text in thirds, and whether the text ends like a sentence."""
     words = block.text.count(" ") + 1
     length = "short" if words < 4 else "line" if words < 12 else "long"
-    links = round(3 * min(1.0, block.linked / len(block.text)))
-    sentence = block.text[-1] in ".!?:\"'”»…"
-    return (*block.around, f"tag {block.tag}", f"links {links}", f"{length} {sentence}", f"{length} {block.tag}", "any")
+    return length, round(3 * min(1.0, block.linked / len(block.text))), block.text[-1] in ".!?:\"'”»…。！？"
+
+
+def page_features(blocks: list[Block]) -> list[tuple[str, ...]]:
+    """What the model sees of each block of a page.
+
+    This is the elements around it and their names, its own length, links and
+    punctuation, and the layout, which needs no names: whether it lies in the
+    element that holds most running text, before or after that text, in one of
+    several elements that look alike, and what its neighbours are like.
+    """
+    shapes = [_shape(b) for b in blocks]
+    holders = [b.element.parent if b.tag in LINES else b.element for b in blocks]
+    prose: dict[Element, float] = {}
+    for block, (length, links, sentence), holder in zip(blocks, shapes, holders):
+        if length != "short" and sentence and not links:
+            for share in (1.0, 0.8, 0.6):
+                prose[holder] = prose.get(holder, 0.0) + share * len(block.text)
+                holder = holder.parent
+    best = max(prose, key=prose.__getitem__, default=None)
+    levels = [next((i for i, e in enumerate((h, h.parent, h.parent.parent, h.parent.parent.parent)) if e is best), 9) for h in holders]
+    running = [i for i, (level, shape) in enumerate(zip(levels, shapes)) if level < 9 and shape[2] and shape[0] != "short"]
+    first, last = (running[0], running[-1]) if running else (0, len(blocks))
+
+    edge = ("none", 0, False)
+    found = []
+    for i, (block, shape, holder, level) in enumerate(zip(blocks, shapes, holders, levels)):
+        length, links, sentence = shape
+        before, after = shapes[i - 1] if i else edge, shapes[i + 1] if i + 1 < len(shapes) else edge
+        side = "above" if i < first else "below" if i > last else "amid"
+        alike = min(3, max(holder.alike(), holder.parent.alike()))
+        found.append((
+            *block.around, f"tag {block.tag}", f"links {links}", f"{length} {sentence}", f"{length} {block.tag}", "any",
+            f"level {level} {side}", f"level {level} alike {alike}", f"{side} {length} {links}",
+            f"before {before[0]} {before[1]}", f"after {after[0]} {after[1]}", f"sign {'©' in block.text}"))
+    return found
 
 
 class MainTextModel:
@@ -177,17 +227,19 @@ class MainTextModel:
     def main_text(self, page: str | None) -> str:
         """The blocks of main text, joined by one space."""
         blocks = list(text_blocks(page or ""))
-        return " ".join(b.text for b, main in zip(blocks, self.decode([features(b) for b in blocks])) if main)
+        return " ".join(b.text for b, main in zip(blocks, self.decode(page_features(blocks))) if main)
 
 
 def label_blocks(pieces: list[tuple[str, bool]]) -> list[tuple[tuple[str, ...], int]]:
     """Features and labels of the blocks of a page given as labelled pieces."""
-    marked = "".join(re.sub(r">([^<]+)", r">\1" + "\x02", piece) if main else piece for piece, main in pieces)
-    return [(features(b._replace(text=b.text.replace("\x02", "") or "-")), int("\x02" in b.text)) for b in text_blocks(marked)]
+    marked = "".join(re.sub(r"(^|>)([^<]+)", "\\1\\2\x02", piece) if main else piece for piece, main in pieces)
+    blocks = list(text_blocks(marked))
+    found = page_features([b._replace(text=b.text.replace("\x02", "") or "-") for b in blocks])
+    return [(f, int("\x02" in b.text)) for f, b in zip(found, blocks)]
 
 
 @lru_cache(maxsize=1)
-def train_main_text(pages: int = 1000, seed: int = 1) -> MainTextModel:
+def train_main_text(pages: int = 2000, seed: int = 1) -> MainTextModel:
     """Fit the model on labelled example pages."""
     draw = random.Random(seed)
     return MainTextModel([label_blocks(labelled_page(draw)) for _ in range(pages)])

@@ -1,12 +1,15 @@
 """Labelled example pages, from which the main-text model learns.
 
 The pages are put together at random from common parts of web sites. Which
-part is main text is known by construction. Their words mean nothing.
+part is main text is known by construction. Their words mean nothing. Some
+sites name their parts, others use names that say nothing, or none, and some
+use no elements with a meaning, so that the model also learns from layout.
 """
 
 from __future__ import annotations
 
 import random
+from typing import NamedTuple
 
 #: Words that sites use in class, id and role attributes for each kind of part.
 NAMES = {
@@ -23,6 +26,25 @@ NAMES = {
 }
 #: Elements that hold each kind of part, besides div and section.
 ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "notice": "dialog", "advert": "aside", "form": "form"}
+#: Names that say nothing about the part.
+NEUTRAL = "row col box block inner outer wrap left right flex grid item px py mt text sm lg section unit cell area".split()
+
+
+class Site(NamedTuple):
+    """How a site marks up its pages."""
+
+    draw: random.Random
+    names: str
+    plain: bool
+    paragraph: str
+
+    def attribute(self, kind: str, keys: tuple[str, ...] = ("class",)) -> str:
+        """A class, id or role attribute for a kind of part, or nothing on sites without names."""
+        if self.names == "none":
+            return ""
+        known = NAMES[kind] if self.names == "telling" else NEUTRAL
+        names = self.draw.choice(["-", " ", "_"]).join(self.draw.sample(known, self.draw.choice([1, 1, 2])))
+        return f' {self.draw.choice(keys)}="{names}"'
 
 
 def _words(draw: random.Random, low: int, high: int) -> str:
@@ -36,41 +58,51 @@ def _sentences(draw: random.Random, low: int, high: int) -> str:
     return " ".join(_words(draw, 1, 16).capitalize() + draw.choice("...?!") for _ in range(draw.randint(low, high)))
 
 
-def _box(draw: random.Random, kind: str, inner: str) -> str:
-    names = draw.sample(NAMES[kind], draw.choice([1, 1, 2]))
-    name = draw.choice(["-", " ", "_"]).join(names)
-    own = ELEMENTS.get(kind)
-    if own and draw.random() < 0.5:
-        return f"<{own}{draw.choice(['', f' class={chr(34)}{name}{chr(34)}'])}>{inner}</{own}>"
-    tag = draw.choice(["div", "div", "section", "ul" if kind in ("menu", "share") else "div"])
-    return f'<{tag} {draw.choice(["class", "id", "class", "role"])}="{name}">{inner}</{tag}>'
+def _box(site: Site, kind: str, inner: str) -> str:
+    draw, own = site.draw, ELEMENTS.get(kind)
+    if own and not site.plain and draw.random() < 0.5:
+        return f"<{own}{draw.choice(['', site.attribute(kind)])}>{inner}</{own}>"
+    tag = "div" if site.plain else draw.choice(["div", "div", "section", "ul" if kind in ("menu", "share") else "div"])
+    return f"<{tag}{site.attribute(kind, ('class', 'id', 'class', 'role'))}>{inner}</{tag}>"
+
+
+def _links(site: Site, kind: str) -> str:
+    draw = site.draw
+    links = [f"<a href='#'>{_words(draw, 1, 3)}{draw.choice(['', '', '.', ','])}</a>" for _ in range(draw.randint(2, 7))]
+    if draw.random() < 0.25:
+        return _box(site, kind, draw.choice([" ", " | ", "<br>"]).join(links))
+    return _box(site, kind, "".join(f"<li>{link}</li>" for link in links))
 
 
-def _boilerplate(draw: random.Random, kind: str) -> str:
+def _boilerplate(site: Site, kind: str) -> str:
+    draw = site.draw
     if kind in ("menu", "share"):
-        return _box(draw, kind, "".join(f"<li><a href='#'>{_words(draw, 1, 3)}{draw.choice(['', '', '.', ','])}</a></li>" for _ in range(draw.randint(2, 7))))
+        return _links(site, kind)
     if kind == "sidebar":
         link = lambda: f"<p><a href='#'>{_words(draw, 3, 12)}</a></p>"
         inner = draw.choice([link, lambda: f"<p>{_sentences(draw, 1, 3)}</p>"])
-        return _box(draw, kind, f"<h3>{_words(draw, 1, 3)}</h3>" + "".join(inner() for _ in range(draw.randint(1, 4))))
+        return _box(site, kind, f"<h3>{_words(draw, 1, 3)}</h3>" + "".join(inner() for _ in range(draw.randint(1, 4))))
     if kind == "comments":
-        tag = draw.choice(["div", "li", "article", "p"])
-        one = lambda: f'<{tag} class="{draw.choice(NAMES[kind])}"><b>{_words(draw, 1, 2)}</b><p>{_sentences(draw, 1, 5)}</p></{tag}>'
-        return _box(draw, kind, f"<h2>{_words(draw, 1, 2)}</h2>" + "".join(one() for _ in range(draw.randint(1, 5))))
+        tag, name = draw.choice(["div", "li", "div" if site.plain else "article", "p"]), site.attribute(kind)
+        one = lambda: f"<{tag}{name}><b>{_words(draw, 1, 2)}</b><p>{_sentences(draw, 1, 5)}</p></{tag}>"
+        return _box(site, kind, f"<h2>{_words(draw, 1, 2)}</h2>" * draw.randint(0, 1) + "".join(one() for _ in range(draw.randint(1, 5))))
     if kind == "form":
-        return _box(draw, kind, f"<label>{_words(draw, 1, 3)}</label><input><p>{_sentences(draw, 0, 1)}</p><button>{_words(draw, 1, 2)}</button>")
+        return _box(site, kind, f"<label>{_words(draw, 1, 3)}</label><input><p>{_sentences(draw, 0, 1)}</p><button>{_words(draw, 1, 2)}</button>")
     if kind == "header":
-        return _box(draw, kind, f"<{draw.choice(['p', 'h1', 'h2', 'div'])}>{_words(draw, 1, 6)}")
+        return _box(site, kind, f"<{draw.choice(['p', 'h1', 'h2', 'div'])}>{_words(draw, 1, 6)}")
     text = _sentences(draw, 1, 3) if draw.random() < 0.7 else _words(draw, 1, 8)
-    return _box(draw, kind, draw.choice([text, f"<p>{text}</p>", f"<p>{text} <a href='#'>{_words(draw, 1, 2)}</a></p>"]))
+    if kind == "footer" and draw.random() < 0.5:
+        text = f"© {text}"
+    return _box(site, kind, draw.choice([text, f"<p>{text}</p>", f"<p>{text} <a href='#'>{_words(draw, 1, 2)}</a></p>"]))
 
 
-def _main_part(draw: random.Random) -> str:
-    kind = draw.random()
+def _main_part(site: Site) -> str:
+    draw, kind = site.draw, site.draw.random()
     if kind < 0.7:
-        return f"<p>{_sentences(draw, 1, 7)}</p>"
-    if kind < 0.78:
-        return f"<p>{_words(draw, 1, 4).capitalize()}.</p>"
+        text = _sentences(draw, 1, 7)
+        return f"{text}<br><br>" if site.paragraph == "br" else f"<{site.paragraph}>{text}</{site.paragraph}>"
+    if kind < 0.8:
+        return f"<p>{_words(draw, 1, 4).capitalize()}{draw.choice('.. *')}</p>"
     if kind < 0.86:
         return f"<h2>{_words(draw, 1, 6)}</h2>"
     if kind < 0.92:
@@ -82,17 +114,20 @@ def _main_part(draw: random.Random) -> str:
 
 def labelled_page(draw: random.Random) -> list[tuple[str, bool]]:
     """A page as pieces of HTML, each with whether its text is main text."""
-    pick = lambda kinds, low, high: [(_boilerplate(draw, k), False) for k in draw.choices(kinds, k=draw.randint(low, high))]
+    names = draw.choices(["telling", "neutral", "none"], [8, 2, 2])[0]
+    site = Site(draw, names, names != "telling" and draw.random() < 0.7, draw.choice(["p"] * 8 + ["div", "br"]))
+    pick = lambda kinds, low, high: [(_boilerplate(site, k), False) for k in draw.choices(kinds, k=draw.randint(low, high))]
     top = pick(["menu", "header", "notice", "advert", "form"], 1, 5)
     bottom = pick(["footer", "sidebar", "comments", "share", "notice", "advert", "menu", "form"], 1, 6)
     heading = [(f"<h1>{_words(draw, 2, 9)}</h1>", True)] if draw.random() < 0.8 else []
-    body = heading + [(_main_part(draw), True) for _ in range(draw.randint(1, 12))]
-    for piece in pick(["advert", "share", "sidebar", "notice", "form", "header", "menu"], 0, 2):
+    body = heading + [(_main_part(site), True) for _ in range(draw.choice([1, 1, 2, 3, 4, 6, 8, 12]))]
+    for piece in pick(["advert", "share", "sidebar", "notice", "form", "header", "menu"], 0, 3 if names == "telling" else 0):
         body.insert(draw.randint(0, len(body)), piece)
     body += pick(["comments", "share", "sidebar", "footer"], 0, 2)
-    tag = draw.choice(["article", "article", "main", "div", "section"])
-    name = f' class="{draw.choice(NAMES["main"])}"' if tag in ("div", "section") or draw.random() < 0.4 else ""
+    tag = draw.choice(["div", "div", "td"] if site.plain else ["article", "article", "main", "div", "section"])
+    name = site.attribute("main") if tag in ("div", "section") or draw.random() < 0.4 else ""
     if draw.random() < 0.1:
         name = ""
-    wrap = draw.choice(["", '<div class="wrapper container">', '<div id="page">', "<main>"])
-    return [(f"<title>{_words(draw, 2, 8)}</title><body>{wrap}", False), *top, (f"<{tag}{name}>", False), *body, (f"</{tag}>", False), *bottom]
+    start, end = ("<table><tr><td>", "</td></tr></table>") if tag == "td" else (f"<{tag}{name}>", f"</{tag}>")
+    wrap = draw.choice(["", '<div class="wrapper container">', '<div id="page">', "<div>" if site.plain else "<main>"])
+    return [(f"<title>{_words(draw, 2, 8)}</title><body>{wrap}", False), *top, (start, False), *body, (end, False), *bottom]

@@ -5,6 +5,7 @@ import random
 from reelcart.llm import extraction
 from reelcart.llm.labelled_pages import labelled_page
 from reelcart.llm.tables import read_texts
+from site_pages import PAGES
 
 # A page made up for the test.
 PAGE = """<html><body><div id=hd class=site-header><a href=/>Home</a></div><div class="cookie-notice">We use cookies.</div>
@@ -24,6 +25,17 @@ def test_unseen_pages():
     assert right / total > 0.98
 
 
+def test_layouts_and_languages_without_known_names():
+    model = extraction.train_main_text()
+    wrong, total = [], 0
+    for name, pieces in PAGES.items():
+        page = extraction.label_blocks(pieces)
+        labels = model.decode([found for found, _ in page])
+        wrong += [(name, i) for i, (label, (_, main)) in enumerate(zip(labels, page)) if label != main]
+        total += len(page)
+    assert len(wrong) <= 0.05 * total, wrong
+
+
 def test_page():
     assert extraction.train_main_text().main_text(PAGE) == "The title First paragraph & more. Second paragraph."
 
