@@ -155,11 +155,13 @@ def comment_keywords(ratings: DataFrame, k: int = 5) -> DataFrame:
     A word weighs the number of the movie's comments with it, times the
     logarithm of how few movies have it. Words are runs of letters of any
     script in lower case. Words that every movie has are never chosen; ratings
-    without a comment, a title or a director are left out.
+    without a comment, a title or a director are left out. The counts are
+    stored, so that the comments are read once.
     """
     words = F.array_distinct(F.transform(F.regexp_extract_all("comment", F.lit(r"(\p{L}+)")), F.lower))
     uses = ratings.where("movie_title IS NOT NULL AND movie_director IS NOT NULL").select(
         *MOVIE_KEY, F.explode(words).alias("word")).groupBy(*MOVIE_KEY, "word").agg(F.count(F.lit(1)).alias("num_comments"))
+    uses = _kept(uses, "comment-words")
     all_movies = uses.select(*MOVIE_KEY).distinct().agg(F.count(F.lit(1))).scalar()
     spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("num_movies")).select(
         "word", F.ln(all_movies / F.col("num_movies")).alias("rarity")).where("rarity > 0")
