@@ -102,8 +102,8 @@ def viewer_retention(views: DataFrame) -> DataFrame:
     """
     months = views.where("user_nickname IS NOT NULL AND view_date IS NOT NULL").select(
         "user_nickname", F.trunc("view_date", "month").alias("month")).distinct()
-    active = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_nickname"))).groupBy("cohort", "month").agg(
-        F.count(F.lit(1)).alias("viewers"))
+    first_month = F.min("month").over(Window.partitionBy("user_nickname").orderBy("month"))
+    active = months.withColumn("cohort", first_month).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("viewers"))
     last_month = F.trunc(views.agg(F.max("view_date")).scalar(), "month")
     calendar = active.where("cohort = month").select(
         "cohort", F.col("viewers").alias("size"), F.explode(F.sequence("cohort", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
