views_without_valid_contract: stop repeating contracts for each of their months

Symptom: the query shuffled far more than it read, and an open-ended contract cost one row for every month up to the last view.
Evidence: on 1.1 million views and 63 thousand contracts it shuffled 203 MB; 92 MB of that was a calendar of contract months, shuffled three times, and the views were scanned once more for their last day.
Fix: the latest end among the contracts that have started by a day tells whether the day is covered and, if not, when the last contract ended; so a contract is one row in the month it starts, and no last day is needed.
Effect: at 1 GB of input CPU 600 -> 460 s, shuffle 2.31 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 176 MB; at 6 GB of input CPU 2310 -> 1477 s, shuffle 14.12 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.68 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 624 -> 418 s, shuffle 2.27 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 176 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -9,6 +11,9 @@ from pyspark.sql.window import Window
 from reelcart.plans.catalog import distinct_views
 from reelcart.sources.tables import read_table
 
+#: Stands for the end of a contract without one.
+OPEN_END = dt.date.max
+
 
 def viewing_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Group each user's events into sessions, which end where no event follows within ``gap``.
@@ -53,34 +58,28 @@ GROUP BY user_id, session
 def views_without_valid_contract(views: DataFrame, contracts: DataFrame) -> DataFrame:
     """Views on days when none of the user's contracts was valid, with the last one that had ended by then.
 
-    Contracts are cut at month borders, so that views meet them by user and
-    month: one row holds a month's valid stretches and contract ends (at most
-    one per day, or pair of days), and the last end before that month.
+    Of the user's contracts that have started by a day, the latest end tells
+    both: if it has not passed, the day is covered; if it has, it is the last
+    end. Views meet it by user and month: one row holds the contracts that
+    start in the month (at most one per day) and the latest end of earlier ones.
     """
     views = distinct_views(views).withColumn("month", F.trunc("view_date", "month"))
-    last_view = views.agg(F.max("view_date")).scalar()
-    periods = contracts.where("end_date IS NULL OR end_date >= start_date").select(
-        "user_nickname", "start_date", "end_date", F.least(F.coalesce("end_date", last_view), last_view).alias("until"))
-    month_start = F.trunc("start_date", "month")
-    months = periods.where("start_date <= until").select(
-        "user_nickname", "start_date", "until", F.explode(F.sequence(month_start, "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    valid = F.struct(F.greatest("start_date", "month").alias("first"), F.least("until", F.last_day("month")).alias("last"))
-    nothing = F.lit(None).cast("date")
-    calendar = months.select("user_nickname", "month", valid.alias("valid"), nothing.alias("ended")).unionByName(
-        periods.where("end_date IS NOT NULL").select(
-            "user_nickname", F.trunc("end_date", "month").alias("month"), F.col("end_date").alias("ended")), allowMissingColumns=True
-    ).unionByName(views.select("user_nickname", "month").distinct(), allowMissingColumns=True)
+    periods = contracts.where("start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)").groupBy(
+        "user_nickname", "start_date").agg(F.max(F.coalesce("end_date", F.lit(OPEN_END))).alias("end_date"))
+    months = views.select("user_nickname", "month").distinct().unionByName(periods.select(
+        "user_nickname", F.trunc("start_date", "month").alias("month"), F.struct("start_date", "end_date").alias("period")),
+        allowMissingColumns=True)
     earlier = Window.partitionBy("user_nickname").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = calendar.groupBy("user_nickname", "month").agg(
-        F.collect_set("valid").alias("valid"), F.collect_set("ended").alias("ends"), F.max("ended").alias("ended")
-    ).withColumn("ended_before", F.max("ended").over(earlier))
+    months = months.groupBy("user_nickname", "month").agg(
+        F.collect_list("period").alias("started"), F.max("period.end_date").alias("latest_end")
+    ).withColumn("end_before", F.max("latest_end").over(earlier)).drop("latest_end").where("end_before IS NOT NULL OR size(started) > 0")
 
     day = F.col("view_date")
-    in_month = F.array_max(F.filter("ends", lambda end: end < day))
-    return views.join(calendar, ["user_nickname", "month"], "left").where(
-        ~F.coalesce(F.exists("valid", lambda v: day.between(v["first"], v["last"])), F.lit(False))
-    ).select("user_nickname", "movie_title", "movie_director", "view_date", F.greatest("ended_before", in_month).alias("last_end")
-             ).withColumn("days_lapsed", F.datediff("view_date", "last_end"))
+    end_in_month = F.array_max(F.transform(F.filter("started", lambda c: c["start_date"] <= day), lambda c: c["end_date"]))
+    return views.join(months, ["user_nickname", "month"], "left").withColumn(
+        "last_end", F.greatest("end_before", end_in_month)).where("last_end IS NULL OR last_end < view_date").select(
+        "user_nickname", "movie_title", "movie_director", "view_date", "last_end",
+        F.datediff("view_date", "last_end").alias("days_lapsed"))
 
 
 VIEWS_WITHOUT_VALID_CONTRACT_SQL = """

@@ -53,3 +53,7 @@ def test_view_counts_pre_aggregate_before_the_user_shuffle(spark, sf_small):
     plan = _plan(catalog.views_per_user_job(spark, sf_small))
     assert plan.count("HashAggregate") >= 4
     assert "partial_count" in plan
+
+
+def test_contracts_are_not_repeated_for_each_of_their_months(spark, sf_small):
+    assert "Generate" not in _plan(viewers.views_without_valid_contract_job(spark, sf_small))

@@ -81,3 +81,24 @@ def test_lapsed_contracts_by_hand(spark):
         spark.createDataFrame(contracts, "user_nickname string, start_date date, end_date date").withColumn("city", F.lit("x")))
     rows = [tuple(r) for r in found.collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+VIEW = "user_nickname string, movie_title string, movie_director string, view_date date"
+CONTRACT = "user_nickname string, start_date date, end_date date"
+
+
+def test_views_without_contract_with_missing_values_and_repeats(spark):
+    on = lambda month, day: dt.date(2024, month, day)
+    contracts = [("a", on(1, 10), on(1, 20)), ("a", on(1, 10), on(1, 20)), ("a", on(1, 12), on(1, 15)), ("b", None, None), ("b", None, on(1, 5)),
+                 ("c", on(3, 5), None), ("c", on(3, 1), on(3, 2)), (None, on(1, 1), None), ("d", on(2, 9), on(2, 1))]
+    views = [("a", "t", "d", on(1, 9)), ("a", "t", "d", on(1, 20)), ("a", "t", "d", on(1, 21)), ("a", "t", "d", on(1, 21)), ("a", None, None, on(4, 1)),
+             ("a", "t", "d", None), ("b", "t", "d", on(1, 6)), ("c", "t", "d", on(3, 4)), ("c", "t", "d", on(3, 5)), ("c", "t", "d", dt.date.max),
+             (None, "t", "d", on(1, 2)), ("d", "t", "d", on(2, 10))]
+    found = views_without_valid_contract(spark.createDataFrame(views, VIEW), spark.createDataFrame(contracts, CONTRACT)).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        ("a", "t", "d", on(1, 9), None, None), ("a", "t", "d", on(1, 21), on(1, 20), 1), ("a", None, None, on(4, 1), on(1, 20), 72),
+        ("a", "t", "d", None, None, None), ("b", "t", "d", on(1, 6), None, None), ("c", "t", "d", on(3, 4), on(3, 2), 2),
+        (None, "t", "d", on(1, 2), None, None), ("d", "t", "d", on(2, 10), None, None)], key=repr)
+    none = spark.createDataFrame([], CONTRACT)
+    assert views_without_valid_contract(spark.createDataFrame(views, VIEW), none).count() == len(set(views))
+    assert views_without_valid_contract(spark.createDataFrame([], VIEW), spark.createDataFrame(contracts, CONTRACT)).count() == 0
