@@ -15,10 +15,10 @@ Money totals are summed as decimals so they do not depend on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,6 +41,7 @@ from reelcart.sources.files import current_dataset, read_partitioned, replace_da
 from reelcart.sources.tables import read_table
 
 DATA_FIELDS = ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
+LINE_TEXTS = ["source_file", *DATA_FIELDS]
 HEADER_PRODUCT = "Product"
 HEADER_ORDER_ID = "Order ID"
 HEADER_ORDER_DATE = "Order Date"
@@ -128,46 +129,45 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def _statistics_parsed(raw: DataFrame) -> DataFrame:
+def _statistics_parsed(raw: DataFrame, texts: Sequence[str] = LINE_TEXTS) -> DataFrame:
+    """Complete lines with their numbers and dates parsed, NULL where malformed, and the raw ``texts``."""
     present = F.lit(True)
     for c in DATA_FIELDS:
         present = present & ~P.is_missing_text(c)
     candidates = raw.where(present & (F.col("order_id") != HEADER_ORDER_ID))
     return candidates.select(
-        "source_file",
-        *DATA_FIELDS,
+        *texts,
         P.decimal_text_to_double("quantity_ordered", allow_outer_spaces=True).alias("_q"),
         P.decimal_text_to_double("price_each", allow_outer_spaces=True).alias("_p"),
         P.parse_loose_retail_time("order_date").alias("_ts"),
     )
 
 
-def statistics_lines(raw: DataFrame) -> DataFrame:
-    """Complete, well-formed lines with their amount and Spanish month name."""
-    parsed = _statistics_parsed(raw).where(
+def statistics_lines(raw: DataFrame, texts: Sequence[str] = LINE_TEXTS) -> DataFrame:
+    """Complete, well-formed lines with their amount and Spanish month name.
+
+    Fields that stay text are left out unless ``texts`` names them.
+    """
+    parsed = _statistics_parsed(raw, texts).where(
         F.col("_q").isNotNull() & F.col("_p").isNotNull() & F.col("_ts").isNotNull()
     )
+    typed = {"quantity_ordered": "_q", "price_each": "_p", "order_date": "_ts"}
     return parsed.select(
-        "order_id",
-        "product",
-        F.col("_q").alias("quantity_ordered"),
-        F.col("_p").alias("price_each"),
-        F.col("_ts").alias("order_date"),
-        "purchase_address",
+        *[F.col(typed.get(c, c)).alias(c) for c in DATA_FIELDS if c in typed or c in texts],
         (F.col("_q") * F.col("_p")).alias("amount"),
         P.spanish_month_name(F.month("_ts")).alias("month_name"),
     )
 
 
-def statistics_rejects(raw: DataFrame) -> DataFrame:
-    """Complete lines left out of the statistics for a bad number or date, with the reason."""
-    parsed = _statistics_parsed(raw)
+def statistics_rejects(raw: DataFrame, texts: Sequence[str] = LINE_TEXTS) -> DataFrame:
+    """Complete lines left out of the statistics for a bad number or date: their raw ``texts`` and the reason."""
+    parsed = _statistics_parsed(raw, texts)
     reason = (
         F.when(F.col("_q").isNull(), F.lit("bad_quantity"))
         .when(F.col("_p").isNull(), F.lit("bad_price"))
         .when(F.col("_ts").isNull(), F.lit("bad_date"))
     )
-    return parsed.select("source_file", *DATA_FIELDS, reason.alias("reason")).where(
+    return parsed.select(*texts, reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -432,14 +432,16 @@ def calendar_revenue(lines: DataFrame) -> DataFrame:
 
 
 def statistics_reports(raw: DataFrame) -> dict[str, list]:
-    """Run the five statistics reports over one cached set of cleaned lines.
+    """Run the five statistics reports over one cached set of parsed lines.
 
     Returns their rows (all bounded: one summary row, at most twelve months,
     five products, the bins) and the lines rejected per reason.
     """
-    lines = statistics_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = statistics_rejects(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    texts = ["product"]
+    # Clean and rejected lines are both taken from the parsed lines, which Spark reads from the cache.
+    with persisted(_statistics_parsed(raw, texts)):
+        lines = statistics_lines(raw, texts)
+        rejects = statistics_rejects(raw, texts).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
         return {
             "sales_summary": sales_summary(lines).collect(),
             "months_by_revenue": months_by_revenue(lines).collect(),
@@ -448,8 +450,6 @@ def statistics_reports(raw: DataFrame) -> dict[str, list]:
             "calendar_revenue": calendar_revenue(lines).collect(),
             "rejected_per_reason": {r.reason: r.lines for r in rejects.collect()},
         }
-    finally:
-        lines.unpersist()
 
 
 def products_bought_together(sales: DataFrame) -> DataFrame:

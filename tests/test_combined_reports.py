@@ -44,6 +44,27 @@ def test_statistics_reports(spark, sf_small):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_statistics_reports_read_the_lines_once(spark):
+    line = lambda product="Cable", quantity="2", price="1.5", date="1/2/19 3:04", order="1", source="a.csv": (
+        order, product, quantity, price, date, "1 Elm St, Dallas, TX 75001", source)
+    # Made up for the test: two equal lines, one of no file, a header, lines with a missing text and lines with a malformed one.
+    lines = [line(), line(), line("Lamp", " 1 ", "12", "12/31/19 23:59", source=None), line(order="Order ID"), (None,) * 6 + ("a.csv",),
+             line(product=None), line(quantity="NA"), line(quantity="two"), line(price="$3"), line(date="2019-01-02"), line(quantity="x", price="y")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(lines, 3).map(counted), schemas.ORDER_LINES)
+    found = retail.statistics_reports(raw)
+    assert read.value == len(lines)
+    assert found["rejected_per_reason"] == {"bad_quantity": 2, "bad_price": 1, "bad_date": 1}
+    assert (found["sales_summary"][0]["count"], found["sales_summary"][0]["mean"]) == (3, 6.0)
+    assert [tuple(r) for r in found["top_products"]] == [("Cable", 4.0), ("Lamp", 1.0)]
+    assert [tuple(r) for r in found["months_by_revenue"]] == [("Diciembre", 12.0), ("Enero", 6.0)]
+
+
 def test_film_reports(spark, sf_small):
     rows = films.film_reports_job(spark, sf_small).collect()
     credits, scores = (read_table(spark, sf_small, t) for t in ("film_credits", "film_scores"))
